@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import duckdb
@@ -29,8 +30,8 @@ def _normalise(df: pd.DataFrame, columns: list[str]) -> pd.DataFrame:
             if getattr(s.dt, "tz", None) is not None:
                 s = s.dt.tz_convert("UTC").dt.tz_localize(None)
             out[c] = s.astype("datetime64[us]")
-        elif s.dtype == object and len(s) and any(hasattr(v, "date") and not isinstance(v, str) for v in s.dropna()[:5]):
-            out[c] = pd.to_datetime(s)
+        elif s.dtype == object and any(isinstance(v, (dt.date, dt.datetime)) for v in s.dropna()[:5]):
+            out[c] = pd.to_datetime(s).astype("datetime64[us]")
     return out
 
 
