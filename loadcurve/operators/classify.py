@@ -100,8 +100,8 @@ def train_logistic(train: DataFrame, c: float = LOGISTIC_C, n_train: int | None
         elasticNetParam=0.0,
         standardization=False,
         fitIntercept=True,
-        maxIter=10 * MAX_ITER,
-        tol=1e-12,
+        maxIter=2 * MAX_ITER,
+        tol=1e-10,
     )
     return model.fit(_vectors(train).withColumn("label", F.col("label").cast("double")))
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from loadcurve.operators import classify as cl
 from loadcurve.operators.segment import apply_scaling, scaling
-from loadcurve.plans.segmentation import features_and_points, typed_meters
+from loadcurve.plans.inputs import readings
+from loadcurve.plans.segmentation import features_and_points, points_of, typed_meters
 from loadcurve.plans.storage import output_folder, write_table
 
 
@@ -27,12 +28,19 @@ def prepare(
     data_dir: str,
     test_size: float = cl.DEFAULT_TEST_SIZE,
     seed: int = cl.DEFAULT_SEED,
+) -> Prepared:
+    """Labels, balanced classes, split and scaling of the readings in ``data_dir``."""
+    return prepare_from(readings(spark, data_dir), test_size, seed)
+
+
+def prepare_from(
+    rd: DataFrame, test_size: float = cl.DEFAULT_TEST_SIZE, seed: int = cl.DEFAULT_SEED
 ) -> Prepared:
     """Two-cluster labels, balanced classes, the split and the balanced-set scaling.
 
     Balancing always uses seed 42; ``seed`` moves only the split.
     """
-    feats, points = features_and_points(spark, data_dir)
+    feats, points = points_of(rd)
     typed = typed_meters(feats, points, 2).checkpoint()
     balanced = cl.balance_classes(typed.select("meter_id", "label"), seed=cl.DEFAULT_SEED)
     split = cl.stratified_split(balanced, test_size, seed).checkpoint()
@@ -111,9 +119,10 @@ def held_out(predictions: DataFrame) -> DataFrame:
     return predictions.filter(F.col("in_test")).select("model", "meter_id", "label", "prediction")
 
 
-def build_classification(spark: SparkSession, data_dir: str, out_dir: str, test_size: float = cl.DEFAULT_TEST_SIZE, seed: int = cl.DEFAULT_SEED) -> dict[str, int]:
+def build_classification(rd: DataFrame, out_dir: str, test_size: float = cl.DEFAULT_TEST_SIZE, seed: int = cl.DEFAULT_SEED) -> dict[str, int]:
     """Fit both models and write predictions, scores, importances and the models."""
-    prep = prepare(spark, data_dir, test_size, seed)
+    spark = rd.sparkSession
+    prep = prepare_from(rd, test_size, seed)
     models = fit_models(prep, seed)
     write_table(prep.scaling, f"{out_dir}/models/scaling")
     for name, model in models.items():
@@ -136,14 +145,14 @@ def build_classification(spark: SparkSession, data_dir: str, out_dir: str, test_
 
 def _job_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     out_dir = output_folder(spark, "classify")
-    build_classification(spark, data_dir, out_dir)
+    build_classification(readings(spark, data_dir), out_dir)
     return spark.read.parquet(f"{out_dir}/{table}")
 
 
 def classify_residences(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The classification job; returns held-out predictions of both models."""
     out_dir = out_dir or output_folder(spark, "classify")
-    build_classification(spark, data_dir, out_dir)
+    build_classification(readings(spark, data_dir), out_dir)
     return spark.read.parquet(f"{out_dir}/classify_residences")
 
 

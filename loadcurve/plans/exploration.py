@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadcurve.operators import explore, features, quality
 from loadcurve.plans.inputs import raw_feed, readings
+from loadcurve.plans.storage import output_folder, write_table
 from loadcurve.sources import readings as feed
+from loadcurve.sources.tables import read_table
 
 
 def ingest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,8 +113,27 @@ def meter_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_feed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivered file: counts announced and found, and dirty-row counts."""
-    from loadcurve.sources.tables import read_table
-
     return quality.validate_feed_batches(
         read_table(spark, data_dir, "feed_batches"), raw_feed(spark, data_dir)
     )
+
+
+def build_exploration(raw: DataFrame, rd: DataFrame, out_dir: str) -> dict[str, int]:
+    """Write fleet figures, weekly profiles, heatmap, 80-bin histogram and preview."""
+    tables = {
+        "fleet_kpis": explore.fleet_kpis(raw),
+        "fleet_weekly_profile": explore.fleet_weekly_profile(rd),
+        "meter_weekly_profile": explore.meter_weekly_profile(rd),
+        "load_heatmap": explore.load_heatmap(rd),
+        "power_histogram": explore.power_histogram(rd, 80),
+        "preview_rows": explore.preview_rows(raw, 0),
+    }
+    return {name: write_table(df, f"{out_dir}/{name}").count() for name, df in tables.items()}
+
+
+def explore_fleet(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The exploration job; returns the fleet figures row."""
+    out_dir = out_dir or output_folder(spark, "explore")
+    raw = raw_feed(spark, data_dir)
+    build_exploration(raw, feed.ingest_readings(raw), out_dir)
+    return spark.read.parquet(f"{out_dir}/fleet_kpis")

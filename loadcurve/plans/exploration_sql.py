@@ -167,3 +167,30 @@ SELECT b.batch_id, b.source, b.delivered_at AT TIME ZONE 'UTC' AS delivered_at,
        coalesce(p.null_power, 0) AS null_power, coalesce(c.exact_repeats, 0) AS exact_repeats,
        coalesce(p.late_rows, 0) AS late_rows
 FROM feed_batches b LEFT JOIN per_file p USING (batch_id) LEFT JOIN copies c USING (batch_id)"""
+
+UPSERT_READINGS_SQL = f"""WITH {FEED_CTES}
+SELECT meter_id, ts,
+       arg_max(power_w, struct_pack(r := received_at, b := batch_id, p := power_w IS NOT NULL, w := power_w)) AS power_w,
+       max(received_at) AS received_at,
+       arg_max(batch_id, struct_pack(r := received_at, b := batch_id)) AS batch_id,
+       count(*) AS n_rows
+FROM readings GROUP BY meter_id, ts"""
+
+STANDARDIZE_FEATURES_SQL = f"""WITH {FEATURE_CTES}, {ELIGIBLE_CTE},
+s AS (SELECT avg(mean_w) AS m1, stddev_pop(mean_w) AS s1, avg(std_w) AS m2, stddev_pop(std_w) AS s2,
+             avg(winter_w) AS m3, stddev_pop(winter_w) AS s3, avg(summer_w) AS m4, stddev_pop(summer_w) AS s4,
+             avg(season_ratio) AS m5, stddev_pop(season_ratio) AS s5, avg(morning_w) AS m6,
+             stddev_pop(morning_w) AS s6, avg(evening_w) AS m7, stddev_pop(evening_w) AS s7,
+             avg(night_w) AS m8, stddev_pop(night_w) AS s8, avg(weekend_ratio) AS m9,
+             stddev_pop(weekend_ratio) AS s9 FROM elig)
+SELECT meter_id,
+  (mean_w - m1) / CASE WHEN s1 <= 1e-10 * greatest(abs(m1), 1) THEN 1 ELSE s1 END AS z_mean_w,
+  (std_w - m2) / CASE WHEN s2 <= 1e-10 * greatest(abs(m2), 1) THEN 1 ELSE s2 END AS z_std_w,
+  (winter_w - m3) / CASE WHEN s3 <= 1e-10 * greatest(abs(m3), 1) THEN 1 ELSE s3 END AS z_winter_w,
+  (summer_w - m4) / CASE WHEN s4 <= 1e-10 * greatest(abs(m4), 1) THEN 1 ELSE s4 END AS z_summer_w,
+  (season_ratio - m5) / CASE WHEN s5 <= 1e-10 * greatest(abs(m5), 1) THEN 1 ELSE s5 END AS z_season_ratio,
+  (morning_w - m6) / CASE WHEN s6 <= 1e-10 * greatest(abs(m6), 1) THEN 1 ELSE s6 END AS z_morning_w,
+  (evening_w - m7) / CASE WHEN s7 <= 1e-10 * greatest(abs(m7), 1) THEN 1 ELSE s7 END AS z_evening_w,
+  (night_w - m8) / CASE WHEN s8 <= 1e-10 * greatest(abs(m8), 1) THEN 1 ELSE s8 END AS z_night_w,
+  (weekend_ratio - m9) / CASE WHEN s9 <= 1e-10 * greatest(abs(m9), 1) THEN 1 ELSE s9 END AS z_weekend_ratio
+FROM elig, s"""

@@ -91,10 +91,10 @@ def forecast_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def build_forecasts(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, int]:
-    """Fit every meter once, then write backtest, metrics, history, residual
-    histograms and the banded 14-day forecast under ``out_dir``."""
-    split = _split(spark, data_dir)
+def build_forecasts(rd: DataFrame, out_dir: str) -> dict[str, int]:
+    """Fit every meter of readings ``rd`` once, then write backtest, metrics,
+    history, residual histograms and the banded 14-day forecast under ``out_dir``."""
+    split = series.chronological_split(series.forecast_frame(series.daily_series(rd)))
     runs = write_table(
         fc.run_forecasts(split, horizon=fc.DEFAULT_HORIZON), f"{out_dir}/forecast_runs"
     )
@@ -116,7 +116,7 @@ def build_forecasts(spark: SparkSession, data_dir: str, out_dir: str) -> dict[st
 def forecast_meters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The scheduled forecast job; returns the banded 14-day forecast table."""
     out_dir = out_dir or output_folder(spark, "forecast-meters")
-    build_forecasts(spark, data_dir, out_dir)
+    build_forecasts(readings(spark, data_dir), out_dir)
     return spark.read.parquet(f"{out_dir}/forecast_meters")
 
 
@@ -164,15 +164,19 @@ def answer_forecast_requests(requests: DataFrame, split: DataFrame, known: DataF
     return answered.unionByName(refused)
 
 
-def serve_forecast_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Answer every forecast request; writes the answers when ``out_dir`` is given."""
-    rd = readings(spark, data_dir)
+def requests_answered(rd: DataFrame, requests: DataFrame) -> DataFrame:
+    """Answers to ``requests`` from readings ``rd``."""
     known = rd.select("meter_id").distinct()
     split = series.chronological_split(series.forecast_frame(series.daily_series(rd)))
-    answers = answer_forecast_requests(read_table(spark, data_dir, "forecast_requests"), split, known)
+    return answer_forecast_requests(requests, split, known)
+
+
+def serve_forecast_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Answer every forecast request; writes the answers when ``out_dir`` is given."""
+    answers = requests_answered(readings(spark, data_dir), read_table(spark, data_dir, "forecast_requests"))
     if out_dir is None:
         return answers
-    return write_table(answers, f"{out_dir}/forecast_answers")
+    return write_table(answers, f"{out_dir}/serve_forecast_requests")
 
 
 def meter_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,14 +19,19 @@ from loadcurve.session import checkpoint_dir
 SWEEP_SCHEMA = "k int, inertia double, silhouette double"
 
 
-def features_and_points(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def points_of(rd: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Eligible meters' features and their standardised points, checkpointed."""
-    checkpoint_dir(spark)
-    feats = build_features(readings(spark, data_dir)).checkpoint()
+    checkpoint_dir(rd.sparkSession)
+    feats = build_features(rd).checkpoint()
     points = sg.standardize(feats).checkpoint()
     return feats, points
 
 
+def features_and_points(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Features and standardised points of the readings in ``data_dir``."""
+    return points_of(readings(spark, data_dir))
+
+
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """z-scores of the nine features over all eligible meters."""
     return sg.standardize(build_features(readings(spark, data_dir)))
@@ -132,9 +137,10 @@ def top_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_loadings_table(spark, loadings)
 
 
-def build_segments(spark: SparkSession, data_dir: str, out_dir: str, k: int | None = None) -> dict[str, int]:
+def build_segments(rd: DataFrame, out_dir: str, k: int | None = None) -> dict[str, int]:
     """Sweep k, cluster, label, project; write every table under ``out_dir``."""
-    feats, points = features_and_points(spark, data_dir)
+    spark = rd.sparkSession
+    feats, points = points_of(rd)
     sweep = write_table(_sweep(spark, points), f"{out_dir}/elbow_sweep")
     if k is None:
         chosen = sg.best_k(sweep).collect()
@@ -163,12 +169,12 @@ def build_segments(spark: SparkSession, data_dir: str, out_dir: str, k: int | No
 def segment_residences(spark: SparkSession, data_dir: str, k: int | None = None, out_dir: str | None = None) -> DataFrame:
     """The segmentation job; returns the segments table."""
     out_dir = out_dir or output_folder(spark, "segments")
-    build_segments(spark, data_dir, out_dir, k)
+    build_segments(readings(spark, data_dir), out_dir, k)
     return spark.read.parquet(f"{out_dir}/segment_residences")
 
 
 def cluster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and rounded means of each segment of segment_residences."""
     out_dir = output_folder(spark, "segments")
-    build_segments(spark, data_dir, out_dir)
+    build_segments(readings(spark, data_dir), out_dir)
     return spark.read.parquet(f"{out_dir}/cluster_summary")

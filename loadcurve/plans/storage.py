@@ -21,3 +21,89 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 def output_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for a job run under the session's shared checkpoint folder."""
     return scratch_path(spark, name)
+
+
+class IncrementalTable:
+    """Append-only tables with atomic commits, for jobs that resume after a stop.
+
+    Each run (or stream micro-batch) writes its rows under
+    ``root/<name>/v=<version>`` and then a commit marker
+    ``root/_commits/<version>-<kind>``. Readers see only committed versions,
+    so a run stopped before its marker leaves nothing visible, and redoing
+    the same version overwrites its own files instead of adding copies. A
+    ``snapshot`` commit replaces everything before it, which bounds how many
+    increments a reader merges.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _fs(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
+
+    def commits(self) -> list[tuple[int, str]]:
+        """Committed (version, kind) pairs in version order."""
+        fs, p = self._fs(f"{self.root}/_commits")
+        if not fs.exists(p):
+            return []
+        out = []
+        for status in fs.listStatus(p):
+            name = status.getPath().getName()
+            version, _, kind = name.partition("-")
+            success = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            if version.isdigit() and fs.exists(success):
+                out.append((int(version), kind))
+        return sorted(out)
+
+    def visible_versions(self, before: int | None = None) -> list[int]:
+        """Versions a reader merges: the latest snapshot and every later delta,
+        optionally only those below version ``before``."""
+        commits = [(v, k) for v, k in self.commits() if before is None or v < before]
+        start = max((v for v, k in commits if k == "snapshot"), default=-1)
+        return [v for v, _ in commits if v >= start]
+
+    def next_version(self) -> int:
+        return max((v for v, _ in self.commits()), default=-1) + 1
+
+    def write(self, name: str, version: int, df: DataFrame) -> None:
+        df.write.mode("overwrite").parquet(f"{self.root}/{name}/v={version}")
+
+    def commit(self, version: int, kind: str = "delta") -> None:
+        marker = self.spark.createDataFrame([(version, kind)], "version long, kind string")
+        marker.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/_commits/{version}-{kind}")
+
+    def read(self, name: str, schema, before: int | None = None) -> DataFrame:
+        """Rows of ``name`` over the visible versions (empty with ``schema`` if none)."""
+        versions = self.visible_versions(before)
+        if not versions:
+            return self.spark.createDataFrame([], schema)
+        paths = [f"{self.root}/{name}/v={v}" for v in versions]
+        return self.spark.read.schema(schema).parquet(*paths)
+
+
+def merge_step(
+    table: IncrementalTable,
+    version: int,
+    parts: dict[str, DataFrame],
+    merge: dict,
+    schemas: dict[str, str],
+    snapshot_every: int,
+) -> None:
+    """Write one increment of several named tables at ``version`` and commit it.
+
+    ``merge[name]`` folds rows of ``name`` into their merged form. When the
+    increments below ``version`` reach ``snapshot_every``, the increment is
+    written already merged with them and committed as a snapshot. Only
+    versions below ``version`` are read, so redoing a version gives the same
+    files.
+    """
+    earlier = table.visible_versions(before=version)
+    snapshot = len(earlier) >= snapshot_every
+    for name, df in parts.items():
+        if snapshot:
+            df = merge[name](table.read(name, schemas[name], before=version).unionByName(df))
+        table.write(name, version, df)
+    table.commit(version, "snapshot" if snapshot else "delta")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loadcurve.operators import synthesize as sy
 from loadcurve.plans.inputs import readings
-from loadcurve.plans.segmentation import features_and_points, typed_meters
+from loadcurve.plans.segmentation import points_of, typed_meters
 from loadcurve.plans.storage import output_folder, write_table
 from loadcurve.sources.tables import read_table
 
@@ -18,14 +18,19 @@ SPIKE_RANGE = (0.0, 20.0)
 N_BASE_RANGE = (5, 20)
 
 
-def typed_and_weeks(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def typed_and_weeks_of(rd: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Two-cluster residence types and per-(meter, week) sums, checkpointed."""
-    feats, points = features_and_points(spark, data_dir)
+    feats, points = points_of(rd)
     typed = typed_meters(feats, points, 2).checkpoint()
-    weeks = sy.meter_weeks(readings(spark, data_dir)).checkpoint()
+    weeks = sy.meter_weeks(rd).checkpoint()
     return typed, weeks
 
 
+def typed_and_weeks(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Residence types and weekly sums of the readings in ``data_dir``."""
+    return typed_and_weeks_of(readings(spark, data_dir))
+
+
 def type_weekly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Real weekly profile of each residence type."""
     typed, weeks = typed_and_weeks(spark, data_dir)
@@ -134,13 +139,10 @@ def checked_requests(requests: DataFrame, typed: DataFrame) -> DataFrame:
     return cleaned.withColumn("status", status).drop("_known_type", "_pool")
 
 
-def build_profiles(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, int]:
+def build_profiles(rd: DataFrame, requests: DataFrame, out_dir: str) -> dict[str, int]:
     """Validate requests, draw and score their profiles; write profiles and scores."""
-    typed, weeks = typed_and_weeks(spark, data_dir)
-    checked = write_table(
-        checked_requests(read_table(spark, data_dir, "generation_requests"), typed),
-        f"{out_dir}/generation_checks",
-    )
+    typed, weeks = typed_and_weeks_of(rd)
+    checked = write_table(checked_requests(requests, typed), f"{out_dir}/generation_checks")
     ok = checked.filter(F.col("status") == "ok")
     specs = ok.select(
         "request_id",
@@ -183,5 +185,5 @@ def build_profiles(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str
 def synthesize_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The generation job; returns one scored row per requested profile."""
     out_dir = out_dir or output_folder(spark, "profiles")
-    build_profiles(spark, data_dir, out_dir)
+    build_profiles(readings(spark, data_dir), read_table(spark, data_dir, "generation_requests"), out_dir)
     return spark.read.parquet(f"{out_dir}/synthesize_profiles")
