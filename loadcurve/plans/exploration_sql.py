@@ -170,7 +170,9 @@ FROM feed_batches b LEFT JOIN per_file p USING (batch_id) LEFT JOIN copies c USI
 
 UPSERT_READINGS_SQL = f"""WITH {FEED_CTES}
 SELECT meter_id, ts,
-       arg_max(power_w, struct_pack(r := received_at, b := batch_id, p := power_w IS NOT NULL, w := power_w)) AS power_w,
+       arg_max(struct_pack(v := power_w),
+               struct_pack(r := received_at, b := batch_id, p := power_w IS NOT NULL, w := power_w)).v
+         AS power_w,
        max(received_at) AS received_at,
        arg_max(batch_id, struct_pack(r := received_at, b := batch_id)) AS batch_id,
        count(*) AS n_rows

@@ -62,3 +62,10 @@ def assert_same(spark_df, sql: str, data_dir: str, key: list[str] | None = None,
                 bad = next(i for i, (x, y) in enumerate(zip(left, right)) if x != y)
                 raise AssertionError(f"column {c} row {bad}: {left[bad]!r} != {right[bad]!r}")
     return len(got)
+
+
+def same_multiset(a, b) -> bool:
+    """Two Spark DataFrames hold the same rows with the same multiplicities."""
+    cols = a.columns
+    b = b.select(*cols)
+    return a.exceptAll(b).limit(1).count() == 0 and b.exceptAll(a).limit(1).count() == 0
