@@ -33,7 +33,7 @@ MAX_DEFAULT_K = 6
 SILHOUETTE_SAMPLE = 5000
 # Meters per block of the blockwise pairwise-distance computation.
 SILHOUETTE_BLOCK = 512
-CONCURRENT_FITS = 4
+CONCURRENT_FITS = 16
 
 
 def scaling(df: DataFrame, cols=FEATURES) -> DataFrame:
@@ -65,42 +65,58 @@ def _vectors(points: DataFrame) -> DataFrame:
 
 def _fit_once(vectors: DataFrame, k: int, seed: int):
     model = KMeans(k=k, seed=seed, maxIter=MAX_ITER, tol=0.0, initMode="k-means||").fit(vectors)
-    sizes = model.summary.clusterSizes
-    if len(sizes) != k or min(sizes) == 0:
+    if len(model.clusterCenters()) != k:
         return None
     return model.summary.trainingCost, model
 
 
-def kmeans(points: DataFrame, k: int, starts: int = DEFAULT_STARTS, seed: int = DEFAULT_SEED):
-    """Best of ``starts`` K-Means fits; returns (clusters, inertia).
+def _renumbered(model, vectors: DataFrame) -> DataFrame:
+    raw = model.transform(vectors).select("meter_id", F.col("prediction").alias("_raw"), *Z_FEATURES)
+    order = raw.groupBy("_raw").agg(F.min("meter_id").alias("_first"))
+    renumber = order.withColumn(
+        "cluster", (F.row_number().over(Window.orderBy("_first")) - 1).cast("int")
+    ).drop("_first")
+    return raw.join(F.broadcast(renumber), "_raw").drop("_raw")
+
+
+def kmeans_many(points: DataFrame, ks, starts: int = DEFAULT_STARTS, seed: int = DEFAULT_SEED) -> dict:
+    """Best of ``starts`` K-Means fits for every k in ``ks``: {k: (clusters, inertia)}.
 
-    ``clusters`` has meter_id and cluster (0 .. k-1, numbered by each
-    cluster's smallest meter_id) plus the z columns. Raises ValueError when
-    k exceeds the number of meters or no start yields k non-empty clusters.
+    Every (k, start) fit is submitted at once from a pool of driver threads,
+    so the many short MLlib jobs overlap instead of queueing. ``clusters``
+    has meter_id, cluster (0 .. k-1, numbered by each cluster's smallest
+    meter_id) and the z columns. Raises ValueError when a k exceeds the
+    number of meters or no start yields k non-empty clusters.
     """
     n = points.count()
-    if k < 1 or k > n:
-        raise ValueError(f"k={k} needs at least {k} meters, found {n}")
+    for k in ks:
+        if k < 1 or k > n:
+            raise ValueError(f"k={k} needs at least {k} meters, found {n}")
     vectors = _vectors(points).cache()
     try:
-        seeds = [seed + i for i in range(starts)]
-        with ThreadPoolExecutor(max_workers=min(CONCURRENT_FITS, starts)) as pool:
-            fits = [f for f in pool.map(lambda s: _fit_once(vectors, k, s), seeds) if f is not None]
-        if not fits:
-            raise ValueError(f"no start gave {k} non-empty clusters")
-        best = min(fits, key=lambda f: f[0])[1]
-        raw = best.transform(vectors).select("meter_id", F.col("prediction").alias("_raw"), *Z_FEATURES)
-        order = raw.groupBy("_raw").agg(F.min("meter_id").alias("_first"))
-        renumber = order.withColumn(
-            "cluster", (F.row_number().over(Window.orderBy("_first")) - 1).cast("int")
-        ).drop("_first")
-        clusters = raw.join(F.broadcast(renumber), "_raw").drop("_raw")
-        inertia = cluster_inertia(clusters)
-        return clusters, inertia
+        jobs = [(k, seed + i) for k in ks for i in range(starts)]
+        with ThreadPoolExecutor(max_workers=min(CONCURRENT_FITS, len(jobs))) as pool:
+            fits = list(pool.map(lambda job: (job[0], _fit_once(vectors, *job)), jobs))
+        out = {}
+        for k in ks:
+            ranked = sorted((f for kk, f in fits if kk == k and f is not None), key=lambda f: f[0])
+            for _, model in ranked:
+                clusters = _renumbered(model, vectors).checkpoint()
+                if clusters.select("cluster").distinct().count() == k:
+                    out[k] = (clusters, cluster_inertia(clusters))
+                    break
+            else:
+                raise ValueError(f"no start gave {k} non-empty clusters")
+        return out
     finally:
         vectors.unpersist()
 
 
+def kmeans(points: DataFrame, k: int, starts: int = DEFAULT_STARTS, seed: int = DEFAULT_SEED):
+    """Best of ``starts`` K-Means fits; returns (clusters, inertia)."""
+    return kmeans_many(points, [k], starts, seed)[k]
+
+
 def cluster_inertia(clusters: DataFrame) -> float:
     """Sum of squared distances of meters to the mean of their own cluster."""
     means = clusters.groupBy("cluster").agg(*[F.avg(z).alias(f"m_{z}") for z in Z_FEATURES])
@@ -218,18 +234,18 @@ def elbow_sweep(
 ) -> list[tuple[int, float, float]]:
     """(k, inertia, silhouette) for every k below the number of meters."""
     n = points.count()
-    if n < 3:
+    usable = [k for k in ks if k < n]
+    if n < 3 or not usable:
         return []
-    rows = []
-    for k in ks:
-        if k >= n:
-            continue
-        clusters, inertia = kmeans(points, k, starts, seed)
-        clusters = clusters.cache()
-        _, _, sil = sampled_silhouette(clusters, sample_size, seed)
-        clusters.unpersist()
-        rows.append((int(k), inertia, sil))
-    return rows
+    return sweep_with_clusters(points, usable, starts, seed, sample_size)[0]
+
+
+def sweep_with_clusters(points: DataFrame, ks, starts: int, seed: int, sample_size: int):
+    """The sweep rows and the fitted clusterings {k: (clusters, inertia)}."""
+    fitted = kmeans_many(points, ks, starts, seed)
+    with ThreadPoolExecutor(max_workers=len(ks)) as pool:
+        scores = list(pool.map(lambda k: sampled_silhouette(fitted[k][0], sample_size, seed)[2], ks))
+    return [(int(k), fitted[k][1], s) for k, s in zip(ks, scores)], fitted
 
 
 def best_k(sweep: DataFrame, max_k: int = MAX_DEFAULT_K) -> DataFrame:

@@ -141,14 +141,16 @@ def build_segments(rd: DataFrame, out_dir: str, k: int | None = None) -> dict[st
     """Sweep k, cluster, label, project; write every table under ``out_dir``."""
     spark = rd.sparkSession
     feats, points = points_of(rd)
-    sweep = write_table(_sweep(spark, points), f"{out_dir}/elbow_sweep")
+    n = points.count()
+    usable = [kk for kk in sg.SWEEP_KS if kk < n] if n >= 3 else []
+    rows, fitted = sg.sweep_with_clusters(points, usable, sg.DEFAULT_STARTS, sg.DEFAULT_SEED, sg.SILHOUETTE_SAMPLE) if usable else ([], {})
+    sweep = write_table(spark.createDataFrame(rows, SWEEP_SCHEMA), f"{out_dir}/elbow_sweep")
     if k is None:
         chosen = sg.best_k(sweep).collect()
         if not chosen:
             raise ValueError("too few eligible meters to choose a number of clusters")
         k = int(chosen[0]["chosen_k"])
-    clusters, _ = sg.kmeans(points, k)
-    clusters = clusters.checkpoint()
+    clusters = fitted[k][0] if k in fitted else sg.kmeans(points, k)[0]
     typed = sg.typed_meters(clusters, sg.label_clusters(clusters, feats))
     loadings, variance = sg.pca(points)
     segments = typed.join(sg.project(points, loadings), "meter_id").select(
