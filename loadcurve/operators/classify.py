@@ -146,9 +146,8 @@ def confusion_matrix(predictions: DataFrame) -> DataFrame:
     counts = predictions.groupBy("model", F.col("label").alias("actual"), F.col("prediction").alias("predicted")).agg(
         F.count(F.lit(1)).alias("n")
     )
-    spark = predictions.sparkSession
-    pairs = spark.createDataFrame([(a, p) for a in (0, 1) for p in (0, 1)], "actual int, predicted int")
-    grid = predictions.select("model").distinct().crossJoin(F.broadcast(pairs))
+    pairs = F.array(*[F.struct(F.lit(a).alias("actual"), F.lit(p).alias("predicted")) for a in (0, 1) for p in (0, 1)])
+    grid = predictions.select("model").distinct().select("model", F.inline(pairs))
     return grid.join(counts, ["model", "actual", "predicted"], "left").select(
         "model",
         F.col("actual").cast("int"),

@@ -62,10 +62,15 @@ def fleet_weekly_profile(readings: DataFrame) -> DataFrame:
     )
 
 
+def select_meter(readings: DataFrame, meter_id: str) -> DataFrame:
+    """One meter's rows, its id compared as exact text (pushed to the scan)."""
+    return readings.filter(F.col("meter_id") == F.lit(meter_id))
+
+
 def meter_weekly_profile(readings: DataFrame, meter_id: str | None = None) -> DataFrame:
     """Each meter's mean power per fiscal week; optionally one meter only."""
     if meter_id is not None:
-        readings = readings.filter(F.col("meter_id") == F.lit(meter_id))
+        readings = select_meter(readings, meter_id)
     return readings.groupBy("meter_id", "fiscal_week").agg(
         F.avg(_power()).alias("avg_power"), F.count(F.lit(1)).alias("n_readings")
     )
@@ -94,15 +99,20 @@ def histogram(
     """
     if bins < 1:
         raise ValueError("bins must be at least 1")
-    spark = df.sparkSession
     vals = df.select(*by, F.col(value).alias("_v")).filter(F.col("_v").isNotNull())
     stats = vals.groupBy(*by).agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
-    stats = stats.withColumn("_w", (F.col("_hi") - F.col("_lo")) / F.lit(float(bins)))
     if by:
+        stats = stats.filter(F.col("_lo").isNotNull())
         joined = vals.join(stats, list(by))
     else:
-        # One row of bounds: a proven-size broadcast.
-        joined = vals.crossJoin(F.broadcast(stats))
+        # The fleet-wide bounds are two numbers: read them and use literals.
+        lo_hi = stats.first()
+        if lo_hi is None or lo_hi["_lo"] is None:
+            return df.sparkSession.createDataFrame([], HISTOGRAM_SCHEMA)
+        stats = stats.select(F.lit(lo_hi["_lo"]).alias("_lo"), F.lit(lo_hi["_hi"]).alias("_hi"))
+        joined = vals.select("_v", F.lit(lo_hi["_lo"]).alias("_lo"), F.lit(lo_hi["_hi"]).alias("_hi"))
+    stats = stats.withColumn("_w", (F.col("_hi") - F.col("_lo")) / F.lit(float(bins)))
+    joined = joined.withColumn("_w", (F.col("_hi") - F.col("_lo")) / F.lit(float(bins)))
     lo, w = F.col("_lo"), F.col("_w")
 
     def lower_of(b):
@@ -118,12 +128,10 @@ def histogram(
         .otherwise(guess)
     )
     counts = joined.groupBy(*by, fixed.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
-    grid = stats.crossJoin(
-        F.broadcast(spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin")))
-    )
+    grid = stats.select("*", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
     out = grid.join(counts, [*by, "bin"], "left").select(
         *by,
-        F.col("bin"),
+        F.col("bin").cast("int"),
         (lo + (F.col("bin") - 1).cast("double") * w).alias("lower"),
         (lo + F.col("bin").cast("double") * w).alias("upper"),
         F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
@@ -136,6 +144,8 @@ def power_histogram(readings: DataFrame, bins: int = 80) -> DataFrame:
     return histogram(readings, "power_w", bins).orderBy("bin")
 
 
+HISTOGRAM_SCHEMA = "bin int, lower double, upper double, n long"
+
 PREVIEW_ORDER = ("batch_id", "id", "horodate", "received_at", "valeur")
 
 

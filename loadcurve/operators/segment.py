@@ -45,13 +45,18 @@ def scaling(df: DataFrame, cols=FEATURES) -> DataFrame:
 
 
 def apply_scaling(df: DataFrame, stats: DataFrame, cols=FEATURES, keep=("meter_id",)) -> DataFrame:
-    """z = (x - mean) / spread, a zero or rounding-noise spread dividing by 1."""
-    joined = df.crossJoin(F.broadcast(stats))
-    zs = [
-        ((F.col(c) - F.col(f"mean_{c}")) / safe_scale(F.col(f"std_{c}"), F.col(f"mean_{c}"))).alias(f"z_{c}")
-        for c in cols
-    ]
-    return joined.select(*keep, *zs)
+    """z = (x - mean) / spread, a zero or rounding-noise spread dividing by 1.
+
+    The scaling is one row of model-sized numbers; it is read once and
+    applied as literals, so the projection stays a narrow, codegen'd map.
+    """
+    row = stats.first()
+    zs = []
+    for c in cols:
+        mean = F.lit(row[f"mean_{c}"]).cast("double")
+        std = F.lit(row[f"std_{c}"]).cast("double")
+        zs.append(((F.col(c) - mean) / safe_scale(std, mean)).alias(f"z_{c}"))
+    return df.select(*keep, *zs)
 
 
 def standardize(features: DataFrame, fit_on: DataFrame | None = None, keep=("meter_id",)) -> DataFrame:

@@ -95,14 +95,27 @@ def kpi_partials(readings: DataFrame) -> DataFrame:
 
 
 def merge_kpis(partials: DataFrame, meters: DataFrame, work_sample: int = 50, step_hours: float = 0.5) -> DataFrame:
-    """Fleet figures from reading partials and the set of raw meter ids."""
-    sums = partials.agg(
+    """Fleet figures from reading partials and the set of raw meter ids.
+
+    Both inputs are stacked into one table so a single aggregate (with one
+    distinct count) produces the row.
+    """
+    stacked = partials.select(
+        F.lit(None).cast("string").alias("meter_id"), "n_readings", "sum_w", "n_power"
+    ).unionByName(
+        meters.select(
+            "meter_id",
+            F.lit(None).cast("long").alias("n_readings"),
+            F.lit(None).cast("double").alias("sum_w"),
+            F.lit(None).cast("long").alias("n_power"),
+        )
+    )
+    both = stacked.agg(
+        F.countDistinct("meter_id").alias("n_meters"),
         F.coalesce(F.sum("n_readings"), F.lit(0)).alias("n_readings"),
         F.sum("sum_w").alias("sum_w"),
         F.coalesce(F.sum("n_power"), F.lit(0)).alias("n_power"),
     )
-    n_meters = meters.agg(F.countDistinct("meter_id").alias("n_meters"))
-    both = n_meters.crossJoin(sums)
     return both.select(
         F.col("n_meters").cast("long"),
         F.col("n_readings").cast("long"),

@@ -34,7 +34,7 @@ def features_and_points(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """z-scores of the nine features over all eligible meters."""
-    return sg.standardize(build_features(readings(spark, data_dir)))
+    return features_and_points(spark, data_dir)[1]
 
 
 def cluster_meters(spark: SparkSession, data_dir: str, k: int = 2, starts: int = sg.DEFAULT_STARTS, seed: int = sg.DEFAULT_SEED) -> DataFrame:

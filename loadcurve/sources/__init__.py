@@ -12,6 +12,7 @@ from loadcurve.sources.tables import (
     FEED_BATCHES_SCHEMA,
     FORECAST_REQUESTS_SCHEMA,
     GENERATION_REQUESTS_SCHEMA,
+    read_feed_csv,
     read_table,
     table_path,
 )
@@ -25,6 +26,7 @@ __all__ = [
     "parse_instant",
     "parse_power",
     "parsed_feed",
+    "read_feed_csv",
     "read_table",
     "rejected_readings",
     "table_path",

@@ -7,6 +7,7 @@ changes type upstream fails loudly instead of silently shifting meaning.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loadcurve.session import use_utc
@@ -71,3 +72,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one head-end table with its declared schema."""
     use_utc(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A delivered CSV feed file as the raw reading table.
+
+    Every column is read as text and bound by its header name with
+    surrounding spaces removed, so a padded or reordered header still lands
+    in the right column. Columns the file lacks (receipt time, file key)
+    are null. A missing file raises an error.
+    """
+    use_utc(spark)
+    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    renamed = raw.toDF(*[c.strip() for c in raw.columns])
+    cols = []
+    for field in RAW_READINGS_SCHEMA.fields:
+        if field.name in renamed.columns:
+            cols.append(renamed[field.name].cast(field.dataType).alias(field.name))
+        else:
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+    return renamed.select(*cols)
