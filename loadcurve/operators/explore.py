@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from loadcurve.functions.hashing import uniform
 from loadcurve.functions.ranking import rank_rows
+from loadcurve.functions.timeparts import calendar_columns
 from loadcurve.sources.readings import parsed_feed
 
 # Hours a reading stands for, and the default size of the work sample.
@@ -88,7 +89,7 @@ def load_heatmap(readings: DataFrame) -> DataFrame:
 
 
 def histogram(
-    df: DataFrame, value: str, bins: int, by: tuple[str, ...] = ()
+    df: DataFrame, value: str, bins: int, by: tuple[str, ...] = (), bounds: tuple | None = None
 ) -> DataFrame:
     """Exactly ``bins`` equal-width bins between each group's min and max.
 
@@ -96,6 +97,7 @@ def histogram(
     taking the maximum; with lo = hi every value is in bin 1. The bin index
     from division is corrected against those edges so that float rounding
     never puts a value outside its own bin's bounds.
+    ``bounds`` may pass the fleet-wide (min, max) when already known.
     """
     if bins < 1:
         raise ValueError("bins must be at least 1")
@@ -106,7 +108,7 @@ def histogram(
         joined = vals.join(stats, list(by))
     else:
         # The fleet-wide bounds are two numbers: read them and use literals.
-        lo_hi = stats.first()
+        lo_hi = {"_lo": bounds[0], "_hi": bounds[1]} if bounds is not None else stats.first()
         if lo_hi is None or lo_hi["_lo"] is None:
             return df.sparkSession.createDataFrame([], HISTOGRAM_SCHEMA)
         stats = stats.select(F.lit(lo_hi["_lo"]).alias("_lo"), F.lit(lo_hi["_hi"]).alias("_hi"))
@@ -139,9 +141,97 @@ def histogram(
     return out
 
 
-def power_histogram(readings: DataFrame, bins: int = 80) -> DataFrame:
+def power_histogram(readings: DataFrame, bins: int = 80, bounds: tuple | None = None) -> DataFrame:
     """Counts of non-null power in ``bins`` equal-width bins over [min, max]."""
-    return histogram(readings, "power_w", bins).orderBy("bin")
+    return histogram(readings, "power_w", bins, bounds=bounds).orderBy("bin")
+
+
+# Grouping sets of the one-pass fleet overview, over these key columns.
+OVERVIEW_KEYS = ("meter_id", "fiscal_week", "hour", "dow", "id")
+OVERVIEW_SETS = {
+    "meter_week": ("meter_id", "fiscal_week"),
+    "week": ("fiscal_week",),
+    "hour_dow": ("hour", "dow"),
+    "raw_meter": ("id",),
+    "fleet": (),
+}
+
+
+def _set_id(keys: tuple) -> int:
+    n = len(OVERVIEW_KEYS)
+    return sum(1 << (n - 1 - i) for i, c in enumerate(OVERVIEW_KEYS) if c not in keys)
+
+
+def fleet_overview(raw: DataFrame) -> DataFrame:
+    """Every exploration aggregate from one scan of the raw feed.
+
+    One grouping-sets aggregate yields per-meter weekly, fleet weekly and
+    hour-by-weekday means and counts of kept readings, one row per raw meter
+    id (rejected rows included), and the fleet totals with the power range.
+    ``part`` names the grouping set of each row. The result has about one
+    row per meter and week, so it is small next to the readings.
+    """
+    parsed = calendar_columns(parsed_feed(raw))
+    kept = F.col("reason").isNull()
+    power = F.when(kept, _power())
+    agg = parsed.groupingSets([list(v) for v in OVERVIEW_SETS.values()], *OVERVIEW_KEYS).agg(
+        F.avg(power).alias("avg_power"),
+        F.count(F.when(kept, F.lit(1))).alias("n_readings"),
+        F.sum(power).alias("sum_w"),
+        F.min(power).alias("lo"),
+        F.max(power).alias("hi"),
+        F.grouping_id().alias("_gid"),
+    )
+    part = F.lit(None).cast("string")
+    for name, keys in OVERVIEW_SETS.items():
+        part = F.when(F.col("_gid") == _set_id(keys), F.lit(name)).otherwise(part)
+    return agg.withColumn("part", part).drop("_gid")
+
+
+def overview_tables(overview: DataFrame, work_sample: int = WORK_SAMPLE_SIZE) -> dict:
+    """Split a fleet overview into the exploration tables it holds.
+
+    Returns DataFrames for fleet_kpis, fleet_weekly_profile,
+    meter_weekly_profile and load_heatmap, and the (min, max) power range.
+    """
+    def part(name):
+        return overview.filter(F.col("part") == name)
+
+    fleet = part("fleet").first()
+    n_meters = part("raw_meter").filter(F.col("id").isNotNull()).count()
+    spark = overview.sparkSession
+    kpis = spark.createDataFrame(
+        [
+            (
+                n_meters,
+                int(fleet["n_readings"]),
+                fleet["avg_power"],
+                (fleet["sum_w"] or 0.0) * STEP_HOURS / 1000,
+                min(n_meters, work_sample),
+            )
+        ],
+        "n_meters long, n_readings long, avg_power double, total_kwh double, n_work long",
+    )
+    # A group made only of rejected rows (say, a null id with a readable
+    # instant) has no readings and is not a row of any table.
+    weekly = part("week").filter(F.col("n_readings") > 0).select(
+        "fiscal_week", "avg_power", F.col("n_readings").cast("long")
+    )
+    per_meter = part("meter_week").filter(F.col("n_readings") > 0).select(
+        "meter_id", "fiscal_week", "avg_power", F.col("n_readings").cast("long")
+    )
+    cells = part("hour_dow").filter(F.col("n_readings") > 0)
+    grid = cells.groupBy("hour").pivot("dow", list(range(7))).agg(F.first("avg_power"))
+    grid = grid.select("hour", *[F.col(str(d)).alias(n) for d, n in enumerate(WEEKDAY_COLUMNS)])
+    hours = spark.range(24).select(F.col("id").cast("int").alias("hour"))
+    heatmap = hours.join(F.broadcast(grid), "hour", "left").orderBy("hour")
+    return {
+        "fleet_kpis": kpis,
+        "fleet_weekly_profile": weekly,
+        "meter_weekly_profile": per_meter,
+        "load_heatmap": heatmap,
+        "range": (fleet["lo"], fleet["hi"]),
+    }
 
 
 HISTOGRAM_SCHEMA = "bin int, lower double, upper double, n long"

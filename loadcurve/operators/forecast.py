@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from loadcurve.functions.scores import error_scores
 from loadcurve.operators.explore import histogram
 from loadcurve.operators.series import REGRESSORS, with_baseline
+from loadcurve.session import ship_library
 
 DEFAULT_HORIZON = 14
 MIN_HORIZON = 7
@@ -111,6 +112,7 @@ def run_forecasts(split: DataFrame, horizons: DataFrame | None = None, horizon:
     either from one ``horizon`` for every meter or from ``horizons``, a table
     of (meter_id, horizon) pairs; each meter is fitted once for all of them.
     """
+    ship_library(split.sparkSession)
     framed = with_baseline(split)
     if horizons is not None:
         wanted = horizons.groupBy("meter_id").agg(F.collect_set("horizon").alias("horizons"))

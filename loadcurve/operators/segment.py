@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from loadcurve.functions.hashing import uniform
 from loadcurve.functions.scores import round2, safe_scale
 from loadcurve.operators.features import FEATURES
+from loadcurve.session import ship_library
 
 Z_FEATURES = tuple(f"z_{f}" for f in FEATURES)
 DEFAULT_STARTS = 10
@@ -164,6 +165,7 @@ def silhouette_scores(clusters: DataFrame, block: int = SILHOUETTE_BLOCK) -> Dat
     computes a dense distance matrix with NumPy and emits, per meter, only
     sums and counts by cluster. No pair of meters becomes a row.
     """
+    ship_library(clusters.sparkSession)
     n = clusters.count()
     n_blocks = max(1, math.ceil(n / block))
     pts = clusters.select(

@@ -119,15 +119,20 @@ def validate_feed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_exploration(raw: DataFrame, rd: DataFrame, out_dir: str) -> dict[str, int]:
-    """Write fleet figures, weekly profiles, heatmap, 80-bin histogram and preview."""
-    tables = {
-        "fleet_kpis": explore.fleet_kpis(raw),
-        "fleet_weekly_profile": explore.fleet_weekly_profile(rd),
-        "meter_weekly_profile": explore.meter_weekly_profile(rd),
-        "load_heatmap": explore.load_heatmap(rd),
-        "power_histogram": explore.power_histogram(rd, 80),
-        "preview_rows": explore.preview_rows(raw, 0),
-    }
+    """Write fleet figures, weekly profiles, heatmap, 80-bin histogram and preview.
+
+    The feed is scanned three times in all: once for every aggregate (one
+    grouping-sets pass, stored), once to bin power between the now known
+    extremes, and once for the bounded top-k of the preview.
+    """
+    overview = write_table(explore.fleet_overview(raw), f"{out_dir}/_overview")
+    tables = explore.overview_tables(overview)
+    lo, hi = tables.pop("range")
+    if lo is None:
+        tables["power_histogram"] = explore.power_histogram(rd.limit(0), 80)
+    else:
+        tables["power_histogram"] = explore.power_histogram(rd, 80, bounds=(lo, hi))
+    tables["preview_rows"] = explore.preview_rows(raw, 0)
     return {name: write_table(df, f"{out_dir}/{name}").count() for name, df in tables.items()}
 
 

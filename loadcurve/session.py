@@ -8,6 +8,7 @@ go to the shared folder named by ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -47,3 +48,23 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the checkpoint folder for one run's tables."""
     return f"{checkpoint_dir(spark).rstrip('/')}/loadcurve-{name}-{uuid.uuid4().hex}"
+
+
+_SHIPPED: set = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers of the session.
+
+    Grouped pandas functions of the library run in Python workers, which
+    import this package. The package folder is added to the context's files
+    (as ``--py-files`` would), and Python workers put that folder on their
+    path. Done once per context.
+    """
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    sc.addFile(package_dir, recursive=True)
+    _SHIPPED.add(key)

@@ -37,3 +37,19 @@ CASES = [
 def test_matches_reference_sql(spark, query, statement, key, folder):
     data_dir = os.path.join(data_root(), folder)
     assert_same(query(spark, data_dir), statement, data_dir, key)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_exploration_job_tables_equal_the_queries(spark, folder, scratch_dir):
+    data_dir = os.path.join(data_root(), folder)
+    q.explore_fleet(spark, data_dir, out_dir=scratch_dir)
+    pairs = {
+        "fleet_kpis": sql.FLEET_KPIS_SQL,
+        "fleet_weekly_profile": sql.FLEET_WEEKLY_PROFILE_SQL,
+        "meter_weekly_profile": sql.METER_WEEKLY_PROFILE_SQL,
+        "load_heatmap": sql.LOAD_HEATMAP_SQL,
+        "power_histogram": sql.POWER_HISTOGRAM_SQL,
+        "preview_rows": sql.PREVIEW_ROWS_SQL,
+    }
+    for name, statement in pairs.items():
+        assert_same(spark.read.parquet(os.path.join(scratch_dir, name)), statement, data_dir)
