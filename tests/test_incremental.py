@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -51,18 +50,16 @@ def test_current_readings_merge_in_any_order_and_idempotently(spark, scratch_dir
     assert same_multiset(ingestion.stored_current(spark, scratch_dir), whole)
 
 
-def _landing(spark, data_dir, folder):
-    """Split the raw feed into several files, as a head-end would deliver them."""
+def _deliveries(spark, data_dir):
+    """The raw feed split in three, delivered one after another as files."""
     raw = raw_feed(spark, data_dir)
-    os.makedirs(folder, exist_ok=True)
-    parts = [raw.filter(F.col("batch_id") % 3 == k) for k in range(3)]
-    return parts
+    return [raw.filter(F.col("batch_id") % 3 == k) for k in range(3)]
 
 
 def test_streams_survive_restarts(spark, scratch_dir):
     data_dir = _dir()
     landing = os.path.join(scratch_dir, "landing")
-    parts = _landing(spark, data_dir, landing)
+    parts = _deliveries(spark, data_dir)
     root = os.path.join(scratch_dir, "state")
     for i, part in enumerate(parts):
         part.repartition(2).write.mode("append").parquet(landing)

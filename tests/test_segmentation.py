@@ -146,3 +146,23 @@ def test_logistic_matches_newton_solution(spark):
         w -= np.linalg.solve(hess, grad)
     np.testing.assert_allclose(model.intercept, w[0], atol=1e-5)
     np.testing.assert_allclose(model.coefficients.toArray(), w[1:], atol=1e-5)
+
+
+def test_two_cluster_kmeans_finds_the_exhaustive_optimum(spark):
+    data_dir = os.path.join(data_root(), "sf0.01")
+    _, points = q.features_and_points(spark, data_dir)
+    rows = points.orderBy("meter_id").collect()
+    x = np.array([[r[z] for z in sg.Z_FEATURES] for r in rows])
+    n = len(x)
+    best = min(
+        sum(((x[lab == c] - x[lab == c].mean(0)) ** 2).sum() for c in (0, 1))
+        for lab in (np.array([(m >> i) & 1 for i in range(n)]) for m in range(1, 2 ** (n - 1)))
+    )
+    clusters, inertia = sg.kmeans(points, 2)
+    assert inertia == pytest.approx(best, rel=1e-9)
+    # Every meter is nearest the mean of its own cluster.
+    got = {r.meter_id: r.cluster for r in clusters.collect()}
+    lab = np.array([got[r.meter_id] for r in rows])
+    means = np.array([x[lab == c].mean(0) for c in (0, 1)])
+    nearest = np.argmin(((x[:, None, :] - means[None]) ** 2).sum(-1), axis=1)
+    assert (nearest == lab).all()
