@@ -39,12 +39,13 @@ def rank_rows(
     checkpoint pins the sorted partitions, so a recomputation after a lost
     executor gives the same numbers.
     """
-    spark = df.sparkSession
-    checkpoint_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_dir(df.sparkSession)
     by_cols = list(by)
     keys = _as_cols(by_cols) + _as_cols(order)
-    ordered = df.repartitionByRange(max(1, n), *keys).sortWithinPartitions(*keys)
+    # Without an explicit count, adaptive execution may merge adjacent
+    # ranges into fewer partitions, which keeps them in order.
+    spread = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
+    ordered = spread.sortWithinPartitions(*keys)
     pinned = ordered.checkpoint(eager=True)
     mid = F.monotonically_increasing_id()
     located = (

@@ -11,7 +11,7 @@ meters per class to classify) is recorded and later stages still run.
 from __future__ import annotations
 
 import datetime as dt
-import traceback
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from loadcurve.operators.features import meter_features
 from loadcurve.plans import classification, exploration, forecasting, ingestion, segmentation, synthesis
 from loadcurve.plans.inputs import raw_feed
-from loadcurve.plans.storage import IncrementalTable, output_folder, write_table
+from loadcurve.plans.storage import output_folder, path_exists, write_table
 from loadcurve.sources.tables import read_table
 
 STAGES = (
@@ -34,6 +34,7 @@ STAGES = (
     "profiles",
 )
 STAGE_SCHEMA = "stage string, position int, status string, rows_written long"
+LOG = logging.getLogger(__name__)
 
 
 def _marker_path(root: str, run_id: str, position: int, stage: str) -> str:
@@ -41,9 +42,8 @@ def _marker_path(root: str, run_id: str, position: int, stage: str) -> str:
 
 
 def _done(spark: SparkSession, path: str):
-    store = IncrementalTable(spark, path)
-    fs, p = store._fs(f"{path}/_SUCCESS")
-    if not fs.exists(p):
+    """The recorded outcome of a finished stage, or None."""
+    if not path_exists(spark, f"{path}/_SUCCESS"):
         return None
     return spark.read.schema(STAGE_SCHEMA).parquet(path).collect()[0]
 
@@ -102,7 +102,7 @@ def refresh(
         try:
             written, status = run_stage(stage), "done"
         except Exception:
-            traceback.print_exc()
+            LOG.exception("refresh %s: stage %s failed", run_id, stage)
             written, status = 0, "failed"
         record = spark.createDataFrame([(stage, position, status, int(written))], STAGE_SCHEMA)
         record.coalesce(1).write.mode("overwrite").parquet(marker)

@@ -23,6 +23,13 @@ def output_folder(spark: SparkSession, name: str) -> str:
     return scratch_path(spark, name)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on any file system Hadoop can reach."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
 class IncrementalTable:
     """Append-only tables with atomic commits, for jobs that resume after a stop.
 
