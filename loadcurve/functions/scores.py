@@ -56,3 +56,25 @@ def error_scores(
         F.sqrt(F.col("_mse")).alias(prefix + "rmse"),
         r2.alias(prefix + "r2"),
     )
+
+
+# Rows per partition of the one-row-per-meter tables that iterative model
+# fits scan once per iteration.
+FIT_ROWS_PER_PARTITION = 100_000
+
+
+def sized_for_fit(df: DataFrame, n_rows: int, rows_per_partition: int = FIT_ROWS_PER_PARTITION) -> DataFrame:
+    """Match a small table's partitions to its size before an iterative fit.
+
+    Each iteration of an MLlib fit runs one task per partition; a few
+    thousand meters spread over hundreds of partitions spend their time on
+    task overhead, while a large fleet still gets one partition per
+    ``rows_per_partition`` meters.
+    """
+    target = max(1, -(-n_rows // rows_per_partition))
+    current = df.rdd.getNumPartitions()
+    if target < current:
+        return df.coalesce(target)
+    if target > current:
+        return df.repartition(target)
+    return df

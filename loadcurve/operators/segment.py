@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadcurve.functions.hashing import uniform
-from loadcurve.functions.scores import round2, safe_scale
+from loadcurve.functions.scores import round2, safe_scale, sized_for_fit
 from loadcurve.operators.features import FEATURES
 from loadcurve.session import ship_library
 
@@ -98,7 +98,7 @@ def kmeans_many(points: DataFrame, ks, starts: int = DEFAULT_STARTS, seed: int =
     for k in ks:
         if k < 1 or k > n:
             raise ValueError(f"k={k} needs at least {k} meters, found {n}")
-    vectors = _vectors(points).cache()
+    vectors = sized_for_fit(_vectors(points), n).cache()
     try:
         jobs = [(k, seed + i) for k in ks for i in range(starts)]
         with ThreadPoolExecutor(max_workers=min(CONCURRENT_FITS, len(jobs))) as pool:
@@ -309,7 +309,8 @@ def pca(points: DataFrame, k: int = 2):
     eigenvectors of the covariance, each signed so its largest-magnitude
     loading is positive, and each component's share of total variance in %.
     """
-    model = PCA(k=k, inputCol="features", outputCol="_pca").fit(_vectors(points))
+    vectors = sized_for_fit(_vectors(points), points.count())
+    model = PCA(k=k, inputCol="features", outputCol="_pca").fit(vectors)
     loadings = model.pc.toArray().copy()
     for j in range(loadings.shape[1]):
         col = loadings[:, j]

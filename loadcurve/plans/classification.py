@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadcurve.functions.scores import sized_for_fit
 from loadcurve.operators import classify as cl
 from loadcurve.operators.segment import apply_scaling, scaling
 from loadcurve.plans.inputs import readings
@@ -53,8 +54,9 @@ def prepare_from(
 
 def fit_models(prep: Prepared, seed: int = cl.DEFAULT_SEED) -> dict:
     """The logistic regression and the perceptron, fitted on training meters."""
-    train = prep.points.filter(~F.col("is_test")).cache()
+    train = prep.points.filter(~F.col("is_test"))
     n_train = train.count()
+    train = sized_for_fit(train, n_train).cache()
     models = {"logistic": cl.train_logistic(train, n_train=n_train), "mlp": cl.train_mlp(train, seed)}
     train.unpersist()
     return models
@@ -72,11 +74,16 @@ def stratified_split(spark: SparkSession, data_dir: str, test_size: float = cl.D
     return prepare(spark, data_dir, test_size, seed).split
 
 
+def _training_meters(prep: Prepared) -> tuple[DataFrame, int]:
+    train = prep.points.filter(~F.col("is_test"))
+    n_train = train.count()
+    return sized_for_fit(train, n_train), n_train
+
+
 def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients of the logistic regression."""
-    prep = prepare(spark, data_dir)
-    train = prep.points.filter(~F.col("is_test"))
-    return cl.logistic_terms(spark, cl.train_logistic(train))
+    train, n_train = _training_meters(prepare(spark, data_dir))
+    return cl.logistic_terms(spark, cl.train_logistic(train, n_train=n_train))
 
 
 def mlp_weights(spark: SparkSession, model) -> DataFrame:
@@ -95,8 +102,8 @@ def mlp_weights(spark: SparkSession, model) -> DataFrame:
 
 def train_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weights of the 64-32 perceptron (bias rows have no input unit)."""
-    prep = prepare(spark, data_dir)
-    return mlp_weights(spark, cl.train_mlp(prep.points.filter(~F.col("is_test"))))
+    train, _ = _training_meters(prepare(spark, data_dir))
+    return mlp_weights(spark, cl.train_mlp(train))
 
 
 def scored_meters(spark: SparkSession, prep: Prepared, models: dict) -> DataFrame:
