@@ -203,3 +203,27 @@ def banded_forecast(future: DataFrame, metrics: DataFrame) -> DataFrame:
         F.greatest(F.col("forecast_w") - F.col("rmse"), F.lit(0.0)).alias("lower_w"),
         (F.col("forecast_w") + F.col("rmse")).alias("upper_w"),
     )
+
+
+# Relative rank accuracy of the approximate median across meters.
+MEDIAN_ACCURACY = 10_000
+
+
+def fleet_forecast_summary(metrics: DataFrame) -> DataFrame:
+    """One row: how the per-meter models do across the fleet.
+
+    Meters scored, mean and median test MAE, mean RMSE and R², the share of
+    meters whose model beats the trailing-mean baseline, and the mean gain.
+    The median is approximate (rank error at most 1/MEDIAN_ACCURACY of the
+    meters) so it stays a partial aggregate instead of gathering every
+    meter's score in one task.
+    """
+    return metrics.agg(
+        F.count(F.lit(1)).cast("long").alias("n_meters"),
+        F.avg("mae").alias("mean_mae"),
+        F.percentile_approx("mae", 0.5, MEDIAN_ACCURACY).alias("median_mae"),
+        F.avg("rmse").alias("mean_rmse"),
+        F.avg("r2").alias("mean_r2"),
+        F.avg(F.when(F.col("gain") > 0, F.lit(1.0)).otherwise(F.lit(0.0))).alias("share_beating_baseline"),
+        F.avg("gain").alias("mean_gain"),
+    )

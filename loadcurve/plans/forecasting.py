@@ -73,6 +73,11 @@ def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return fc.forecast_metrics(fc.run_forecasts(_split(spark, data_dir)))
 
 
+def fleet_forecast_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fleet-wide quality of the per-meter forecasts against the naive baseline."""
+    return fc.fleet_forecast_summary(fc.forecast_metrics(fc.run_forecasts(_split(spark, data_dir))))
+
+
 def residual_histogram(spark: SparkSession, data_dir: str, bins: int = 30) -> DataFrame:
     """Per-meter histograms of backtest residuals."""
     return fc.residual_histogram(forecast_backtest(spark, data_dir), bins)

@@ -99,3 +99,18 @@ def test_minimum_norm_fit_matches_numpy():
     ref = np.linalg.pinv(xs) @ (y - y.mean())
     np.testing.assert_allclose(slopes, ref, atol=1e-8)
     np.testing.assert_allclose(intercept + ((x - mean) / scale) @ slopes, y, atol=1e-8)
+
+
+def test_fleet_forecast_summary_matches_pandas(spark):
+    data_dir = os.path.join(data_root(), "sf0.01")
+    metrics = q.forecast_metrics(spark, data_dir).toPandas()
+    got = q.fleet_forecast_summary(spark, data_dir).collect()[0]
+    assert got.n_meters == len(metrics)
+    assert got.mean_mae == pytest.approx(metrics.mae.mean())
+    assert got.mean_rmse == pytest.approx(metrics.rmse.mean())
+    assert got.mean_r2 == pytest.approx(metrics.r2.mean())
+    assert got.share_beating_baseline == pytest.approx((metrics.gain > 0).mean())
+    assert got.mean_gain == pytest.approx(metrics.gain.mean())
+    ordered = sorted(metrics.mae)
+    assert got.median_mae in ordered
+    assert abs(ordered.index(got.median_mae) - (len(ordered) - 1) / 2) <= 1
