@@ -133,7 +133,7 @@ def build_classification(rd: DataFrame, out_dir: str, test_size: float = cl.DEFA
     models = fit_models(prep, seed)
     write_table(prep.scaling, f"{out_dir}/models/scaling")
     for name, model in models.items():
-        model.write().overwrite().save(f"{out_dir}/models/{name}")
+        model.write().save(f"{out_dir}/models/{name}")
     predictions = write_table(scored_meters(spark, prep, models), f"{out_dir}/predict_residence")
     test = write_table(held_out(predictions), f"{out_dir}/classify_residences")
     confusion = write_table(cl.confusion_matrix(test), f"{out_dir}/confusion_matrix")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from loadcurve.operators import upsert as up
 from loadcurve.plans.inputs import raw_feed, readings
-from loadcurve.plans.storage import IncrementalTable, merge_step, output_folder
+from loadcurve.plans.storage import IncrementalTable, merge_step, new_attempt, output_folder
 from loadcurve.sources.readings import READING_COLUMNS, ingest_readings, parsed_feed, rejected_readings
 from loadcurve.sources.tables import read_table
 
@@ -65,9 +65,9 @@ def load_new_batches(
     if new.limit(1).count() == 0:
         return spark.createDataFrame([], LOADED_SCHEMA)
     raw = raw_feed(spark, data_dir).join(new.select("batch_id"), "batch_id", "left_semi")
-    version = store.next_version()
-    store.write("readings", version, ingest_readings(raw).select(*READING_COLUMNS))
-    store.write("quarantine", version, rejected_readings(raw))
+    version, attempt = store.next_version(), new_attempt()
+    store.write("readings", version, attempt, ingest_readings(raw).select(*READING_COLUMNS))
+    store.write("quarantine", version, attempt, rejected_readings(raw))
     per_file = parsed_feed(raw).groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("rows_read"),
         F.count(F.when(F.col("reason").isNull(), F.lit(1))).alias("rows_kept"),
@@ -81,9 +81,9 @@ def load_new_batches(
         .cast("long")
         .alias("rows_rejected"),
     )
-    store.write("loaded", version, log)
-    store.commit(version)
-    return spark.read.schema(LOADED_SCHEMA).parquet(f"{store.root}/loaded/v={version}")
+    store.write("loaded", version, attempt, log)
+    store.commit(version, attempt)
+    return store.read_version("loaded", version, LOADED_SCHEMA)
 
 
 def ingest_new_batches(spark: SparkSession, data_dir: str, root: str | None = None, cutoff: dt.datetime | None = None) -> DataFrame:

@@ -1,11 +1,13 @@
 """The scheduled end-to-end refresh, resumable stage by stage.
 
-Stages run in a fixed order over the readings loaded so far. Each stage
-writes its tables under ``root/tables/<stage>`` and then records a marker
-``root/runs/<run_id>/<position>-<stage>`` holding its status and row count.
-A restarted run with the same id skips every stage that has a marker, so a
-stop costs only the unfinished stage. A failed stage (for example too few
-meters per class to classify) is recorded and later stages still run.
+Stages run in a fixed order over the readings loaded so far. An attempt at
+a stage writes its tables under ``root/tables/<run_id>/<stage>/<attempt>``
+and then records a marker ``root/runs/<run_id>/<position>-<stage>-<attempt>``
+holding its status, row count and table folder. A restarted run with the
+same id skips every stage that has a marker, so a stop costs only the
+unfinished stage, and an interrupted attempt's files are simply never
+referenced. A failed stage (for example too few meters per class to
+classify) is recorded and later stages still run.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 from loadcurve.operators.features import meter_features
 from loadcurve.plans import classification, exploration, forecasting, ingestion, segmentation, synthesis
 from loadcurve.plans.inputs import raw_feed
-from loadcurve.plans.storage import output_folder, path_exists, write_table
+from loadcurve.plans.storage import new_attempt, output_folder, path_exists, write_table
 from loadcurve.sources.tables import read_table
 
 STAGES = (
@@ -34,18 +36,31 @@ STAGES = (
     "profiles",
 )
 STAGE_SCHEMA = "stage string, position int, status string, rows_written long"
+MARKER_SCHEMA = STAGE_SCHEMA + ", tables string"
 LOG = logging.getLogger(__name__)
 
 
-def _marker_path(root: str, run_id: str, position: int, stage: str) -> str:
-    return f"{root}/runs/{run_id}/{position}-{stage}"
+def _finished(spark: SparkSession, root: str, run_id: str, position: int, stage: str):
+    """The recorded outcome of a finished stage of a run, or None."""
+    folder = f"{root}/runs/{run_id}"
+    if not path_exists(spark, folder):
+        return None
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    prefix = f"{position}-{stage}-"
+    for status in sorted(fs.listStatus(path), key=lambda st: st.getPath().getName()):
+        name = status.getPath().getName()
+        if name.startswith(prefix) and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            return spark.read.schema(MARKER_SCHEMA).parquet(status.getPath().toString()).collect()[0]
+    return None
 
 
-def _done(spark: SparkSession, path: str):
-    """The recorded outcome of a finished stage, or None."""
-    if not path_exists(spark, f"{path}/_SUCCESS"):
-        return None
-    return spark.read.schema(STAGE_SCHEMA).parquet(path).collect()[0]
+def stage_tables(spark: SparkSession, root: str, run_id: str, stage: str) -> str | None:
+    """Folder holding the tables a finished stage of a run wrote."""
+    position = STAGES.index(stage) + 1
+    done = _finished(spark, root.rstrip("/"), run_id, position, stage)
+    return None if done is None else done["tables"]
 
 
 def refresh(
@@ -57,7 +72,6 @@ def refresh(
 ) -> DataFrame:
     """Run (or resume) refresh ``run_id`` against the store at ``root``."""
     root = root.rstrip("/")
-    tables = f"{root}/tables"
 
     def loaded_raw():
         loaded = ingestion.readings_store(spark, root).read("loaded", ingestion.LOADED_SCHEMA).select("batch_id")
@@ -66,8 +80,7 @@ def refresh(
     def stored():
         return ingestion.stored_readings(spark, root).drop("v")
 
-    def run_stage(stage: str) -> int:
-        out = f"{tables}/{stage}"
+    def run_stage(stage: str, out: str) -> int:
         if stage == "ingest":
             return write_table(ingestion.load_new_batches(spark, data_dir, root, cutoff), out).count()
         if stage == "upsert":
@@ -94,18 +107,21 @@ def refresh(
 
     rows = []
     for position, stage in enumerate(STAGES, start=1):
-        marker = _marker_path(root, run_id, position, stage)
-        prior = _done(spark, marker)
+        prior = _finished(spark, root, run_id, position, stage)
         if prior is not None:
             rows.append((stage, position, prior["status"], prior["rows_written"]))
             continue
+        attempt = new_attempt()
+        out = f"{root}/tables/{run_id}/{stage}/{attempt}"
         try:
-            written, status = run_stage(stage), "done"
+            written, status = run_stage(stage, out), "done"
         except Exception:
             LOG.exception("refresh %s: stage %s failed", run_id, stage)
             written, status = 0, "failed"
-        record = spark.createDataFrame([(stage, position, status, int(written))], STAGE_SCHEMA)
-        record.coalesce(1).write.mode("overwrite").parquet(marker)
+        record = spark.createDataFrame([(stage, position, status, int(written), out)], MARKER_SCHEMA)
+        record.coalesce(1).write.mode("errorifexists").parquet(
+            f"{root}/runs/{run_id}/{position}-{stage}-{attempt}"
+        )
         rows.append((stage, position, status, int(written)))
     return spark.createDataFrame(rows, STAGE_SCHEMA).orderBy(F.col("position"))
 

@@ -4,8 +4,9 @@ Files landing in the feed folder are read as a stream with the feed's
 explicit schema. Each micro-batch is handed to ``foreachBatch``, which
 writes the batch's increment of the target table under a version equal to
 the micro-batch id and then commits it. Spark's checkpoint replays an
-unfinished micro-batch with the same id and the same files after a restart,
-so the replay overwrites its own increment: nothing is lost or doubled.
+unfinished micro-batch with the same id and the same files after a restart;
+the replay writes the same rows as a new attempt of that version, and
+readers take one committed attempt per version: nothing is lost or doubled.
 
 The summaries kept are mergeable partials (current-version maxima, sums
 and counts), so late readings, even weeks after their day, simply update
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from loadcurve.operators import upsert as up
 from loadcurve.plans.ingestion import QUARANTINE_SCHEMA, READINGS_SCHEMA
-from loadcurve.plans.storage import IncrementalTable, merge_step
+from loadcurve.plans.storage import IncrementalTable, merge_step, new_attempt
 from loadcurve.session import use_utc
 from loadcurve.sources.readings import READING_COLUMNS, ingest_readings, rejected_readings
 from loadcurve.sources.tables import RAW_READINGS_SCHEMA
@@ -63,9 +64,10 @@ def run_to_end(stream: DataFrame, handler: Callable[[DataFrame, int], None], che
 def ingest_handler(store: IncrementalTable) -> Callable[[DataFrame, int], None]:
     def handle(batch: DataFrame, epoch: int) -> None:
         batch = batch.persist()
-        store.write("readings", epoch, ingest_readings(batch).select(*READING_COLUMNS))
-        store.write("quarantine", epoch, rejected_readings(batch))
-        store.commit(epoch)
+        attempt = new_attempt()
+        store.write("readings", epoch, attempt, ingest_readings(batch).select(*READING_COLUMNS))
+        store.write("quarantine", epoch, attempt, rejected_readings(batch))
+        store.commit(epoch, attempt)
         batch.unpersist()
 
     return handle

@@ -30,7 +30,7 @@ def test_batches_load_exactly_once_across_runs_and_a_crash(spark, scratch_dir):
     assert n_first > 0
     store = ingestion.readings_store(spark, scratch_dir)
     # A run that stopped after writing rows but before its commit marker.
-    store.write("readings", store.next_version(), readings(spark, data_dir).limit(50))
+    store.write("readings", store.next_version(), "stopped", readings(spark, data_dir).limit(50))
     second = ingestion.load_new_batches(spark, data_dir, scratch_dir)
     assert n_first + second.count() == batches.count()
     assert ingestion.load_new_batches(spark, data_dir, scratch_dir).count() == 0

@@ -84,11 +84,14 @@ def test_refresh_resumes_without_redoing_stages(spark, scratch_dir):
     first = {r.stage: (r.status, r.rows_written) for r in refresh.refresh(spark, data_dir, scratch_dir, "r1").collect()}
     assert list(first) == list(refresh.STAGES)
     marker_dir = os.path.join(scratch_dir, "runs", "r1")
-    stamps = {d: os.path.getmtime(os.path.join(marker_dir, d)) for d in os.listdir(marker_dir)}
+    markers = sorted(os.listdir(marker_dir))
+    assert len(markers) == len(refresh.STAGES)
     again = {r.stage: (r.status, r.rows_written) for r in refresh.refresh(spark, data_dir, scratch_dir, "r1").collect()}
     assert again == first
-    assert stamps == {d: os.path.getmtime(os.path.join(marker_dir, d)) for d in os.listdir(marker_dir)}
+    assert sorted(os.listdir(marker_dir)) == markers
     assert first["ingest"][0] == "done" and first["upsert"][0] == "done"
+    forecast = refresh.stage_tables(spark, scratch_dir, "r1", "forecast")
+    assert spark.read.parquet(f"{forecast}/forecast_meters").count() == first["forecast"][1]
 
 
 def test_sampled_silhouette_is_close_to_exact(spark):
