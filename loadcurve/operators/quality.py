@@ -15,13 +15,13 @@ LATE_AFTER_HOURS = 48
 def reading_duplicates(readings: DataFrame) -> DataFrame:
     """(meter, instant) keys read at least twice: plain repeats or conflicts.
 
-    Rows are hash-partitioned once on (meter, instant); the per-value and
-    per-key aggregates then run on that partitioning with no second shuffle.
-    A null power counts as one value.
+    Two partial aggregates: copies of the same (meter, instant, value)
+    collapse on the map side before any shuffle, so even a reading repeated
+    millions of times never lands whole in one task. A null power counts as
+    one value.
     """
     by_value = (
-        readings.repartition("meter_id", "ts")
-        .groupBy("meter_id", "ts", "power_w")
+        readings.groupBy("meter_id", "ts", "power_w")
         .agg(
             F.count(F.lit(1)).alias("_c"),
             F.min("received_at").alias("_first"),
