@@ -17,7 +17,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadcurve.functions.scores import error_scores
 from loadcurve.operators.explore import histogram
 from loadcurve.operators.series import REGRESSORS, with_baseline
 from loadcurve.session import ship_library
@@ -147,22 +146,34 @@ def forecast_future(forecasts: DataFrame, horizon: int = DEFAULT_HORIZON) -> Dat
 
 
 def forecast_metrics(forecasts: DataFrame) -> DataFrame:
-    """Per-meter test MAE, RMSE and R², baseline MAE and the model's gain."""
-    test = forecasts.filter(F.col("kind") == "test").withColumn(
-        "_base_err", F.abs(F.col("actual_w") - F.col("baseline_w"))
+    """Per-meter test MAE, RMSE and R², baseline MAE and the model's gain.
+
+    One aggregate over the test rows; R² is 1 - SSE / SST, and for constant
+    actuals 1 when every error is 0, else 0.
+    """
+    test = forecasts.filter(F.col("kind") == "test")
+    e = F.col("actual_w") - F.col("predicted_w")
+    agg = test.groupBy("meter_id").agg(
+        F.count(F.lit(1)).alias("n_test"),
+        F.max("n_train").alias("n_train"),
+        F.avg(F.abs(e)).alias("mae"),
+        F.avg(e * e).alias("_mse"),
+        F.sum(e * e).alias("_sse"),
+        F.var_pop("actual_w").alias("_var"),
+        F.avg(F.abs(F.col("actual_w") - F.col("baseline_w"))).alias("baseline_mae"),
     )
-    scores = error_scores(test, ["meter_id"], "actual_w", "predicted_w")
-    extra = test.groupBy("meter_id").agg(
-        F.avg("_base_err").alias("baseline_mae"), F.max("n_train").alias("n_train")
+    r2 = (
+        F.when(F.col("_var") > 0, F.lit(1.0) - F.col("_sse") / (F.col("_var") * F.col("n_test")))
+        .when(F.col("_sse") == 0, F.lit(1.0))
+        .otherwise(F.lit(0.0))
     )
-    out = scores.join(extra, "meter_id")
-    return out.select(
+    return agg.select(
         "meter_id",
         F.col("n_train").cast("int"),
-        F.col("n").cast("int").alias("n_test"),
+        F.col("n_test").cast("int"),
         "mae",
-        "rmse",
-        "r2",
+        F.sqrt(F.col("_mse")).alias("rmse"),
+        r2.alias("r2"),
         "baseline_mae",
         (F.col("baseline_mae") - F.col("mae")).alias("gain"),
     )

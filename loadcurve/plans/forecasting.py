@@ -10,6 +10,7 @@ from loadcurve.operators import series
 from loadcurve.operators.features import FEATURES, MIN_READINGS, all_features
 from loadcurve.plans.inputs import raw_feed, readings
 from loadcurve.plans.storage import output_folder, write_table
+from loadcurve.session import checkpoint_dir
 from loadcurve.sources.tables import read_table
 
 
@@ -75,7 +76,7 @@ def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fleet_forecast_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fleet-wide quality of the per-meter forecasts against the naive baseline."""
-    return fc.fleet_forecast_summary(fc.forecast_metrics(fc.run_forecasts(_split(spark, data_dir))))
+    return fc.fleet_forecast_summary(fc.forecast_metrics(_stored_runs(spark, data_dir)))
 
 
 def residual_histogram(spark: SparkSession, data_dir: str, bins: int = 30) -> DataFrame:
@@ -88,9 +89,15 @@ def forecast_future(spark: SparkSession, data_dir: str, horizon: int = fc.DEFAUL
     return fc.forecast_future(fc.run_forecasts(_split(spark, data_dir), horizon=horizon), horizon)
 
 
+def _stored_runs(spark: SparkSession, data_dir: str, horizon: int | None = None) -> DataFrame:
+    """Per-meter fits checkpointed, for queries that read them more than once."""
+    checkpoint_dir(spark)
+    return fc.run_forecasts(_split(spark, data_dir), horizon=horizon).checkpoint()
+
+
 def forecast_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error bands around test predictions and the 14-day forecast."""
-    runs = fc.run_forecasts(_split(spark, data_dir), horizon=fc.DEFAULT_HORIZON)
+    runs = _stored_runs(spark, data_dir, fc.DEFAULT_HORIZON)
     return fc.forecast_bands(
         fc.forecast_backtest(runs), fc.forecast_future(runs), fc.forecast_metrics(runs)
     )
