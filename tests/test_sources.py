@@ -51,3 +51,11 @@ def test_histogram_edges(spark):
     const = explore.power_histogram(spark.createDataFrame([(7.0,), (7.0,)], "power_w double"), 3).collect()
     assert [b.n for b in const] == [2, 0, 0]
     assert explore.power_histogram(df.filter(F.lit(False)), 3).count() == 0
+
+
+def test_csv_columns_bind_by_name(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "reordered.csv")
+    with open(path, "w") as fh:
+        fh.write(" valeur,horodate , id \n250,2024-01-01T00:00:00Z,7\n")
+    row = read_feed_csv(spark, path).collect()[0]
+    assert (row.id, row.horodate, row.valeur, row.batch_id) == ("7", "2024-01-01T00:00:00Z", "250", None)
