@@ -101,17 +101,17 @@ def weekend_features(readings: DataFrame) -> DataFrame:
     )
 
 
-def all_features(readings: DataFrame) -> DataFrame:
-    """Every meter with a reading: its count and the nine features, nulls kept."""
-    agg = readings.groupBy("meter_id").agg(
-        F.count(F.lit(1)).alias("n_readings"),
-        *_level(),
-        *_seasons(),
-        *_dayparts(),
-        *_week(),
-    )
+def feature_aggregates() -> list[Column]:
+    """Aggregate expressions of the raw feature means, over ``power_w``."""
+    return [*_level(), *_seasons(), *_dayparts(), *_week()]
+
+
+def finish_features(agg: DataFrame) -> DataFrame:
+    """The nine features (and counts) from the output of ``feature_aggregates``."""
+    extra = [c for c in ("n_raw_rows",) if c in agg.columns]
     return agg.select(
         "meter_id",
+        *extra,
         "n_readings",
         "mean_w",
         "std_w",
@@ -125,6 +125,28 @@ def all_features(readings: DataFrame) -> DataFrame:
     )
 
 
+def all_features(readings: DataFrame) -> DataFrame:
+    """Every meter with a reading: its count and the nine features, nulls kept."""
+    agg = readings.groupBy("meter_id").agg(F.count(F.lit(1)).alias("n_readings"), *feature_aggregates())
+    return finish_features(agg)
+
+
+def raw_meter_features(parsed: DataFrame) -> DataFrame:
+    """Per raw meter id: raw rows, kept readings and the nine features.
+
+    ``parsed`` is the parsed feed with calendar columns; rejected rows count
+    as raw rows only, since their power is masked out of every mean.
+    """
+    kept = F.col("reason").isNull()
+    masked = parsed.withColumn("power_w", F.when(kept, F.col("power_w")))
+    agg = masked.groupBy("meter_id").agg(
+        F.count(F.lit(1)).alias("n_raw_rows"),
+        F.count(F.when(kept, F.lit(1))).alias("n_readings"),
+        *feature_aggregates(),
+    )
+    return finish_features(agg)
+
+
 def eligible(features: DataFrame, min_readings: int = MIN_READINGS) -> DataFrame:
     """Meters with enough readings and no null feature."""
     return features.filter(F.col("n_readings") >= min_readings).na.drop(subset=list(FEATURES))

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from loadcurve.operators import forecast as fc
 from loadcurve.operators import series
-from loadcurve.operators.features import FEATURES, MIN_READINGS, all_features
+from loadcurve.functions.timeparts import calendar_columns
+from loadcurve.operators.features import FEATURES, MIN_READINGS, raw_meter_features
 from loadcurve.plans.inputs import raw_feed, readings
 from loadcurve.plans.storage import output_folder, write_table
 from loadcurve.session import checkpoint_dir
+from loadcurve.sources.readings import ingest_readings, parsed_feed
 from loadcurve.sources.tables import read_table
 
 
@@ -192,28 +194,27 @@ def serve_forecast_requests(spark: SparkSession, data_dir: str, out_dir: str | N
 
 
 def meter_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per raw meter: counts and whether it qualifies for features and forecasting."""
+    """Per raw meter: counts and whether it qualifies for features and forecasting.
+
+    Raw row counts and the nine features come from one aggregate over the
+    parsed feed; dates and the forecast frame from the daily series.
+    """
     raw = raw_feed(spark, data_dir)
-    rd = readings(spark, data_dir)
-    raw_counts = raw.filter(F.col("id").isNotNull()).groupBy(F.col("id").alias("meter_id")).agg(
-        F.count(F.lit(1)).alias("n_raw_rows")
-    )
-    feats = all_features(rd)
-    daily = series.daily_series(rd)
+    parsed = calendar_columns(parsed_feed(raw)).filter(F.col("meter_id").isNotNull())
+    feats = raw_meter_features(parsed)
+    daily = series.daily_series(ingest_readings(raw))
     dates = daily.groupBy("meter_id").agg(F.count(F.lit(1)).alias("n_dates"))
     framed = series.forecast_frame(daily).select("meter_id").distinct().withColumn("_framed", F.lit(True))
     any_null = F.lit(False)
     for f in FEATURES:
         any_null = any_null | F.col(f).isNull()
-    n_read = F.coalesce(F.col("n_readings"), F.lit(0))
+    n_read = F.col("n_readings")
     reason = (
         F.when(n_read == 0, F.lit("no_readings"))
         .when(n_read < MIN_READINGS, F.lit("few_readings"))
         .when(any_null, F.lit("null_feature"))
     )
-    out = raw_counts.join(feats, "meter_id", "left").join(dates, "meter_id", "left").join(
-        framed, "meter_id", "left"
-    )
+    out = feats.join(dates, "meter_id", "left").join(framed, "meter_id", "left")
     return out.select(
         "meter_id",
         F.col("n_raw_rows").cast("long"),
