@@ -28,6 +28,8 @@ DEFAULT_SPIKE_PCT = 7.0
 SPIKE_LOW_W = 50.0
 SPIKE_HIGH_W = 150.0
 MIN_ALIGNED_WEEKS = 2
+# A synthetic profile is identified by its request, residence type and number.
+PROFILE_KEY = ("request_id", "residence_type", "profile_id")
 
 
 def meter_weeks(readings: DataFrame) -> DataFrame:
@@ -73,12 +75,15 @@ def _draw(specs: DataFrame, candidates: int) -> DataFrame:
     k = F.explode(F.sequence(F.lit(1), F.lit(candidates))).alias("_k")
     drawn = specs.select("*", k).withColumn(
         "pool_index",
-        (F.floor(uniform(F.col("seed"), "base", "request_id", "profile_id", "_k") * F.col("pool")) + 1).cast("long"),
+        (
+            F.floor(uniform(F.col("seed"), "base", "request_id", "residence_type", "profile_id", "_k") * F.col("pool"))
+            + 1
+        ).cast("long"),
     )
     first = drawn.groupBy("request_id", "residence_type", "profile_id", "n_pick", "pool_index").agg(
         F.min("_k").alias("_k")
     )
-    order = Window.partitionBy("request_id", "profile_id").orderBy("_k")
+    order = Window.partitionBy(*PROFILE_KEY).orderBy("_k")
     return first.withColumn("_r", F.row_number().over(order)).filter(F.col("_r") <= F.col("n_pick")).drop("_r", "_k")
 
 
@@ -98,11 +103,11 @@ def draw_base_meters(specs: DataFrame, pool: DataFrame) -> DataFrame:
     candidates = 4 * DEFAULT_N_BASE + 40
     while True:
         draws = _draw(todo, candidates).cache()
-        got = draws.groupBy("request_id", "profile_id").agg(F.count(F.lit(1)).alias("_got"))
-        short = todo.join(got, ["request_id", "profile_id"], "left").filter(
+        got = draws.groupBy(*PROFILE_KEY).agg(F.count(F.lit(1)).alias("_got"))
+        short = todo.join(got, list(PROFILE_KEY), "left").filter(
             F.coalesce(F.col("_got"), F.lit(0)) < F.col("n_pick")
         ).drop("_got")
-        done = draws.join(short.select("request_id", "profile_id"), ["request_id", "profile_id"], "left_anti")
+        done = draws.join(short.select(*PROFILE_KEY), list(PROFILE_KEY), "left_anti")
         picked = done if picked is None else picked.unionByName(done)
         if short.limit(1).count() == 0:
             break

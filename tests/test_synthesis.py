@@ -74,3 +74,22 @@ def test_draws_are_distinct_and_sized(spark):
     chosen = sy.draw_base_meters(specs, sy.indexed_pool(typed))
     per = chosen.groupBy("request_id", "profile_id").agg(F.count("*").alias("n"), F.countDistinct("meter_id").alias("d")).collect()
     assert len(per) == 60 and all(r.n == 20 and r.d == 20 for r in per)
+
+
+def test_types_sharing_a_request_draw_independently(spark):
+    typed = spark.createDataFrame(
+        [(f"p{i:03d}", "primary") for i in range(40)] + [(f"s{i:03d}", "secondary") for i in range(30)],
+        "meter_id string, residence_type string",
+    )
+    specs = spark.createDataFrame(
+        [(0, t, p, 10, 0) for t in ("primary", "secondary") for p in (1, 2)],
+        "request_id long, residence_type string, profile_id int, n_base int, seed long",
+    )
+    chosen = sy.draw_base_meters(specs, sy.indexed_pool(typed)).collect()
+    groups = {}
+    for r in chosen:
+        groups.setdefault((r.residence_type, r.profile_id), []).append(r.meter_id)
+    assert sorted(groups) == [("primary", 1), ("primary", 2), ("secondary", 1), ("secondary", 2)]
+    for (rtype, _), meters in groups.items():
+        assert len(meters) == len(set(meters)) == 10
+        assert all(m.startswith(rtype[0]) for m in meters)
