@@ -132,6 +132,7 @@ def build_classification(rd: DataFrame, out_dir: str, test_size: float = cl.DEFA
     prep = prepare_from(rd, test_size, seed)
     models = fit_models(prep, seed)
     write_table(prep.scaling, f"{out_dir}/models/scaling")
+    write_table(prep.split, f"{out_dir}/stratified_split")
     for name, model in models.items():
         model.write().save(f"{out_dir}/models/{name}")
     predictions = write_table(scored_meters(spark, prep, models), f"{out_dir}/predict_residence")

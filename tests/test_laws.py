@@ -29,6 +29,7 @@ def jobs(spark, tmp_path_factory):
     classification.build_classification(rd, f"{out}/classify")
     forecasting.build_forecasts(rd, f"{out}/forecast")
     synthesis.build_profiles(rd, read_table(spark, data_dir, "generation_requests"), f"{out}/profiles")
+    forecasting.serve_forecast_requests(spark, data_dir, out_dir=f"{out}/requests")
     feats, points = segmentation.features_and_points(spark, data_dir)
     return {"out": out, "data_dir": data_dir, "features": feats.toPandas(), "points": points.toPandas()}
 
@@ -141,3 +142,29 @@ def test_forecast_laws(spark, jobs):
     hist = _table(spark, jobs, "forecast/residual_histogram")
     per_meter = hist.groupby("meter_id").n.sum()
     assert (per_meter == metrics.n_test.reindex(per_meter.index)).all()
+
+
+def test_split_counts(spark, jobs):
+    split = _table(spark, jobs, "classify/stratified_split")
+    sizes = split.groupby("label").size()
+    assert sizes[0] == sizes[1]
+    m = len(split)
+    assert split.is_test.sum() == math.ceil(round(0.3 * m, 9))
+    tests = split[split.is_test].groupby("label").size()
+    assert abs(tests[0] - tests[1]) <= 1 and tests[0] >= tests[1]
+
+
+def test_served_requests_match_the_fleet_forecast(spark, jobs):
+    answers = _table(spark, jobs, "requests/serve_forecast_requests")
+    requests = read_table(spark, jobs["data_dir"], "forecast_requests").toPandas().set_index("request_id")
+    fleet = _table(spark, jobs, "forecast/forecast_meters").set_index(["meter_id", "date"]).forecast_w
+    ok = answers[answers.status == "ok"]
+    for request, grp in ok.groupby("request_id"):
+        horizon = requests.horizon_days[request]
+        horizon = 14 if horizon is None or (isinstance(horizon, float) and math.isnan(horizon)) else int(horizon)
+        assert sorted(grp.step) == list(range(1, horizon + 1))
+        if horizon == 14:
+            for row in grp.itertuples():
+                assert row.forecast_w == pytest.approx(fleet[(row.meter_id, row.date)])
+    assert (answers[answers.status != "ok"].step == 0).all()
+    assert set(answers.request_id) == set(requests.index)
