@@ -249,6 +249,14 @@ def preview_rows(raw: DataFrame, skip: int = 0, n: int = 5) -> DataFrame:
     if skip < 0 or n < 0:
         raise ValueError("skip and n must not be negative")
     order = [F.col(c).asc_nulls_first() for c in PREVIEW_ORDER]
+    if skip + n > TOP_K_LIMIT:
+        # A deep page: number every row by the distributed ranking instead of
+        # keeping skip + n rows in every task. Rows equal in all columns are
+        # interchangeable, so a per-row hash completes the order.
+        keyed = raw.withColumn("_tie", F.xxhash64(*PREVIEW_ORDER))
+        ranked = rank_rows(keyed, [*order, F.col("_tie")], name="position")
+        page = ranked.filter(F.col("position").between(skip + 1, skip + n))
+        return page.select("position", "id", "horodate", "valeur", "received_at", "batch_id")
     page = raw.orderBy(*order).offset(skip).limit(n)
     w = Window.orderBy(*order)
     return page.select(

@@ -59,3 +59,17 @@ def test_csv_columns_bind_by_name(spark, scratch_dir):
         fh.write(" valeur,horodate , id \n250,2024-01-01T00:00:00Z,7\n")
     row = read_feed_csv(spark, path).collect()[0]
     assert (row.id, row.horodate, row.valeur, row.batch_id) == ("7", "2024-01-01T00:00:00Z", "250", None)
+
+
+def test_deep_preview_pages_agree_with_top_k(spark, monkeypatch):
+    import loadcurve.operators.explore as ex
+
+    from conftest import data_root
+    from loadcurve.plans.inputs import raw_feed
+
+    raw = raw_feed(spark, os.path.join(data_root(), "sf0.001"))
+    shallow = [tuple(r) for r in ex.preview_rows(raw, 3000, 7).collect()]
+    monkeypatch.setattr(ex, "TOP_K_LIMIT", 10)
+    deep = [tuple(r) for r in ex.preview_rows(raw, 3000, 7).orderBy("position").collect()]
+    assert [r[0] for r in deep] == list(range(3001, 3008))
+    assert sorted(r[1:] for r in deep) == sorted(r[1:] for r in shallow)
