@@ -103,17 +103,16 @@ def kmeans_many(points: DataFrame, ks, starts: int = DEFAULT_STARTS, seed: int =
         jobs = [(k, seed + i) for k in ks for i in range(starts)]
         with ThreadPoolExecutor(max_workers=min(CONCURRENT_FITS, len(jobs))) as pool:
             fits = list(pool.map(lambda job: (job[0], _fit_once(vectors, *job)), jobs))
-        out = {}
-        for k in ks:
-            ranked = sorted((f for kk, f in fits if kk == k and f is not None), key=lambda f: f[0])
-            for _, model in ranked:
-                clusters = _renumbered(model, vectors).checkpoint()
-                if clusters.select("cluster").distinct().count() == k:
-                    out[k] = (clusters, cluster_inertia(clusters))
-                    break
-            else:
+
+            def finish(k):
+                ranked = sorted((f for kk, f in fits if kk == k and f is not None), key=lambda f: f[0])
+                for _, model in ranked:
+                    clusters = _renumbered(model, vectors).checkpoint()
+                    if clusters.select("cluster").distinct().count() == k:
+                        return clusters, cluster_inertia(clusters)
                 raise ValueError(f"no start gave {k} non-empty clusters")
-        return out
+
+            return dict(zip(ks, pool.map(finish, ks)))
     finally:
         vectors.unpersist()
 
