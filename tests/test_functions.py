@@ -50,3 +50,16 @@ def test_fiscal_calendar_edges(spark):
     rows = [(dt.datetime(2024, 1, 1, 0, 0),), (dt.datetime(2023, 11, 29, 12),), (dt.datetime(2024, 10, 31, 23, 30),)]
     out = calendar_columns(spark.createDataFrame(rows, "ts timestamp")).orderBy("ts").collect()
     assert [(r.fiscal_month, r.fiscal_week, r.dow) for r in out] == [(0, 4, 2), (2, 8, 0), (11, 48, 3)]
+
+
+def test_top_n_hash_draws_pick_every_meter_equally_often(spark):
+    from pyspark.sql import Window
+
+    meters = spark.createDataFrame([(f"m{i:02d}",) for i in range(20)], "meter_id string")
+    draws = meters.select(
+        "meter_id", F.explode(F.sequence(F.lit(1), F.lit(400))).alias("seed")
+    ).withColumn("u", uniform(F.col("seed").cast("long"), "work-sample", "meter_id"))
+    top = draws.withColumn("r", F.row_number().over(Window.partitionBy("seed").orderBy("u", "meter_id")))
+    counts = [r["count"] for r in top.filter("r <= 5").groupBy("meter_id").count().collect()]
+    # Expected 100 picks per meter; a binomial spread of about 8.7.
+    assert len(counts) == 20 and all(65 <= c <= 135 for c in counts)
