@@ -27,8 +27,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session.
 
     Uses the folder already set on the context, else ``spark.checkpoint.dir``
-    from the session configuration. There is no fallback to a machine-local
-    folder: on a cluster that would lose data with the executor.
+    from the session configuration. Where neither is set, a folder inside the
+    session's table warehouse is used, since that is the storage a cluster
+    shares for its tables; no machine-local temporary folder is ever chosen.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -38,9 +39,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         "spark.checkpoint.dir"
     )
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        configured = f"{warehouse.rstrip('/')}/_loadcurve_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
