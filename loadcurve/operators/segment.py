@@ -94,6 +94,9 @@ def kmeans_many(points: DataFrame, ks, starts: int = DEFAULT_STARTS, seed: int =
     meter_id) and the z columns. Raises ValueError when a k exceeds the
     number of meters or no start yields k non-empty clusters.
     """
+    ks = list(ks)
+    if not ks:
+        return {}
     n = points.count()
     for k in ks:
         if k < 1 or k > n:
