@@ -82,3 +82,33 @@ def test_streams_survive_restarts(spark, scratch_dir):
     b = fleet_kpis(raw).collect()[0]
     assert (a.n_meters, a.n_readings, a.n_work) == (b.n_meters, b.n_readings, b.n_work)
     assert abs(a.total_kwh - b.total_kwh) < 1e-6 * b.total_kwh
+
+
+def test_current_reading_tie_rules(spark, scratch_dir):
+    import datetime as dt
+
+    t0 = dt.datetime(2024, 1, 1, 12, 0)
+    later = dt.datetime(2024, 1, 3)
+    same = dt.datetime(2024, 1, 2)
+    rows = [
+        # A later receipt wins even with a smaller batch.
+        ("a", t0, 100.0, later, 1),
+        ("a", t0, 900.0, same, 9),
+        # Same receipt: the larger batch wins.
+        ("b", t0, 100.0, same, 1),
+        ("b", t0, 200.0, same, 2),
+        # Same receipt and batch: a value beats a null, then the larger value.
+        ("c", t0, None, same, 3),
+        ("c", t0, 50.0, same, 3),
+        ("c", t0, 40.0, same, 3),
+        # Identical rows are one version but each counts.
+        ("d", t0, 7.0, same, 4),
+        ("d", t0, 7.0, same, 4),
+    ]
+    rd = spark.createDataFrame(rows, "meter_id string, ts timestamp, power_w double, received_at timestamp, batch_id long")
+    got = {r.meter_id: (r.power_w, r.batch_id, r.n_rows) for r in up.current_readings(rd).collect()}
+    assert got == {"a": (100.0, 1, 2), "b": (200.0, 2, 2), "c": (50.0, 3, 3), "d": (7.0, 4, 2)}
+    for batch in (9, 1, 2, 3, 4):
+        ingestion.merge_into_current(spark, rd.filter(F.col("batch_id") == batch), scratch_dir)
+    merged = {r.meter_id: (r.power_w, r.batch_id, r.n_rows) for r in ingestion.stored_current(spark, scratch_dir).collect()}
+    assert merged == got
