@@ -196,3 +196,13 @@ SELECT meter_id,
   (night_w - m8) / CASE WHEN s8 <= 1e-10 * greatest(abs(m8), 1) THEN 1 ELSE s8 END AS z_night_w,
   (weekend_ratio - m9) / CASE WHEN s9 <= 1e-10 * greatest(abs(m9), 1) THEN 1 ELSE s9 END AS z_weekend_ratio
 FROM elig, s"""
+
+# A first load into an empty store takes every delivered file.
+INGEST_NEW_BATCHES_SQL = f"""WITH {FEED_CTES},
+per_file AS (
+  SELECT batch_id, count(*) AS rows_read, count(*) FILTER (WHERE reason IS NULL) AS rows_kept
+  FROM tagged GROUP BY batch_id)
+SELECT b.batch_id, b.delivered_at AT TIME ZONE 'UTC' AS delivered_at,
+       coalesce(p.rows_read, 0) AS rows_read, coalesce(p.rows_kept, 0) AS rows_kept,
+       coalesce(p.rows_read, 0) - coalesce(p.rows_kept, 0) AS rows_rejected
+FROM feed_batches b LEFT JOIN per_file p USING (batch_id)"""

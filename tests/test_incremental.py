@@ -112,3 +112,12 @@ def test_current_reading_tie_rules(spark, scratch_dir):
         ingestion.merge_into_current(spark, rd.filter(F.col("batch_id") == batch), scratch_dir)
     merged = {r.meter_id: (r.power_w, r.batch_id, r.n_rows) for r in ingestion.stored_current(spark, scratch_dir).collect()}
     assert merged == got
+
+
+def test_first_load_matches_reference_sql(spark, scratch_dir):
+    from loadcurve.plans import exploration_sql
+    from oracle import assert_same
+
+    data_dir = _dir("odd")
+    loaded = ingestion.load_new_batches(spark, data_dir, scratch_dir)
+    assert_same(loaded, exploration_sql.INGEST_NEW_BATCHES_SQL, data_dir, ["batch_id"])
