@@ -9,7 +9,9 @@ go to the shared folder named by ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -53,18 +55,27 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 _SHIPPED: set = set()
 
 
+def library_zip() -> str:
+    """Pack the package's modules into a fresh zip file and return its path."""
+    package = os.path.dirname(os.path.abspath(__file__))
+    path = os.path.join(tempfile.mkdtemp(prefix="loadcurve-zip-"), "loadcurve.zip")
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as out:
+        for folder, _, names in os.walk(package):
+            for name in sorted(names):
+                if name.endswith(".py"):
+                    file = os.path.join(folder, name)
+                    out.write(file, os.path.relpath(file, os.path.dirname(package)))
+    return path
+
+
 def ship_library(spark: SparkSession) -> None:
     """Make this package importable in the Python workers of the session.
 
-    Grouped pandas functions of the library run in Python workers, which
-    import this package. The package folder is added to the context's files
-    (as ``--py-files`` would), and Python workers put that folder on their
-    path. Done once per context.
+    Grouped functions of the library run in Python workers, which import this
+    package. Its zip file is served to every executor, as ``--py-files`` would.
+    Done once per context.
     """
     sc = spark.sparkContext
-    key = sc.applicationId
-    if key in _SHIPPED:
-        return
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    sc.addFile(package_dir, recursive=True)
-    _SHIPPED.add(key)
+    if sc.applicationId not in _SHIPPED:
+        sc.addPyFile(library_zip())
+        _SHIPPED.add(sc.applicationId)
