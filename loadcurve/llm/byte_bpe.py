@@ -16,7 +16,7 @@ from collections.abc import Iterator, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from loadcurve.llm.memo import SPACED_PIECES, Memo
+from loadcurve.llm.memo import Memo, byte_level_pieces
 from loadcurve.session import ship_library
 
 #: How the published vocabulary splits a text before merging.
@@ -152,7 +152,7 @@ class TextCodec:
     def convert(self, texts: list[str]) -> Iterator[tuple[bytes, bytes]]:
         """(ids as little-endian 32-bit integers, bytes decoded from them) of each text."""
         for text in texts:
-            found = self.memo.get(SPACED_PIECES.findall(text))
+            found = self.memo.get(byte_level_pieces(text))
             yield b"".join([f[0] for f in found]), b"".join([f[1] for f in found])
 
 
@@ -171,7 +171,7 @@ def encode_and_decode(docs: DataFrame, ranks_path: str) -> DataFrame:
         for batch in rows:
             texts = [t or "" for t in batch.column("text").to_pylist()]
             # New words of the whole batch meet the database together.
-            codec.memo.learn(p for t in texts for p in SPACED_PIECES.findall(t))
+            codec.memo.learn(p for t in texts for p in byte_level_pieces(t))
             out = [
                 (len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(data).hexdigest())
                 for ids, data in codec.convert(texts)

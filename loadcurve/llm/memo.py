@@ -18,10 +18,22 @@ _WS, _SOLID = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
 
 #: Pieces with the white space kept; one space goes with the word after it.
 SPACED_PIECES = re.compile(rf" ?{_SOLID}+|{_WS}+(?!{_SOLID})|{_WS}+")
+_ALNUM, _OTHER = r"[^\W_]", r"(?:[^\w\s]|[_\x1c-\x1f])"
+_FINE = re.compile(
+    rf" ?{_ALNUM}+(?:'{_ALNUM}+)*|'{_ALNUM}+(?:'{_ALNUM}+)*| ?{_OTHER}+|{_WS}+(?!{_SOLID})|{_WS}+"
+)
 #: Words alone, for tokenisers that drop white space.
 BARE_PIECES = re.compile(rf"{_SOLID}+")
 
 
+def byte_level_pieces(text: str) -> list[str]:
+    """Pieces that byte-level tokenisers encode apart: letters and digits leave their punctuation.
+
+    A text that may hold special strings is cut at white space only.
+    """
+    return (SPACED_PIECES if "<|" in text else _FINE).findall(text)
+
+
 class Memo:
     """``get(pieces)`` gives one result per piece, encoding the unknown ones together."""
 

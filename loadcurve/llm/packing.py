@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadcurve.llm.memo import SPACED_PIECES, Memo
+from loadcurve.llm.memo import Memo, byte_level_pieces
 from loadcurve.session import checkpoint_dir, ship_library
 
 SEQUENCE_TOKENS = 2048
@@ -83,7 +83,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUE
         for batch in rows:
             where, out = [], []
             for row, text in enumerate(batch.column("text")):
-                ids = b"".join(memo.get(SPACED_PIECES.findall(text.as_py() or ""))) + end
+                ids = b"".join(memo.get(byte_level_pieces(text.as_py() or ""))) + end
                 for at in range(0, len(ids), 4 * capacity):
                     piece = ids[at : at + 4 * capacity]
                     where.append(row)
