@@ -204,9 +204,9 @@ def overview_tables(overview: DataFrame, work_sample: int = WORK_SAMPLE_SIZE) ->
         [
             (
                 n_meters,
-                int(fleet["n_readings"]),
-                fleet["avg_power"],
-                (fleet["sum_w"] or 0.0) * STEP_HOURS / 1000,
+                int(fleet["n_readings"]) if fleet else 0,
+                fleet["avg_power"] if fleet else None,
+                ((fleet["sum_w"] if fleet else None) or 0.0) * STEP_HOURS / 1000,
                 min(n_meters, work_sample),
             )
         ],

@@ -28,9 +28,10 @@ Z_FEATURES = tuple(f"z_{f}" for f in FEATURES)
 DEFAULT_STARTS = 10
 DEFAULT_SEED = 42
 MAX_ITER = 300
+MAX_SETTLE_PASSES = 1000
 SWEEP_KS = tuple(range(2, 8))
 MAX_DEFAULT_K = 6
-# Exact silhouette up to this many meters; above it a uniform sample of this size.
+# The sampled silhouette is exact up to this many meters; above it, it draws so many.
 SILHOUETTE_SAMPLE = 5000
 # Meters per block of the blockwise pairwise-distance computation.
 SILHOUETTE_BLOCK = 512
@@ -76,8 +77,29 @@ def _fit_once(vectors: DataFrame, k: int, seed: int):
     return model.summary.trainingCost, model
 
 
+def settle(assigned: DataFrame, column: str = "_raw") -> DataFrame:
+    """Move meters to the nearest cluster mean until none moves.
+
+    A fit may stop before that on a large fleet. Each pass reads k means and
+    maps the meters once; a meter moves only to a mean that is truly nearer.
+    """
+    for _ in range(MAX_SETTLE_PASSES):
+        means = {r[0]: r[1:] for r in assigned.groupBy(column).agg(*[F.avg(z) for z in Z_FEATURES]).collect()}
+        far = {c: sum((F.col(z) - F.lit(m)) ** 2 for z, m in zip(Z_FEATURES, mean)) for c, mean in means.items()}
+        own = F.coalesce(*[F.when(F.col(column) == c, d) for c, d in far.items()])
+        best = F.least(*[F.struct(d.alias("d"), F.lit(c).alias("c")) for c, d in far.items()]) if len(far) > 1 else None
+        if best is None:
+            return assigned
+        nearer = best["d"] < own * (1 - 1e-12)
+        moved = assigned.withColumn("_to", F.when(nearer, best["c"]).otherwise(F.col(column)))
+        if moved.where(F.col("_to") != F.col(column)).isEmpty():
+            return assigned
+        assigned = moved.drop(column).withColumnRenamed("_to", column).checkpoint()
+    raise RuntimeError(f"clusters still changed after {MAX_SETTLE_PASSES} passes")
+
+
 def _renumbered(model, vectors: DataFrame) -> DataFrame:
-    raw = model.transform(vectors).select("meter_id", F.col("prediction").alias("_raw"), *Z_FEATURES)
+    raw = settle(model.transform(vectors).select("meter_id", F.col("prediction").alias("_raw"), *Z_FEATURES))
     order = raw.groupBy("_raw").agg(F.min("meter_id").alias("_first"))
     renumber = order.withColumn(
         "cluster", (F.row_number().over(Window.orderBy("_first")) - 1).cast("int")
@@ -239,21 +261,20 @@ def elbow_sweep(
     ks=SWEEP_KS,
     starts: int = DEFAULT_STARTS,
     seed: int = DEFAULT_SEED,
-    sample_size: int = SILHOUETTE_SAMPLE,
 ) -> list[tuple[int, float, float]]:
-    """(k, inertia, silhouette) for every k below the number of meters."""
+    """(k, inertia, exact silhouette) for every k below the number of meters."""
     n = points.count()
     usable = [k for k in ks if k < n]
     if n < 3 or not usable:
         return []
-    return sweep_with_clusters(points, usable, starts, seed, sample_size)[0]
+    return sweep_with_clusters(points, usable, starts, seed)[0]
 
 
-def sweep_with_clusters(points: DataFrame, ks, starts: int, seed: int, sample_size: int):
+def sweep_with_clusters(points: DataFrame, ks, starts: int, seed: int):
     """The sweep rows and the fitted clusterings {k: (clusters, inertia)}."""
     fitted = kmeans_many(points, ks, starts, seed)
     with ThreadPoolExecutor(max_workers=len(ks)) as pool:
-        scores = list(pool.map(lambda k: sampled_silhouette(fitted[k][0], sample_size, seed)[2], ks))
+        scores = list(pool.map(lambda k: silhouette(fitted[k][0])[1], ks))
     return [(int(k), fitted[k][1], s) for k, s in zip(ks, scores)], fitted
 
 

@@ -15,9 +15,11 @@ from loadcurve.sources import readings as feed
 from loadcurve.sources.tables import read_table
 
 
-def ingest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed readings with UTC calendar fields."""
-    return readings(spark, data_dir)
+def ingest_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed readings with UTC calendar fields; writes them and the quarantined rows."""
+    out_dir = out_dir or output_folder(spark, "ingest-readings")
+    write_table(rejected_readings(spark, data_dir), f"{out_dir}/quarantine")
+    return write_table(readings(spark, data_dir), f"{out_dir}/readings")
 
 
 def rejected_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,11 +113,12 @@ def meter_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.meter_features(readings(spark, data_dir))
 
 
-def validate_feed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per delivered file: counts announced and found, and dirty-row counts."""
-    return quality.validate_feed_batches(
+def validate_feed_batches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per delivered file: counts announced and found, and dirty-row counts, as a written table."""
+    checks = quality.validate_feed_batches(
         read_table(spark, data_dir, "feed_batches"), raw_feed(spark, data_dir)
     )
+    return write_table(checks, f"{out_dir or output_folder(spark, 'file-checks')}/feed_batch_checks")
 
 
 def build_exploration(raw: DataFrame, rd: DataFrame, out_dir: str) -> dict[str, int]:

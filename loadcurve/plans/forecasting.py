@@ -186,11 +186,9 @@ def requests_answered(rd: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def serve_forecast_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Answer every forecast request; writes the answers when ``out_dir`` is given."""
+    """Answer every forecast request and write the answers (to a fresh folder by default)."""
     answers = requests_answered(readings(spark, data_dir), read_table(spark, data_dir, "forecast_requests"))
-    if out_dir is None:
-        return answers
-    return write_table(answers, f"{out_dir}/serve_forecast_requests")
+    return write_table(answers, f"{out_dir or output_folder(spark, 'requests')}/serve_forecast_requests")
 
 
 def meter_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -91,9 +91,9 @@ def ingest_new_batches(spark: SparkSession, data_dir: str, root: str | None = No
     return load_new_batches(spark, data_dir, root or output_folder(spark, "ingest"), cutoff)
 
 
-def upsert_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current reading per meter and instant over all readings."""
-    return up.current_readings(readings(spark, data_dir))
+def upsert_readings(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """One current reading per meter and instant, merged into the store at ``root`` (a fresh one by default)."""
+    return merge_into_current(spark, readings(spark, data_dir), root or output_folder(spark, "upsert"))
 
 
 def current_store(spark: SparkSession, root: str) -> IncrementalTable:

@@ -6,8 +6,10 @@ and then records a marker ``root/runs/<run_id>/<position>-<stage>-<attempt>``
 holding its status, row count and table folder. A restarted run with the
 same id skips every stage that has a marker, so a stop costs only the
 unfinished stage, and an interrupted attempt's files are simply never
-referenced. A failed stage (for example too few meters per class to
-classify) is recorded and later stages still run.
+referenced. A stage that the data rule out (for example too few meters per
+class to classify) is recorded as failed and later stages still run. Any other
+failure is not recorded, so a restart tries the stage again. Without new
+readings no other stage can be right, so a failed ingest stops them all.
 """
 
 from __future__ import annotations
@@ -63,15 +65,29 @@ def stage_tables(spark: SparkSession, root: str, run_id: str, stage: str) -> str
     return None if done is None else done["tables"]
 
 
+def next_run(spark: SparkSession, root: str) -> str:
+    """The id of the last run if it is unfinished, else of a new one."""
+    number = 1
+    while path_exists(spark, f"{root}/runs/run-{number + 1}"):
+        number += 1
+    last = f"run-{number}"
+    finished = all(_finished(spark, root, last, i, stage) for i, stage in enumerate(STAGES, start=1))
+    return f"run-{number + 1}" if finished else last
+
+
 def refresh(
     spark: SparkSession,
     data_dir: str,
     root: str,
-    run_id: str = "latest",
+    run_id: str | None = None,
     cutoff: dt.datetime | None = None,
 ) -> DataFrame:
-    """Run (or resume) refresh ``run_id`` against the store at ``root``."""
+    """Run (or resume) refresh ``run_id`` against the store at ``root``.
+
+    Without an id, an unfinished last run is resumed, or else a new one starts.
+    """
     root = root.rstrip("/")
+    run_id = run_id or next_run(spark, root)
 
     def loaded_raw():
         loaded = ingestion.readings_store(spark, root).read("loaded", ingestion.LOADED_SCHEMA).select("batch_id")
@@ -111,13 +127,20 @@ def refresh(
         if prior is not None:
             rows.append((stage, position, prior["status"], prior["rows_written"]))
             continue
+        if rows and rows[0][2] == "failed":
+            rows.append((stage, position, "failed", 0))
+            continue
         attempt = new_attempt()
         out = f"{root}/tables/{run_id}/{stage}/{attempt}"
         try:
             written, status = run_stage(stage, out), "done"
-        except Exception:
-            LOG.exception("refresh %s: stage %s failed", run_id, stage)
+        except ValueError:
+            LOG.exception("refresh %s: the data rule out stage %s", run_id, stage)
             written, status = 0, "failed"
+        except Exception:
+            LOG.exception("refresh %s: stage %s failed and will be tried again", run_id, stage)
+            rows.append((stage, position, "failed", 0))
+            continue
         record = spark.createDataFrame([(stage, position, status, int(written), out)], MARKER_SCHEMA)
         record.coalesce(1).write.mode("errorifexists").parquet(
             f"{root}/runs/{run_id}/{position}-{stage}-{attempt}"
@@ -126,6 +149,6 @@ def refresh(
     return spark.createDataFrame(rows, STAGE_SCHEMA).orderBy(F.col("position"))
 
 
-def refresh_fleet_analysis(spark: SparkSession, data_dir: str, root: str | None = None, run_id: str = "latest") -> DataFrame:
+def refresh_fleet_analysis(spark: SparkSession, data_dir: str, root: str | None = None, run_id: str | None = None) -> DataFrame:
     """The scheduled refresh against a store (a fresh one by default)."""
     return refresh(spark, data_dir, root or output_folder(spark, "refresh"), run_id)

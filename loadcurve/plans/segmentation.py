@@ -143,7 +143,7 @@ def build_segments(rd: DataFrame, out_dir: str, k: int | None = None) -> dict[st
     feats, points = points_of(rd)
     n = points.count()
     usable = [kk for kk in sg.SWEEP_KS if kk < n] if n >= 3 else []
-    rows, fitted = sg.sweep_with_clusters(points, usable, sg.DEFAULT_STARTS, sg.DEFAULT_SEED, sg.SILHOUETTE_SAMPLE) if usable else ([], {})
+    rows, fitted = sg.sweep_with_clusters(points, usable, sg.DEFAULT_STARTS, sg.DEFAULT_SEED) if usable else ([], {})
     sweep = write_table(spark.createDataFrame(rows, SWEEP_SCHEMA), f"{out_dir}/elbow_sweep")
     if k is None:
         chosen = sg.best_k(sweep).collect()

@@ -38,14 +38,14 @@ def feed_stream(
 ) -> DataFrame:
     """The raw feed as a stream of Parquet files arriving in ``feed_dir``.
 
-    ``pattern`` selects the feed's files by name when the folder holds
-    other files too.
+    ``pattern`` selects the feed by name when the folder holds other tables
+    too; what it matches may be files or folders of part files.
     """
     use_utc(spark)
-    reader = spark.readStream.schema(RAW_READINGS_SCHEMA).option("pathGlobFilter", pattern)
+    reader = spark.readStream.schema(RAW_READINGS_SCHEMA)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(feed_dir)
+    return reader.parquet(f"{feed_dir.rstrip('/')}/{pattern}")
 
 
 def run_to_end(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
