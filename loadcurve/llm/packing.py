@@ -9,6 +9,7 @@ tournament tree of free space in a logarithmic number of steps.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections.abc import Iterator, Sequence
@@ -19,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadcurve.llm.byte_bpe import SPLIT_PATTERN
 from loadcurve.llm.memo import Memo, byte_level_pieces
 from loadcurve.session import checkpoint_dir, ship_library
 
@@ -27,6 +29,9 @@ END_TOKEN = 1
 GROUP_PIECES = 20_000
 SEED = 11
 
+#: The pre-tokeniser that SPLIT_PATTERN describes.
+BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}
+
 _PIECES = "start long, length long, ids_crc32 long, doc_tokens long"
 _LOCAL_BITS = 24
 
@@ -62,6 +67,28 @@ def load_tokenizer(spark, path: str):
         return spark.sparkContext.broadcast(file.read())
 
 
+def same_vocabulary(model: dict):
+    """A faster encoder with the ids of a byte-level BPE tokeniser file, or None.
+
+    It merges by id, which is right only where the file lists its merges in the
+    order of the ids they make; any other file keeps its own library.
+    """
+    import tiktoken
+
+    vocabulary = model["model"]["vocab"]
+    pairs = [m.split(" ") if isinstance(m, str) else m for m in model["model"]["merges"]]
+    made = [vocabulary["".join(pair)] for pair in pairs]
+    plain = model["normalizer"] is None and model["pre_tokenizer"] == BYTE_LEVEL
+    if not plain or made != sorted(set(made)) or len(made) + 256 != len(vocabulary) or (made and made[0] < 256):
+        return None
+    # Printable bytes stand for themselves in the file, the others from U+0100 on.
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    other = (b for b in range(256) if b not in printable)
+    byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(other)}
+    ranks = {bytes(byte[c] for c in token): i for token, i in vocabulary.items()}
+    return tiktoken.Encoding("same", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
 def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """doc_id with one row per piece: start, length, ids_crc32, doc_tokens.
 
@@ -76,9 +103,14 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUE
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_str(model.value)
-        ids_of = lambda words: (
-            np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        )
+        fast = same_vocabulary(json.loads(model.value))
+
+        def ids_of(words: list[str]) -> Iterator[bytes]:
+            for word in words:  # special strings are the tokeniser's own matter
+                special = fast is None or "<|" in word
+                ids = tokenizer.encode(word, add_special_tokens=False).ids if special else fast.encode_ordinary(word)
+                yield np.array(ids, "<u4").tobytes()
+
         memo, end = Memo(ids_of), np.array([END_TOKEN], "<u4").tobytes()
         for batch in rows:
             where, out = [], []
