@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.ml.classification import LogisticRegressionModel, MultilayerPerceptronClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadcurve.functions.scores import sized_for_fit
 from loadcurve.operators import classify as cl
+from loadcurve.operators.features import meter_features
 from loadcurve.operators.segment import apply_scaling, scaling
 from loadcurve.plans.inputs import readings
 from loadcurve.plans.segmentation import features_and_points, points_of, typed_meters
-from loadcurve.plans.storage import output_folder, write_table
+from loadcurve.plans.storage import IncrementalTable, new_attempt, output_folder, write_table
 
 
 @dataclass
@@ -161,9 +163,49 @@ def classify_residences(spark: SparkSession, data_dir: str, out_dir: str | None
     """The classification job; returns held-out predictions of both models."""
     out_dir = out_dir or output_folder(spark, "classify")
     build_classification(readings(spark, data_dir), out_dir)
+    remember_models(spark, f"{out_dir}/models")
     return spark.read.parquet(f"{out_dir}/classify_residences")
 
 
+def _model_log(spark: SparkSession, root: str | None) -> IncrementalTable:
+    """Where the stored models lie, newest last; by default in the session's table warehouse."""
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    return IncrementalTable(spark, root or f"{warehouse}/_loadcurve_models")
+
+
+def remember_models(spark: SparkSession, path: str, root: str | None = None) -> None:
+    """Make the models and scaling under ``path`` the ones later runs score with."""
+    log, attempt = _model_log(spark, root), new_attempt()
+    version = log.next_version()
+    log.write("models", version, attempt, spark.createDataFrame([(path,)], "path string"))
+    log.commit(version, attempt)
+
+
+def stored_models_path(spark: SparkSession, root: str | None = None) -> str | None:
+    """Folder of the models stored last, or None."""
+    log = _model_log(spark, root)
+    last = log.next_version() - 1
+    return log.read_version("models", last, "path string").first().path if last >= 0 else None
+
+
+def score_with_models(rd: DataFrame, path: str) -> DataFrame:
+    """Score the eligible meters of readings ``rd`` with the models and scaling under ``path``."""
+    models = {
+        "logistic": LogisticRegressionModel.load(f"{path}/logistic"),
+        "mlp": MultilayerPerceptronClassificationModel.load(f"{path}/mlp"),
+    }
+    points = apply_scaling(meter_features(rd), rd.sparkSession.read.parquet(f"{path}/scaling"))
+    return cl.predict(models, points).select("model", "meter_id", "prediction", "p_secondary")
+
+
+def score_stored_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Score current meters with the classifiers stored last; fits them only where none are stored."""
+    if stored_models_path(spark) is None:
+        classify_residences(spark, data_dir)
+    scores = score_with_models(readings(spark, data_dir), stored_models_path(spark))
+    return write_table(scores, f"{out_dir or output_folder(spark, 'scores')}/score_stored_models")
+
+
 def predict_residence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every eligible meter scored by both models."""
     return _job_table(spark, data_dir, "predict_residence")

@@ -74,16 +74,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A delivered CSV feed file as the raw reading table.
+def read_feed_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """A delivered CSV feed file, or several with one header, as the raw reading table.
 
     Every column is read as text and bound by its header name with
     surrounding spaces removed, so a padded or reordered header still lands
-    in the right column. Columns the file lacks (receipt time, file key)
-    are null. A missing file raises an error.
+    in the right column. Quoted text may hold commas, line breaks and doubled
+    quotes; an empty field is null and a quoted empty one is empty text.
+    Columns the file lacks (receipt time, file key) are null. A missing file
+    raises an error.
     """
     use_utc(spark)
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    # With its default null marker, the empty text, Spark reads quoted empty fields as null too.
+    options = {"header": True, "inferSchema": False, "multiLine": True, "escape": '"', "nullValue": "\0"}
+    raw = spark.read.options(**options).csv(path)
     renamed = raw.toDF(*[c.strip() for c in raw.columns])
     cols = []
     for field in RAW_READINGS_SCHEMA.fields:
