@@ -219,12 +219,10 @@ def importances(models: dict) -> list[tuple[str, str, float, int]]:
     for name, model in models.items():
         if name == "logistic":
             imp = np.abs(model.coefficients.toArray())
-        elif name == "mlp":
+        else:
             n_in, n_hidden = len(FEATURES), model.getLayers()[1]
             first = model.weights.toArray()[: n_in * n_hidden].reshape(n_in, n_hidden)
             imp = np.linalg.norm(first, axis=1)
-        else:
-            imp = np.zeros(len(FEATURES))
         order = sorted(range(len(FEATURES)), key=lambda i: (imp[i], i))
         for rank, i in enumerate(order, start=1):
             rows.append((name, FEATURES[i], float(imp[i]), rank))

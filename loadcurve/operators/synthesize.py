@@ -165,10 +165,13 @@ def add_spikes(noisy: DataFrame, spike_pct: F.Column, seed: F.Column) -> DataFra
 
 
 def align_profiles(synth: DataFrame, real: DataFrame) -> DataFrame:
-    """Synthetic weeks paired with the type's real weekly mean, both non-null."""
+    """Synthetic weeks paired with the type's real weekly mean, both non-null.
+
+    The real means are one row per type and fiscal week, so they are broadcast.
+    """
     truth = real.select("residence_type", "fiscal_week", F.col("avg_power").alias("real_w"))
     return (
-        synth.join(truth, ["residence_type", "fiscal_week"])
+        synth.join(F.broadcast(truth), ["residence_type", "fiscal_week"])
         .filter(F.col("synth_w").isNotNull() & F.col("real_w").isNotNull())
     )
 

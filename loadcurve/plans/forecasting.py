@@ -83,7 +83,7 @@ def fleet_forecast_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def residual_histogram(spark: SparkSession, data_dir: str, bins: int = 30) -> DataFrame:
     """Per-meter histograms of backtest residuals."""
-    return fc.residual_histogram(forecast_backtest(spark, data_dir), bins)
+    return fc.residual_histogram(fc.forecast_backtest(_stored_runs(spark, data_dir)), bins)
 
 
 def forecast_future(spark: SparkSession, data_dir: str, horizon: int = fc.DEFAULT_HORIZON) -> DataFrame:
@@ -179,10 +179,12 @@ def answer_forecast_requests(requests: DataFrame, split: DataFrame, known: DataF
 
 
 def requests_answered(rd: DataFrame, requests: DataFrame) -> DataFrame:
-    """Answers to ``requests`` from readings ``rd``."""
-    known = rd.select("meter_id").distinct()
-    split = series.chronological_split(series.forecast_frame(series.daily_series(rd)))
-    return answer_forecast_requests(requests, split, known)
+    """Answers to ``requests`` from readings ``rd``, which are read once, for the requested meters only."""
+    checkpoint_dir(rd.sparkSession)
+    asked = requests.select(F.trim("meter_id").alias("meter_id")).distinct()
+    daily = series.daily_series(rd.join(asked, "meter_id", "left_semi")).checkpoint()
+    split = series.chronological_split(series.forecast_frame(daily))
+    return answer_forecast_requests(requests, split, daily.select("meter_id").distinct())
 
 
 def serve_forecast_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -200,7 +202,8 @@ def meter_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = raw_feed(spark, data_dir)
     parsed = calendar_columns(parsed_feed(raw)).filter(F.col("meter_id").isNotNull())
     feats = raw_meter_features(parsed)
-    daily = series.daily_series(ingest_readings(raw))
+    checkpoint_dir(spark)
+    daily = series.daily_series(ingest_readings(raw)).checkpoint()
     dates = daily.groupBy("meter_id").agg(F.count(F.lit(1)).alias("n_dates"))
     framed = series.forecast_frame(daily).select("meter_id").distinct().withColumn("_framed", F.lit(True))
     any_null = F.lit(False)
