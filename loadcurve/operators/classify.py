@@ -40,17 +40,21 @@ def class_counts(labelled: DataFrame) -> dict[int, int]:
     return counts
 
 
+class TooFewMeters(ValueError):
+    """A residence type has too few meters to fit a classifier."""
+
+
 def balance_classes(
     labelled: DataFrame, seed: int = DEFAULT_SEED, min_per_class: int = MIN_PER_CLASS
 ) -> DataFrame:
     """Exactly n meters of each class, n the smaller class's size.
 
-    Raises ValueError when n is below ``min_per_class``.
+    Raises TooFewMeters when n is below ``min_per_class``.
     """
     counts = class_counts(labelled)
     n = min(counts.values())
     if n < min_per_class:
-        raise ValueError(
+        raise TooFewMeters(
             f"too few meters per class to classify: {counts}, need {min_per_class} of each"
         )
     drawn = labelled.select("meter_id", "label").withColumn("_u", uniform(seed, "balance", "meter_id"))
@@ -227,3 +231,44 @@ def importances(models: dict) -> list[tuple[str, str, float, int]]:
         for rank, i in enumerate(order, start=1):
             rows.append((name, FEATURES[i], float(imp[i]), rank))
     return rows
+
+
+def declared_types(labels: DataFrame) -> DataFrame:
+    """meter_id and whether its household last declared it a secondary residence.
+
+    Declarations with another code than RS or RP are ignored; of several made at
+    the same time, the one with the largest key counts.
+    """
+    code = F.upper(F.trim("residence_type"))
+    return (
+        labels.withColumn("_code", code)
+        .filter(F.col("_code").isin("RS", "RP"))
+        .groupBy("meter_id")
+        .agg(F.max_by("_code", F.struct("declared_at", "label_id")).alias("_code"))
+        .select("meter_id", (F.col("_code") == "RS").alias("secondary"))
+    )
+
+
+def score_against_declared(guesses: DataFrame, declared: DataFrame) -> DataFrame:
+    """Counts and scores per source of ``guesses`` (source, meter_id, label; 1 is secondary).
+
+    Only meters with a declared type count. A ratio of zero to zero is zero.
+    """
+    truth, guess = F.col("secondary"), F.col("label") == 1
+    ratio = lambda a, b: F.when(b == 0, F.lit(0.0)).otherwise(a / b)
+    tp, fp, fn, tn, n = (F.col(c) for c in ("tp", "fp", "fn", "tn", "n_scored"))
+    return (
+        guesses.join(declared, "meter_id", "left")
+        .groupBy("source")
+        .agg(
+            F.count("secondary").alias("n_scored"),
+            F.count_if(truth & guess).alias("tp"),
+            F.count_if(~truth & guess).alias("fp"),
+            F.count_if(truth & ~guess).alias("fn"),
+            F.count_if(~truth & ~guess).alias("tn"),
+        )
+        .withColumn("accuracy", ratio(tp + tn, n))
+        .withColumn("precision", ratio(tp, tp + fp))
+        .withColumn("recall", ratio(tp, tp + fn))
+        .withColumn("f1", ratio(2 * tp, 2 * tp + fp + fn))
+    )

@@ -14,12 +14,19 @@ import datetime as dt
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadcurve.operators.explore import histogram
-from loadcurve.operators.series import REGRESSORS, with_baseline
-from loadcurve.session import ship_library
+from loadcurve.operators.series import (
+    REGRESSORS,
+    TRAILING_DAYS,
+    chronological_split,
+    forecast_frame,
+    recent_history,
+    with_baseline,
+)
+from loadcurve.session import checkpoint_dir, ship_library
 
 DEFAULT_HORIZON = 14
 MIN_HORIZON = 7
@@ -145,6 +152,37 @@ def forecast_future(forecasts: DataFrame, horizon: int = DEFAULT_HORIZON) -> Dat
     )
 
 
+def forecast_holdout(daily: DataFrame, days: int = DEFAULT_HORIZON) -> DataFrame:
+    """Forecasts of each meter's last ``days`` calendar days, made without them.
+
+    One row per forecast day that has a known power, beside the naive forecast:
+    the mean of the last seven frame rows left. Where a gap precedes the hidden
+    days, the forecast starts after the last frame row and reaches fewer of them.
+    """
+    checkpoint_dir(daily.sparkSession)
+    last = F.max("date").over(Window.partitionBy("meter_id"))
+    marked = daily.withColumn("_hidden", F.col("date") > F.date_sub(last, days)).checkpoint()
+    split = chronological_split(forecast_frame(marked.filter(~F.col("_hidden")).drop("_hidden"))).checkpoint()
+    naive = recent_history(split, TRAILING_DAYS).groupBy("meter_id").agg(F.avg("power_w").alias("naive_w"))
+    actual = marked.filter(F.col("_hidden") & F.col("power_w").isNotNull()).select(
+        "meter_id", "date", F.col("power_w").alias("actual_w")
+    )
+    ahead = forecast_future(run_forecasts(split, horizon=days), days)
+    return (
+        ahead.join(actual, ["meter_id", "date"])
+        .join(naive, "meter_id")
+        .select(
+            "meter_id",
+            "date",
+            "step",
+            "actual_w",
+            "forecast_w",
+            "naive_w",
+            (F.col("actual_w") - F.col("forecast_w")).alias("error_w"),
+        )
+    )
+
+
 def forecast_metrics(forecasts: DataFrame) -> DataFrame:
     """Per-meter test MAE, RMSE and R², baseline MAE and the model's gain.
 

@@ -15,6 +15,7 @@ from loadcurve.operators.segment import apply_scaling, scaling
 from loadcurve.plans.inputs import readings
 from loadcurve.plans.segmentation import features_and_points, points_of, typed_meters
 from loadcurve.plans.storage import IncrementalTable, new_attempt, output_folder, write_table
+from loadcurve.sources.tables import read_table
 
 
 @dataclass
@@ -44,7 +45,13 @@ def prepare_from(
     Balancing always uses seed 42; ``seed`` moves only the split.
     """
     feats, points = points_of(rd)
-    typed = typed_meters(feats, points, 2).checkpoint()
+    return prepare_typed(feats, typed_meters(feats, points, 2).checkpoint(), test_size, seed)
+
+
+def prepare_typed(
+    feats: DataFrame, typed: DataFrame, test_size: float = cl.DEFAULT_TEST_SIZE, seed: int = cl.DEFAULT_SEED
+) -> Prepared:
+    """As ``prepare_from``, from features and residence types that are already known."""
     balanced = cl.balance_classes(typed.select("meter_id", "label"), seed=cl.DEFAULT_SEED)
     split = cl.stratified_split(balanced, test_size, seed).checkpoint()
     stats = scaling(feats.join(split.select("meter_id"), "meter_id", "left_semi")).checkpoint()
@@ -224,3 +231,23 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model, the features from least to most important."""
     return _job_table(spark, data_dir, "feature_importance")
+
+
+def score_known_residences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clusters and both classifiers scored against the types that households declared.
+
+    Where a type has too few meters for a classifier, only the clusters are scored.
+    """
+    feats, points = points_of(readings(spark, data_dir))
+    typed = typed_meters(feats, points, 2).checkpoint()
+    guesses = typed.select(F.lit("clusters").alias("source"), "meter_id", F.col("label").cast("int"))
+    try:
+        prep = prepare_typed(feats, typed)
+    except cl.TooFewMeters:
+        pass
+    else:
+        scored = scored_meters(spark, prep, fit_models(prep))
+        guesses = guesses.unionByName(
+            scored.select(F.col("model").alias("source"), "meter_id", F.col("prediction").alias("label"))
+        )
+    return cl.score_against_declared(guesses, cl.declared_types(read_table(spark, data_dir, "meter_labels")))

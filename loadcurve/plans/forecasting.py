@@ -91,6 +91,11 @@ def forecast_future(spark: SparkSession, data_dir: str, horizon: int = fc.DEFAUL
     return fc.forecast_future(fc.run_forecasts(_split(spark, data_dir), horizon=horizon), horizon)
 
 
+def forecast_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 14-day forecast of every meter against its last two weeks, which are hidden from the fit."""
+    return fc.forecast_holdout(_daily(spark, data_dir))
+
+
 def _stored_runs(spark: SparkSession, data_dir: str, horizon: int | None = None) -> DataFrame:
     """Per-meter fits checkpointed, for queries that read them more than once."""
     checkpoint_dir(spark)

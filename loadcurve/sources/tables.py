@@ -55,11 +55,31 @@ GENERATION_REQUESTS_SCHEMA = T.StructType(
     ]
 )
 
+ARCHIVED_READINGS_SCHEMA = T.StructType(
+    [
+        T.StructField("id", T.StringType()),
+        T.StructField("horodate", T.StringType()),
+        T.StructField("valeur", T.StringType()),
+        T.StructField("archive_id", T.LongType()),
+    ]
+)
+
+METER_LABELS_SCHEMA = T.StructType(
+    [
+        T.StructField("label_id", T.LongType()),
+        T.StructField("meter_id", T.StringType()),
+        T.StructField("residence_type", T.StringType()),
+        T.StructField("declared_at", T.TimestampType()),
+    ]
+)
+
 SCHEMAS = {
     "meter_readings": RAW_READINGS_SCHEMA,
     "feed_batches": FEED_BATCHES_SCHEMA,
     "forecast_requests": FORECAST_REQUESTS_SCHEMA,
     "generation_requests": GENERATION_REQUESTS_SCHEMA,
+    "archived_readings": ARCHIVED_READINGS_SCHEMA,
+    "meter_labels": METER_LABELS_SCHEMA,
 }
 
 

@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("meter_readings", "feed_batches", "forecast_requests", "generation_requests")
+TABLES = ("meter_readings", "feed_batches", "forecast_requests", "generation_requests", "archived_readings")
 
 
 def duck(sql: str, data_dir: str) -> pd.DataFrame:
