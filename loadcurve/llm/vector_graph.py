@@ -1,19 +1,18 @@
-"""Near-duplicate vectors by range search over a pruned neighbour graph.
-
-Vectors of one label are spread over overlapping cells around centres fitted on
-a bounded sample; each joins its two nearest cells. Every cell shard builds a
-robust-pruned graph: a neighbour is left out where another kept neighbour leads
-toward it. A vector's neighbour lists from its shards are united. Each vector
-then searches the shards of its cells: greedily from the medoid, then onward
-from everything found in range until nothing new turns up. Similarities are
-verified in double precision, and each shard audits its own recall and searches
-wider where it falls short. Large cells are cut into several shards that every
-vector of the cell searches, so no task outgrows its bound.
+"""Near-duplicate vectors by exact comparison within reach.
+
+Vectors of one label are spread over cells around centres fitted on a bounded
+sample; each belongs to its nearest centre. A vector is compared with all
+vectors of every cell that can hold a partner. Which cells can follows from the
+planes halfway between centres: a partner in another cell lies beyond such a
+plane, and no farther from the vector than the limit allows. So every link is
+found, also where a large group is split over many cells. Similarities are
+computed in double precision.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,12 +30,8 @@ CELL_VECTORS = 2_000
 MAX_CELLS = 4_096
 SAMPLE_PER_CELL = 32
 SHARD_VECTORS = 4_000
-DEGREE = 24
-NEAR, FAR = 48, 16
-PRUNE_SLACK = 1.2
-STEPS = 32
-AUDITED, MIN_RECALL = 32, 0.98
 _QUERIES = 512
+_CELL = ["label", "dim", "cell"]
 
 
 def _unit_vectors(vectors: DataFrame) -> DataFrame:
@@ -87,87 +82,75 @@ def fit_centres(sample: np.ndarray, cells: int, rounds: int = 8) -> np.ndarray:
     return centres
 
 
-def pruned_neighbours(units: np.ndarray, degree: int = DEGREE, seed: int = 3) -> tuple[np.ndarray, np.ndarray]:
-    """Edges (from, to) of a robust-pruned graph over ``units``, in both directions."""
-    n = len(units)
-    draw = np.random.default_rng(seed)
-    near = min(NEAR, n - 1)
-    if near < 1:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
-    edges = []
-    for at in range(0, n, 128):
-        own = np.arange(at, min(n, at + 128))
-        close = units[own] @ units.T
-        close[np.arange(len(own)), own] = -2
-        nearest = np.argpartition(-close, near - 1, axis=1)[:, :near]
-        pool = np.concatenate([nearest, draw.integers(0, n, (len(own), FAR))], axis=1)
-        distance = 1 - np.take_along_axis(close, pool, 1)
-        inner = 1 - np.einsum("acd,aed->ace", units[pool], units[pool])
-        open_ = pool != own[:, None]
-        for _ in range(degree):
-            pick = np.where(open_, distance, np.inf).argmin(1)
-            rows = np.flatnonzero(open_[np.arange(len(own)), pick])
-            if not len(rows):
-                break
-            pick = pick[rows]
-            edges.append(np.stack([own[rows], pool[rows, pick]]))
-            open_[rows] &= PRUNE_SLACK * inner[rows, pick] > distance[rows]
-            open_[rows, pick] = False
-    a, b = np.concatenate(edges, axis=1)
-    both = np.unique(np.concatenate([a * n + b, b * n + a]))
-    return both // n, both % n
+def cells_in_reach(units: np.ndarray, centres: np.ndarray, limit: float) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Own cell of every vector, and all cells that can hold a vector with a cosine of at least ``limit``."""
+    reach = math.sqrt(1 - limit**2) if 0 < limit < 1 else float(limit <= 0)
+    own, cells = [], []
+    for at in range(0, len(units), _QUERIES):
+        close = units[at : at + _QUERIES] @ centres.T
+        home = close.argmax(1)
+        apart = np.sqrt(np.maximum(2 - 2 * centres[home] @ centres.T, 0))
+        # The distance to the plane between two centres, times the distance of the centres.
+        beyond = close[np.arange(len(home)), home][:, None] - close
+        own.append(home)
+        cells += [np.flatnonzero(row) for row in beyond <= reach * apart + 1e-6]
+    return np.concatenate(own), cells
 
 
-def _step(found: np.ndarray, done: np.ndarray, queries: np.ndarray, units: np.ndarray, graph, row, node) -> None:
-    """Expand ``node`` for query ``row``: measure its neighbours not met before."""
-    starts, targets = graph
-    done[row, node] = True
-    for at in range(0, len(row), 2_000):
-        r, v = row[at : at + 2_000], node[at : at + 2_000]
-        n = starts[v + 1] - starts[v]
-        where = np.repeat(starts[v] - np.concatenate([[0], np.cumsum(n)[:-1]]), n) + np.arange(n.sum())
-        pairs = np.unique(np.repeat(r, n) * len(units) + targets[where])
-        q, w = pairs // len(units), pairs % len(units)
-        new = found[q, w] < -1.5
-        q, w = q[new], w[new]
-        found[q, w] = np.einsum("ij,ij->i", queries[q], units[w])
+def _join(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``root`` after the groups of the roots ``a`` and ``b`` are joined pair by pair."""
+    while True:
+        lower = root.copy()
+        np.minimum.at(lower, a, root[b])
+        np.minimum.at(lower, b, root[a])
+        lower = lower[lower]
+        if (lower == root).all():
+            return root
+        root = lower
 
 
-def range_search(
-    queries: np.ndarray, units: np.ndarray, graph: tuple[np.ndarray, np.ndarray], limit: float, steps: int = STEPS
-) -> np.ndarray:
-    """Pairs (query, vector) found with a cosine of at least ``limit``.
+def compare(task: pd.DataFrame, limit: float) -> pd.DataFrame:
+    """Links of the asking vectors to the members of a task, and one vector near each of both.
 
-    ``graph``: start of each vector's neighbours and the neighbours themselves.
+    Pairs are folded into counts and joined groups block by block.
     """
-    centre = units.sum(0)
-    medoid = int((units @ centre).argmax())
-    found = np.full((len(queries), len(units)), -2.0)
-    done = np.zeros(found.shape, bool)
-    every = np.arange(len(queries))
-    found[:, medoid] = queries @ units[medoid]
-    for _ in range(min(steps, len(units))):
-        best = np.where(done, -2, found).argmax(1)
-        use = (found[every, best] > -1.5) & ~done[every, best]
-        if not use.any():
-            break
-        _step(found, done, queries, units, graph, every[use], best[use])
-    while True:
-        row, node = np.nonzero((found >= limit) & ~done)
-        if not len(row):
-            return np.argwhere(found >= limit)
-        _step(found, done, queries, units, graph, row, node)
+    asks = task["asks"].to_numpy()
+    asking, members = task[asks], task[~asks]
+    if asking.empty or members.empty:
+        return pd.DataFrame({"node": [], "links": [], "near": []}, dtype=np.int64)
+    queries, units = _matrix(asking["unit"]), _matrix(members["unit"])
+    own, ids = asking["node"].to_numpy(), members["node"].to_numpy()
+    copies = members["copies"].to_numpy(np.float64)
+    links, near, root = np.zeros(len(own), np.int64), own.copy(), np.arange(len(ids))
+    for at in range(0, len(own), _QUERIES):
+        block = slice(at, at + _QUERIES)
+        close = (queries[block] @ units.T >= limit) & (own[block, None] != ids)
+        links[block] = close @ copies
+        linked = np.flatnonzero(close.any(1))
+        to = close[linked].argmax(1)
+        near[at + linked] = ids[to]
+        # Of the other links, only those between groups not joined yet matter.
+        q, other = np.nonzero(close[linked] & (root != root[to][:, None]))
+        root = _join(root, root[to[q]], root[other])
+    found = pd.DataFrame(
+        {"node": np.append(own, ids), "links": np.append(links, np.zeros_like(ids)), "near": np.append(near, ids[root])}
+    )
+    return found[found["node"] != found["near"]]
 
 
-def _audited_search(queries: np.ndarray, units: np.ndarray, graph, limit: float) -> Iterator[tuple[int, np.ndarray]]:
-    """Search all queries in blocks, with as many steps as an audited sample needs."""
-    sample = np.linspace(0, len(queries) - 1, min(AUDITED, len(queries))).astype(int)
-    true = int((queries[sample] @ units.T >= limit).sum())
-    steps = STEPS
-    while steps < len(units) and len(range_search(queries[sample], units, graph, limit, steps)) < MIN_RECALL * true:
-        steps *= 2
-    for at in range(0, len(queries), _QUERIES):
-        yield at, range_search(queries[at : at + _QUERIES], units, graph, limit, steps)
+def _tasks(placed: DataFrame) -> DataFrame:
+    """Every shard of a cell's vectors with all vectors that have the cell in reach."""
+    shards = placed.groupBy(*_CELL).agg(F.ceil(F.count("*") / SHARD_VECTORS).cast("int").alias("shards"))
+    members = placed.join(shards, _CELL).withColumn("shard", F.pmod(F.xxhash64("node"), F.col("shards")).cast("int"))
+    asking = (
+        placed.withColumn("cell", F.explode("reach"))
+        .join(shards, _CELL)
+        .withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
+    )
+    columns = [*_CELL, "shard", "node", "copies", "unit"]
+    return members.select(*columns, F.lit(False).alias("asks")).unionByName(
+        asking.select(*columns, F.lit(True).alias("asks"))
+    )
 
 
 def near_duplicate_vectors(vectors: DataFrame, limit: float = MIN_COSINE) -> DataFrame:
@@ -203,76 +186,24 @@ def near_duplicate_vectors(vectors: DataFrame, limit: float = MIN_COSINE) -> Dat
 
     def assign(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
-            part["first_cell"], part["second_cell"] = 0, -1
+            part["cell"], part["reach"] = 0, [[0]] * len(part)
             for key, own in part.groupby(["label", "dim"]):
                 known = shared.value.get(key)
                 if known is not None and len(known) > 1:
-                    close = np.argsort(-(_matrix(own["unit"]) @ known.T), axis=1)[:, :2]
-                    part.loc[own.index, "first_cell"] = close.min(1)
-                    part.loc[own.index, "second_cell"] = close.max(1)
+                    home, cells = cells_in_reach(_matrix(own["unit"]), known, limit)
+                    part.loc[own.index, "cell"] = home
+                    part.loc[own.index, "reach"] = pd.Series(cells, own.index)
             yield part
 
     label_type = rows.schema["label"].dataType.simpleString()
-    columns = f"label {label_type}, dim int, node long, copies long, unit binary, first_cell int, second_cell int"
-    placed = nodes.select("label", "dim", "node", "copies", "unit").mapInPandas(assign, columns)
-    members = placed.withColumn(
-        "cell", F.explode(F.filter(F.array("first_cell", "second_cell"), lambda c: c >= 0))
-    ).checkpoint()
-    cell = ["label", "dim", "cell"]
-    shards = members.groupBy(*cell).agg(F.ceil(F.count("*") / SHARD_VECTORS).cast("int").alias("shards"))
-    members = members.join(shards, cell).withColumn("shard", F.pmod(F.xxhash64("node"), F.col("shards")).cast("int"))
-
-    def build(shard: pd.DataFrame) -> pd.DataFrame:
-        ids = shard["node"].to_numpy()
-        a, b = pruned_neighbours(_matrix(shard["unit"]))
-        cuts = np.searchsorted(a, np.arange(len(ids) + 1))
-        return pd.DataFrame({"node": ids, "neighbours": [ids[b[i:j]] for i, j in zip(cuts[:-1], cuts[1:])]})
-
-    lists = members.groupBy(*cell, "shard").applyInPandas(build, "node long, neighbours array<long>")
-    united = lists.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"))
-
-    def search(shard: pd.DataFrame) -> pd.DataFrame:
-        shard = shard.sort_values("node", ignore_index=True)
-        inside = shard["own"].to_numpy()
-        units, ids = _matrix(shard["unit"]), shard["node"].to_numpy()
-        at = np.flatnonzero(inside)
-        lists = shard["neighbours"][inside].tolist()
-        source = np.repeat(np.arange(len(at)), [len(x) for x in lists])
-        target = np.concatenate(lists).astype(np.int64) if len(source) else np.empty(0, np.int64)
-        local = np.minimum(np.searchsorted(ids[at], target), len(at) - 1)
-        here = ids[at][local] == target  # neighbours elsewhere are followed there
-        starts = np.concatenate([[0], np.cumsum(np.bincount(source[here], minlength=len(at)))])
-        cells = shard[["first_cell", "second_cell"]].to_numpy()
-        copies, now = shard["copies"].to_numpy(), int(shard["cell"].iloc[0])
-        links, root = np.zeros(len(shard), np.int64), np.arange(len(shard))
-        pairs = []
-        for begin, found in _audited_search(units, units[at], (starts, local[here]), limit):
-            q, v = found[:, 0] + begin, at[found[:, 1]]
-            q, v = q[q != v], v[q != v]
-            # A pair that meets in two cells counts in the first of them.
-            earlier = (cells[q, 0] == cells[v, 0]) & (cells[q, 0] < now)
-            np.add.at(links, q[~earlier], copies[v[~earlier]])
-            pairs.append((q, v))
-        q, v = map(np.concatenate, zip(*pairs))
-        while True:
-            lower = root.copy()
-            np.minimum.at(lower, q, root[v])
-            np.minimum.at(lower, v, root[q])
-            lower = lower[lower]
-            if (lower == root).all():
-                break
-            root = lower
-        return pd.DataFrame({"node": ids, "links": links, "near": ids[root]})
-
-    # Every vector of a cell searches all shards of the cell.
-    tasks = (
-        members.join(united, "node")
-        .withColumn("task", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-        .withColumn("own", F.col("task") == F.col("shard"))
-        .withColumn("neighbours", F.when(F.col("own"), F.col("neighbours")))
-        .drop("shard", "shards")
+    columns = f"label {label_type}, dim int, node long, copies long, unit binary, cell int, reach array<int>"
+    placed = nodes.select("label", "dim", "node", "copies", "unit").mapInPandas(assign, columns).checkpoint()
+    found = (
+        _tasks(placed)
+        .groupBy(*_CELL, "shard")
+        .applyInPandas(lambda task: compare(task, limit), "node long, links long, near long")
+        .checkpoint()
     )
-    found = tasks.groupBy(*cell, "task").applyInPandas(search, "node long, links long, near long").checkpoint()
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
     groups = connected_components(found.select("node", "near"))
     answer = (

@@ -137,3 +137,14 @@ def test_vectors_match_brute_force(spark, monkeypatch):
     assert sum(r.n_links for r in found.values()) >= 0.98 * true
     assert all(found[i].n_links <= len(links.get(i, ())) for i in found)
     assert sum(found[i].component_id != low[i] for i in found) <= 6
+
+
+def test_a_large_group_keeps_all_links_over_many_cells(spark, monkeypatch):
+    monkeypatch.setattr(vector_graph, "CELL_VECTORS", 150)
+    draw = np.random.default_rng(8)
+    centre = draw.normal(size=16)
+    values = centre / np.linalg.norm(centre) + draw.normal(size=(1_200, 16)) * 0.03
+    units = values / np.linalg.norm(values, axis=1)[:, None]
+    table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(values)], "vec_id long, embedding array<double>, label int")
+    found = {r.vec_id: r.n_links for r in vector_graph.near_duplicate_vectors(table).collect()}
+    assert [found[i] for i in range(len(values))] == ((units @ units.T >= 0.98).sum(1) - 1).tolist()
