@@ -138,18 +138,23 @@ def compare(task: pd.DataFrame, limit: float) -> pd.DataFrame:
     return found[found["node"] != found["near"]]
 
 
-def _tasks(placed: DataFrame) -> DataFrame:
-    """Every shard of a cell's vectors with all vectors that have the cell in reach."""
-    shards = placed.groupBy(*_CELL).agg(F.ceil(F.count("*") / SHARD_VECTORS).cast("int").alias("shards"))
-    members = placed.join(shards, _CELL).withColumn("shard", F.pmod(F.xxhash64("node"), F.col("shards")).cast("int"))
-    asking = (
-        placed.withColumn("cell", F.explode("reach"))
-        .join(shards, _CELL)
-        .withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-    )
-    columns = [*_CELL, "shard", "node", "copies", "unit"]
-    return members.select(*columns, F.lit(False).alias("asks")).unionByName(
-        asking.select(*columns, F.lit(True).alias("asks"))
+def comparison_tasks(placed: DataFrame) -> DataFrame:
+    """Each shard of a cell's vectors with each block of the vectors that have the cell in reach.
+
+    Both sides are cut into parts of about SHARD_VECTORS, so a task stays small
+    however many vectors a cell holds or attracts.
+    """
+    parts = lambda name: F.ceil(F.count("*") / SHARD_VECTORS).cast("int").alias(name)
+    asking = placed.withColumn("cell", F.explode("reach"))
+    # Every cell that holds a vector is in that vector's own reach.
+    cuts = placed.groupBy(*_CELL).agg(parts("shards")).join(asking.groupBy(*_CELL).agg(parts("blocks")), _CELL)
+    part = lambda count: F.pmod(F.xxhash64("node"), F.col(count)).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    columns = [*_CELL, "shard", "block", "node", "copies", "unit", "asks"]
+    members = placed.join(cuts, _CELL).withColumn("shard", part("shards")).withColumn("block", every("blocks"))
+    asking = asking.join(cuts, _CELL).withColumn("block", part("blocks")).withColumn("shard", every("shards"))
+    return members.withColumn("asks", F.lit(False)).select(*columns).unionByName(
+        asking.withColumn("asks", F.lit(True)).select(*columns)
     )
 
 
@@ -199,8 +204,8 @@ def near_duplicate_vectors(vectors: DataFrame, limit: float = MIN_COSINE) -> Dat
     columns = f"label {label_type}, dim int, node long, copies long, unit binary, cell int, reach array<int>"
     placed = nodes.select("label", "dim", "node", "copies", "unit").mapInPandas(assign, columns).checkpoint()
     found = (
-        _tasks(placed)
-        .groupBy(*_CELL, "shard")
+        comparison_tasks(placed)
+        .groupBy(*_CELL, "shard", "block")
         .applyInPandas(lambda task: compare(task, limit), "node long, links long, near long")
         .checkpoint()
     )

@@ -148,3 +148,13 @@ def test_a_large_group_keeps_all_links_over_many_cells(spark, monkeypatch):
     table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(values)], "vec_id long, embedding array<double>, label int")
     found = {r.vec_id: r.n_links for r in vector_graph.near_duplicate_vectors(table).collect()}
     assert [found[i] for i in range(len(values))] == ((units @ units.T >= 0.98).sum(1) - 1).tolist()
+
+
+def test_no_comparison_task_outgrows_its_bound(spark, monkeypatch):
+    monkeypatch.setattr(vector_graph, "SHARD_VECTORS", 200)
+    one_cell = spark.range(2_000).selectExpr(
+        "1 as label", "16 as dim", "id as node", "1L as copies", "binary('') as unit", "0 as cell", "array(0) as reach"
+    )
+    tasks = vector_graph.comparison_tasks(one_cell).groupBy("cell", "shard", "block").count().collect()
+    assert len(tasks) == 100
+    assert max(t["count"] for t in tasks) < 1.5 * (200 + 200)
