@@ -3,16 +3,19 @@
 Every rule compares one measured rate of a document with a cutoff. Cutoffs are
 not guessed: labelled documents that the rules have never seen serve as a
 holdout, and a cutoff is used only where an exact binomial bound shows, for one
-stratum (language), that it rejects at most ``max_false_rejection`` of the good
-documents. Each (stratum, rule) pair tests its cutoffs from lenient to strict
-and stops at the first one that fails, which needs no correction inside the
-sequence; the pairs share the error probability by Bonferroni's correction.
+stratum (language), that all rules together reject at most
+``max_false_rejection`` of the good documents. Each stratum tightens the cutoffs
+one by one in a fixed order and stops at the first step that fails, which needs
+no correction inside the sequence; the strata share the error probability by
+Bonferroni's correction.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +28,17 @@ from loadcurve.session import checkpoint_dir, ship_library
 #: Rates per document, each with the cutoffs tried, from lenient to strict.
 RULES: dict[str, tuple[float, ...]] = {
     "symbol_share": (0.5, 0.4, 0.3, 0.25, 0.2, 0.15, 0.1, 0.07, 0.05),
-    "duplicate_line_share": (0.9, 0.8, 0.7, 0.6, 0.5, 0.4, 0.3, 0.2),
-    "repeated_word_share": (0.19, 0.18, 0.17, 0.16, 0.15),
     "mean_word_chars": (40.0, 30.0, 20.0, 16.0, 13.0),
+    "repeated_word_share": (0.19, 0.18, 0.17, 0.16, 0.15),
+    "duplicate_line_share": (0.9, 0.8, 0.7, 0.6, 0.5, 0.4, 0.3, 0.2),
 }
+#: The order in which cutoffs are tightened: the lenient half of every rule, then
+#: the strict halves, so that no rule stops before the others have a cutoff. Rules
+#: on repetition come last, as ordinary text repeats itself too.
+STEPS: tuple[tuple[str, float], ...] = (
+    *((rule, cut) for rule, cuts in RULES.items() for cut in cuts[: len(cuts) // 2]),
+    *((rule, cut) for rule, cuts in RULES.items() for cut in cuts[len(cuts) // 2 :]),
+)
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 MAX_FALSE_REJECTION = 0.02
@@ -131,25 +141,25 @@ def select_cutoffs(
     """(stratum, rule) -> strictest certified cutoff; pairs without one are absent.
 
     ``good`` holds measured good documents. One aggregate counts, per stratum,
-    how many of them each cutoff would reject.
+    how many of them the cutoffs of each step would reject together.
     """
     rates = _rates()
-    tests = [(rule, cut) for rule, cuts in RULES.items() for cut in cuts]
+    rejected, cutoffs = [], {}
+    for i, (rule, cut) in enumerate(STEPS):
+        cutoffs[rule] = cut
+        fails = [rates[r] > c for r, c in cutoffs.items()]
+        rejected.append(F.count_if(reduce(or_, fails)).alias(f"t{i}"))
     rows = (
         good.groupBy(F.coalesce(F.col(stratum).cast("string"), F.lit("")).alias("s"))
-        .agg(F.count("*").alias("n"), *[F.count_if(rates[r] > c).alias(f"t{i}") for i, (r, c) in enumerate(tests)])
+        .agg(F.count("*").alias("n"), *rejected)
         .collect()
     )
-    share = error / max(1, len(rows) * len(RULES))
-    limit = max_false_rejection / len(RULES)
     found: dict[tuple[str, str], float] = {}
     for row in rows:
-        stopped = set()
-        for i, (rule, cut) in enumerate(tests):
-            if rule not in stopped and passes_bound(row[f"t{i}"], row["n"], limit, share):
-                found[row["s"], rule] = cut
-            else:
-                stopped.add(rule)
+        for i, (rule, cut) in enumerate(STEPS):
+            if not passes_bound(row[f"t{i}"], row["n"], max_false_rejection, error / len(rows)):
+                break
+            found[row["s"], rule] = cut
     return found
 
 

@@ -120,6 +120,15 @@ def test_certified_rule_rejects_symbol_junk_only(spark, make_docs, prose):
     assert not any(found[i].kept for i in ODD)
 
 
+def test_few_labelled_documents_certify_cutoffs_of_each_language(spark):
+    # Made-up counts: 230 clean documents in each of four languages.
+    measures = "0L as n_symbols, 200L as word_chars, 0L as n_dup_lines, 5L as n_lines, 0L as n_repeat_words, 40L as n_words"
+    good = spark.range(920).selectExpr("cast(id % 4 as string) as lang", *measures.split(", "))
+    found = quality_rules.select_cutoffs(good, "lang")
+    assert found == {(str(s), rule): cuts[-1] for s in range(4) for rule, cuts in quality_rules.RULES.items()}
+    assert not quality_rules.select_cutoffs(good.limit(800), "lang")
+
+
 def test_language_model_beats_single_words(spark):
     # An invented language in which each word says much about the next one.
     draw = np.random.default_rng(1)
