@@ -6,9 +6,9 @@ are dealt to buckets by history, each bucket merges the counts of all blocks
 and answers each block in the order it asked. The answers are stored as one
 table per order, so the model is never held in one place. A token is then
 evaluated from the longest n-gram down: its Good-Turing discounted estimate if
-training text has the pair, else the backoff weight of its history times the
-word's own estimate. Backoff weights are exact, so the probabilities after any
-history sum to one.
+training text has the n-gram, else the backoff weight of its history times the
+estimate after the history without its first word. Backoff weights are exact, so
+the probabilities after any history sum to one.
 
 Words after a history are told apart by 48 bits of their hash, histories and
 words by 64.
@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -32,6 +32,8 @@ from loadcurve.session import checkpoint_dir, scratch_path, ship_library
 
 BLOCK_TOKENS = 1_500_000
 BUCKET_TOKENS = 2_000_000
+#: Words of the longest n-gram.
+ORDER = 3
 #: Counts above this one are reliable and stay undiscounted.
 DISCOUNTED = 5
 
@@ -233,41 +235,106 @@ def _merge_words(asked: pd.DataFrame) -> pd.DataFrame:
 
 
 @dataclass
-class _Pairs:
-    """Distinct (history, word) pairs of a block and where they are asked for."""
+class _Grams:
+    """Distinct n-grams of a block as (history, word), and where they are asked for.
+
+    ``of_token`` is -1 for tokens with too few words before them. ``lower`` is
+    the word's count for pairs, else its estimate after the shorter history.
+    """
 
     keys: np.ndarray
     counts: np.ndarray
     history: np.ndarray
     word: np.ndarray
+    lower: np.ndarray
     of_token: np.ndarray
     trained: np.ndarray
     spread: np.ndarray
     dealt: list[tuple[int, np.ndarray]]
 
 
-def _block_pairs(block: pd.Series, word_answers: pd.DataFrame, buckets: int, docs: int) -> _Pairs:
-    keys, _, tokens = _unpack(block["data"])
-    counts = np.empty(len(keys) + 1, np.uint64)
-    for (_, where), data in zip(
-        _dealt((keys % np.uint64(buckets)).astype(np.int64)), word_answers.sort_values("bucket")["data"], strict=True
-    ):
+@dataclass(frozen=True)
+class _Model:
+    """What evaluating a block needs besides the answers it got."""
+
+    buckets: int
+    docs: int
+    words: WordModel
+    #: Per size from pairs on: discounts, and a broadcast of what frequent histories have seen and free.
+    sizes: tuple
+
+
+def _make_grams(keys, counts, history, words, tokens, lower, train, buckets: int) -> _Grams:
+    """N-grams of every token's ``history`` (a position in ``keys``, or -1) and its word."""
+    has = history >= 0
+    codes, own = np.unique(history[has] * len(words) + tokens[has], return_inverse=True)
+    of_token = np.full(len(tokens), -1)
+    of_token[has] = own
+    trained = np.bincount(own[train[has]], minlength=len(codes))
+    of_gram = np.empty(len(codes), lower.dtype)
+    of_gram[own] = lower[has]
+    h, w = codes // len(words), codes % len(words)
+    # A frequent history is split over as many buckets as its share needs.
+    spread = 1 + counts * np.uint64(4) // np.uint64(BUCKET_TOKENS)
+    bucket = (mix(keys)[h] + mix(words + np.uint64(1))[w] % spread[h]) % np.uint64(buckets)
+    return _Grams(keys, counts, h, words[w], of_gram, of_token, trained, spread, list(_dealt(bucket.astype(np.int64))))
+
+
+def _estimates(grams: _Grams, answers: pd.DataFrame, lower: np.ndarray, discounts: Discounts, heavy) -> tuple[np.ndarray, np.ndarray]:
+    """Training count and probability of every n-gram, given the estimates after shorter histories."""
+    total = np.empty(len(grams.history), np.float64)
+    mass = np.zeros(len(grams.keys))
+    few = np.zeros((len(grams.keys), DISCOUNTED))
+    for (_, i), data in zip(grams.dealt, answers.sort_values("bucket")["data"], strict=True):
+        counts, seen, rare = _unpack(data)
+        total[i] = counts
+        h = grams.history[i][_runs(grams.history[i])[0]]
+        mass[h], few[h] = seen, rare.reshape(-1, DISCOUNTED)
+    for h in np.flatnonzero(grams.spread > 1):
+        mass[h], few[h] = heavy.value.get(int(grams.keys[h].view(np.int64)), (0.0, [0] * DISCOUNTED))
+    # The backoff weight spreads what rare successors give up over all words
+    # that never followed; without rare ones, one more occurrence is set aside.
+    seen_times = grams.counts.astype(np.float64)
+    freed = discounts.freed(few)
+    spare = (freed == 0) & (seen_times > 0)
+    base = np.maximum(seen_times + spare, 1)
+    backoff = np.where(seen_times > 0, (freed + spare) / base / np.maximum(1 - mass, 1e-12), 1.0)
+    chance = np.where(total > 0, discounts.share(total) * total / base[grams.history], backoff[grams.history] * lower)
+    return total, chance
+
+
+def _block_grams(
+    block: pd.Series, answers: pd.DataFrame, model: _Model, longer: bool
+) -> tuple[_Grams | None, np.ndarray, np.ndarray]:
+    """Every token's word count and estimate by ``model``, after the n-grams one size longer if wanted."""
+    words, _, tokens = _unpack(block["data"])
+    counts = np.empty(len(words) + 1, np.uint64)
+    own = answers[answers["size"] == 1].sort_values("bucket")["data"]
+    for (_, where), data in zip(_dealt((words % np.uint64(model.buckets)).astype(np.int64)), own, strict=True):
         counts[where] = _unpack(data)[0]
     # A text's start is one more history, seen once per training document.
-    keys, counts[-1] = np.append(keys, _BEGIN), docs
+    words, counts[-1] = np.append(words, _BEGIN), model.docs
     lengths = np.asarray(block["lengths"], np.int64)
-    tokens = tokens.astype(np.int64)
-    history = np.empty_like(tokens)
-    history[1:] = tokens[:-1]
-    history[np.cumsum(lengths) - lengths] = len(keys) - 1
-    codes, of_token = np.unique(history * len(keys) + tokens, return_inverse=True)
+    starts = np.cumsum(lengths) - lengths
     train = np.repeat(~np.asarray(block["held_out"], bool), lengths)
-    trained = np.bincount(of_token[train], minlength=len(codes))
-    h, w = codes // len(keys), codes % len(keys)
-    # A frequent history is split over as many buckets as its share needs.
-    spread = 1 + counts * np.uint64(4) // np.uint64(BUCKET_TOKENS)
-    bucket = (mix(keys)[h] + mix(keys + np.uint64(1))[w] % spread[h]) % np.uint64(buckets)
-    return _Pairs(keys, counts, h, w, of_token, trained, spread, list(_dealt(bucket.astype(np.int64))))
+    tokens = tokens.astype(np.int64)
+    known = counts[tokens]
+    before = lambda own, first: np.where(np.isin(np.arange(len(own)), starts), first, np.roll(own, 1))
+    best = model.words.chance(known.astype(np.float64))
+    grams = None
+    if model.sizes or longer:
+        grams = _make_grams(words, counts, before(tokens, len(words) - 1), words, tokens, known, train, model.buckets)
+    for size, (discounts, heavy) in enumerate(model.sizes, 2):
+        lower = model.words.chance(grams.lower.astype(np.float64)) if size == 2 else grams.lower
+        total, chance = _estimates(grams, answers[answers["size"] == size], lower, discounts, heavy)
+        has = grams.of_token >= 0
+        best[has] = chance[grams.of_token[has]]
+        if size > len(model.sizes) and not longer:
+            break
+        keys = mix(mix(grams.keys)[grams.history] + grams.word * np.uint64(0x9E3779B97F4A7C15))
+        history = before(grams.of_token, -1)
+        grams = _make_grams(keys, total.astype(np.uint64), history, words, tokens, best, train, model.buckets)
+    return grams, known, best
 
 
 def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -276,31 +343,33 @@ def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(np.append(starts, len(values)))
 
 
-def _ask_pairs(buckets: int, docs: int):
+def _ask_grams(model: _Model):
     def run(blocks: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        pairs = _block_pairs(blocks.iloc[0], answers, buckets, docs)
+        grams, _, _ = _block_grams(blocks.iloc[0], answers, model, longer=True)
+        # Only n-grams seen in training need the estimate, and a block that has seen them tells it.
+        lower = np.where(grams.trained > 0, grams.lower, grams.lower.dtype.type(0))
         rows = []
-        for _, i in pairs.dealt:
-            h, w = pairs.history[i], pairs.keys[pairs.word[i]] & _W48
+        for _, i in grams.dealt:
+            h, w = grams.history[i], grams.word[i] & _W48
             starts, sizes = _runs(h)
             rows.append(
                 _pack(
-                    pairs.keys[h[starts]],
+                    grams.keys[h[starts]],
                     sizes.astype(np.uint32),
-                    (pairs.spread[h[starts]] > 1).astype(np.uint8),
+                    (grams.spread[h[starts]] > 1).astype(np.uint8),
                     (w >> np.uint64(32)).astype(np.uint16),
                     w.astype(np.uint32),
-                    pairs.trained[i].astype(np.uint32),
-                    pairs.counts[pairs.word[i]],
+                    grams.trained[i].astype(np.uint32),
+                    lower[i],
                 )
             )
-        return pd.DataFrame({"block": blocks["block"].iloc[0], "bucket": [b for b, _ in pairs.dealt], "data": rows})
+        return pd.DataFrame({"block": blocks["block"].iloc[0], "bucket": [b for b, _ in grams.dealt], "data": rows})
 
     return run
 
 
-def _merge_pairs(model: WordModel):
-    """Count pairs over all blocks; per history, sum what its seen words have and free."""
+def _merge_grams(words: WordModel, size: int):
+    """Count n-grams over all blocks; per history, sum what its seen words have and free."""
 
     def run(asked: pd.DataFrame) -> pd.DataFrame:
         asked = asked.sort_values("block")
@@ -315,7 +384,9 @@ def _merge_pairs(model: WordModel):
         total = np.bincount(own, column(5), len(codes)).astype(np.uint64)
         seen = total > 0
         owner = of_pair[first][seen]
-        chance = model.chance(column(6)[first][seen])
+        lower = np.zeros(len(codes), parts[0][6].dtype)
+        np.maximum.at(lower, own, column(6))
+        chance = words.chance(lower[seen]) if size == 2 else lower[seen]
         mass = np.bincount(owner, chance, len(histories))
         few = np.zeros((len(histories), DISCOUNTED + 1), np.uint32)
         np.add.at(few, (owner, np.minimum(total[seen], DISCOUNTED + 1).astype(np.int64) - 1), 1)
@@ -333,47 +404,21 @@ def _merge_pairs(model: WordModel):
     return run
 
 
-def _evaluate(buckets: int, docs: int, model: WordModel, pair_discounts: Discounts, heavy):
+def _evaluate(model: _Model):
     def run(blocks: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         block = blocks.iloc[0]
-        words, pair_rows = answers[answers["size"] == 1], answers[answers["size"] == 2]
-        pairs = _block_pairs(block, words, buckets, docs)
-        total = np.empty(len(pairs.history), np.float64)
-        mass = np.zeros(len(pairs.keys))
-        few = np.zeros((len(pairs.keys), DISCOUNTED))
-        for (_, i), data in zip(pairs.dealt, pair_rows.sort_values("bucket")["data"], strict=True):
-            counts, seen, rare = _unpack(data)
-            total[i] = counts
-            h = pairs.history[i][_runs(pairs.history[i])[0]]
-            mass[h], few[h] = seen, rare.reshape(-1, DISCOUNTED)
-        known = heavy.value
-        for h in np.flatnonzero(pairs.spread > 1):
-            mass[h], few[h] = known.get(int(pairs.keys[h].view(np.int64)), (0.0, [0] * DISCOUNTED))
-        # The backoff weight spreads what rare successors give up over all words
-        # that never followed; without rare ones, one more occurrence is set aside.
-        seen_times = pairs.counts.astype(np.float64)
-        freed = pair_discounts.freed(few)
-        spare = (freed == 0) & (seen_times > 0)
-        base = np.maximum(seen_times + spare, 1)
-        backoff = np.where(seen_times > 0, (freed + spare) / base / np.maximum(1 - mass, 1e-12), 1.0)
-        own = model.chance(pairs.counts.astype(np.float64))
-        chance = np.where(
-            total > 0,
-            pair_discounts.share(total) * total / base[pairs.history],
-            backoff[pairs.history] * own[pairs.word],
-        )
+        _, counts, chance = _block_grams(block, answers, model, longer=False)
         lengths = np.asarray(block["lengths"], np.int64)
         starts = np.cumsum(lengths) - lengths
-        counts = pairs.counts[pairs.word].astype(np.float64)
-        base_logs = np.log10(counts + 1) - math.log10(model.tokens + model.words + 1)
-        sums = lambda values: np.add.reduceat(values[pairs.of_token], starts)
+        base_logs = np.log10(counts.astype(np.float64) + 1) - math.log10(model.words.tokens + model.words.words + 1)
+        sums = lambda values: np.add.reduceat(values, starts)
         return pd.DataFrame(
             {
                 "doc_id": list(block["doc_ids"]),
                 "held_out": list(block["held_out"]),
                 "n_tokens": lengths,
                 "n_known": sums((counts > 0).astype(np.int64)),
-                "train_tokens": model.tokens,
+                "train_tokens": model.words.tokens,
                 "base_score": sums(base_logs),
                 "score": sums(np.log10(chance)),
             }
@@ -391,7 +436,7 @@ def _totals(answers: DataFrame) -> tuple[int, int, list[int]]:
     return tokens, words, n
 
 
-def score_texts(docs: DataFrame) -> DataFrame:
+def score_texts(docs: DataFrame, order: int = ORDER) -> DataFrame:
     """Log10 probability of every text under a model learnt from the rows not held out.
 
     ``docs`` needs doc_id, text and held_out (null: not held out). Tokens are
@@ -399,7 +444,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
     is its end alone. Returns doc_id, held_out, n_tokens, n_known (tokens that
     occur in training), train_tokens, base_score (add-one estimate of single
     words) and score. Repeated rows are learnt and scored as often as they
-    occur. The counts are those of the whole corpus, whatever its size.
+    occur. The counts are those of the whole corpus, whatever its size. ``order``
+    is the number of words in the longest n-gram.
     """
     spark = docs.sparkSession
     checkpoint_dir(spark)
@@ -421,24 +467,28 @@ def score_texts(docs: DataFrame) -> DataFrame:
 
     questions = blocks.select("block", "data").mapInPandas(_ask_words(buckets), asked)
     words = stored(questions.groupBy("bucket").applyInPandas(_merge_words, _ANSWERS), "size=1")
-    model = WordModel.from_counts(*_totals(words))
+    model = _Model(buckets, train_docs, WordModel.from_counts(*_totals(words)), ())
 
     by_block = lambda table: table.groupBy("block")
-    answers = words.where("block is not null").select("block", "bucket", "data")
-    questions = by_block(blocks).cogroup(by_block(answers)).applyInPandas(_ask_pairs(buckets, train_docs), asked)
-    pairs = stored(questions.groupBy("bucket").applyInPandas(_merge_pairs(model), _ANSWERS), "size=2")
-    # Frequent histories lie in several buckets; there are at most four per bucket.
-    partial = pairs.select(F.explode("heavy").alias("h")).groupBy("h.key").agg(
-        F.sum("h.seen"), *[F.sum(F.get("h.few", F.lit(r))) for r in range(DISCOUNTED)]
+    answered = lambda table, size: table.where("block is not null").select(
+        "block", "bucket", "data", F.lit(size).alias("size")
     )
-    heavy = spark.sparkContext.broadcast({key: (seen, few) for key, seen, *few in partial.collect()})
+    answers = answered(words, 1)
+    for size in range(2, order + 1):
+        questions = by_block(blocks).cogroup(by_block(answers)).applyInPandas(_ask_grams(model), asked)
+        merged = questions.groupBy("bucket").applyInPandas(_merge_grams(model.words, size), _ANSWERS)
+        grams = stored(merged, f"size={size}")
+        # Frequent histories lie in several buckets; there are at most four per bucket.
+        partial = grams.select(F.explode("heavy").alias("h")).groupBy("h.key").agg(
+            F.sum("h.seen"), *[F.sum(F.get("h.few", F.lit(r))) for r in range(DISCOUNTED)]
+        )
+        heavy = spark.sparkContext.broadcast({key: (seen, few) for key, seen, *few in partial.collect()})
+        discounts = Discounts.from_counts(_totals(grams)[2])
+        model = replace(model, sizes=(*model.sizes, (discounts, heavy)))
+        answers = answers.unionByName(answered(grams, size))
 
-    both = answers.withColumn("size", F.lit(1)).unionByName(
-        pairs.where("block is not null").select("block", "bucket", "data", F.lit(2).alias("size"))
-    )
-    evaluate = _evaluate(buckets, train_docs, model, Discounts.from_counts(_totals(pairs)[2]), heavy)
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return by_block(blocks).cogroup(by_block(both)).applyInPandas(
-        evaluate,
+    return by_block(blocks).cogroup(by_block(answers)).applyInPandas(
+        _evaluate(model),
         f"doc_id {id_type}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
     )

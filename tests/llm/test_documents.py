@@ -149,6 +149,20 @@ def test_language_model_beats_single_words(spark):
     assert len(found) == len(docs.collect())
 
 
+def test_longer_histories_tell_more(spark):
+    # An invented language in which only two words together say what follows.
+    draw = np.random.default_rng(5)
+    texts = []
+    for i in range(400):
+        words = draw.integers(0, 12, 2).tolist()
+        while len(words) < 30:
+            words.append((words[-1] + words[-2] + int(draw.integers(0, 2))) % 12)
+        texts.append((i, " ".join(f"v{w}" for w in words), i % 7 == 2))
+    docs = spark.createDataFrame(texts, "doc_id long, text string, held_out boolean")
+    score = lambda n: sum(r.score for r in language_model.score_texts(docs, order=n).collect() if r.held_out)
+    assert score(3) > 0.6 * score(2)
+
+
 def test_backoff_distribution_is_exact():
     counts = np.array([1] * 10 + [2] * 6 + [3] * 4 + [4] * 2 + [5] * 2 + [6] + [7] * 5)
     model = language_model.WordModel.from_counts(int(counts.sum()), len(counts), np.bincount(counts)[1:7].tolist())
