@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadcurve.llm.words import SHINGLE_WORDS, Words, batches, encode, mix
+from loadcurve.llm.words import SHINGLE_WORDS, Words, batches, encode, key_without_id, mix
 from loadcurve.session import checkpoint_dir, ship_library
 
 #: Rates per document, each with the cutoffs tried, from lenient to strict.
@@ -169,6 +169,7 @@ def apply_quality_rules(
     stratum: str = "lang",
     max_false_rejection: float = MAX_FALSE_REJECTION,
     error: float = ERROR_PROBABILITY,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """The counts of every document with ``base_failed``, ``failed_rules`` and ``kept``.
 
@@ -178,11 +179,11 @@ def apply_quality_rules(
     percent of its words lie in repeated five-word windows; an empty or null
     text fails. Certified cutoffs reject further documents. Strata with too few
     labelled documents to certify anything apply the base rules alone. Repeated
-    rows each get their own result.
+    rows each get their own result, with the columns of ``docs`` named in ``carried``.
     """
     checkpoint_dir(docs.sparkSession)
     known = docs.select(
-        "doc_id", F.col(stratum).cast("string").alias("stratum") if stratum in docs.columns else F.lit("").alias("stratum"), "text"
+        "doc_id", F.col(stratum).cast("string").alias("stratum") if stratum in docs.columns else F.lit("").alias("stratum"), "text", *carried
     )
     measured = (
         measure_documents(known)
@@ -209,6 +210,12 @@ def apply_quality_rules(
 
 
 def keep_passing_documents(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:
-    """The rows of ``docs`` that pass, unchanged; rows sharing a doc_id fail together."""
-    failed = apply_quality_rules(docs, labels, stratum).where("not kept").select(F.col("doc_id").alias("_id"))
-    return docs.join(failed.distinct(), F.col("doc_id").eqNullSafe(F.col("_id")), "left_anti")
+    """The rows of ``docs`` that pass, unchanged.
+
+    Rows sharing a doc_id fail together; rows without one are judged one by one.
+    """
+    keyed = docs.withColumn("_row", key_without_id(*[c for c in (stratum,) if c in docs.columns], "text"))
+    failed = apply_quality_rules(keyed, labels, stratum, carried=["_row"]).where("not kept")
+    failed = failed.select(F.col("doc_id").alias("_id"), F.col("_row").alias("_failed")).distinct()
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("_row").eqNullSafe(F.col("_failed"))
+    return keyed.join(failed, same, "left_anti").drop("_row")

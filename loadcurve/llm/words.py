@@ -12,6 +12,8 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 SHINGLE_WORDS = 5
 BLOCK_BYTES = 1 << 20
@@ -35,6 +37,12 @@ def _powers(base: int, n: int) -> np.ndarray:
     return table
 
 
+def key_without_id(*columns: str) -> Column:
+    """Digest of ``columns`` that tells rows without a doc_id apart; null in rows that have one."""
+    values = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in columns]
+    return F.when(F.col("doc_id").isNull(), F.sha2(F.concat_ws("\0", *values), 256))
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread every input bit over the whole 64-bit value."""
     h = (h ^ (h >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

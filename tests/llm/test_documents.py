@@ -120,6 +120,21 @@ def test_certified_rule_rejects_symbol_junk_only(spark, make_docs, prose):
     assert not any(found[i].kept for i in ODD)
 
 
+def test_rows_without_an_id_are_judged_one_by_one(spark, make_docs, prose):
+    labels = spark.createDataFrame([(1, 1)], "doc_id long, quality int")
+    docs = make_docs([(None, "too short"), (None, prose(1, 40)), (2, prose(2, 40)), (3, "short")])
+    left = quality_rules.keep_passing_documents(docs, labels)
+    assert {(r.doc_id, r.text) for r in left.collect()} == {(None, prose(1, 40)), (2, prose(2, 40))}
+    assert left.columns == docs.columns
+
+    copy, alone = edited(prose(2, 120), 5), prose(3, 120)
+    docs = make_docs([(None, copy), (None, alone), (None, alone), (None, edited(alone, 7)), (None, ""), (None, ""), (2, prose(2, 120))])
+    left = document_dedup.keep_one_of_each_group(docs)
+    texts = [r.text for r in left.collect()]
+    assert len(texts) == 4 and {"", prose(2, 120)} < set(texts) and copy not in texts
+    assert left.columns == docs.columns
+
+
 def test_few_labelled_documents_certify_cutoffs_of_each_language(spark):
     # Made-up counts: 230 clean documents in each of four languages.
     measures = "0L as n_symbols, 200L as word_chars, 0L as n_dup_lines, 5L as n_lines, 0L as n_repeat_words, 40L as n_words"
