@@ -8,8 +8,7 @@ import pytest
 
 from loadcurve.plans import exploration as q
 from loadcurve.plans import exploration_sql as sql
-from conftest import data_root
-from oracle import assert_same
+from oracle import assert_same, data_root
 
 CASES = [
     (q.ingest_readings, sql.INGEST_READINGS_SQL, None),

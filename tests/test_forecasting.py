@@ -8,7 +8,7 @@ import os
 import numpy as np
 import pytest
 
-from conftest import data_root
+from oracle import data_root
 from loadcurve.operators import forecast as fc
 from loadcurve.operators import series
 from loadcurve.plans import forecasting as q

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from oracle import data_root
 from loadcurve.operators import upsert as up
 from loadcurve.operators.explore import fleet_kpis
 from loadcurve.operators.series import daily_series

@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from oracle import data_root
 from loadcurve.operators.features import FEATURES
 from loadcurve.plans import classification, forecasting, segmentation, synthesis
 from loadcurve.plans.inputs import readings

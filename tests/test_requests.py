@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from oracle import data_root
 from loadcurve.operators import segment as sg
 from loadcurve.operators import series
 from loadcurve.plans import forecasting, refresh, synthesis

@@ -7,7 +7,7 @@ import os
 import numpy as np
 import pytest
 
-from conftest import data_root
+from oracle import data_root
 from loadcurve.operators import classify as cl
 from loadcurve.operators import segment as sg
 from loadcurve.operators.features import FEATURES

@@ -64,7 +64,7 @@ def test_csv_columns_bind_by_name(spark, scratch_dir):
 def test_deep_preview_pages_agree_with_top_k(spark, monkeypatch):
     import loadcurve.operators.explore as ex
 
-    from conftest import data_root
+    from oracle import data_root
     from loadcurve.plans.inputs import raw_feed
 
     raw = raw_feed(spark, os.path.join(data_root(), "sf0.001"))

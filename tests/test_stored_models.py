@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from conftest import data_root
+from oracle import data_root
 from loadcurve.plans import classification as plans
 
 
