@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadcurve.llm import (
     byte_bpe,
     document_dedup,
+    embedding_whitening,
     language_model,
     line_dedup,
+    merkle_manifest,
     packing,
     page_text,
+    quality_classifier,
     quality_rules,
     sharding,
     token_counts,
@@ -30,9 +33,13 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _id_checksum() -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary"))
+
+
 def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language-model score of every document; one document in seven is held out from training."""
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    held_out = _id_checksum() % 7 == 2
     return language_model.score_texts(_table(spark, data_dir, "documents").withColumn("held_out", held_out))
 
 
@@ -93,3 +100,20 @@ def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def main_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     return page_text.extract_main_text(_table(spark, data_dir, "pages"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance of good quality of every document; the labels of one in four are held out."""
+    docs = _table(spark, data_dir, "documents").withColumn("held_out", _id_checksum() % 4 == 2)
+    return quality_classifier.score_quality(docs, _table(spark, data_dir, "labels"))
+
+
+def manifest_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document checked against the hash-tree manifest, after half of them lost their line breaks."""
+    text = F.when(_id_checksum() % 2 == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    return merkle_manifest.verify_documents(_table(spark, data_dir, "documents"), presented=text)
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on its four strongest components, each with variance one."""
+    return embedding_whitening.whiten(_table(spark, data_dir, "embeddings"))
