@@ -14,6 +14,8 @@ too many of them.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -24,8 +26,9 @@ from loadcurve.session import checkpoint_dir, scratch_path
 
 FAN_OUT = 3
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
-#: A run is broadcast if it covers more than this share of all leaves: at most 20,000 runs a level.
-WIDE_SHARE = 1 / 20_000
+#: Runs are broadcast if they cover more leaves than an even share of this many runs
+#: would; so a level has fewer of them than this, and all levels about half as many again.
+WIDE_RUNS = 100_000
 
 _ROW_BITS = 33
 _LEVEL = 1 << 54  # a run's key is its level times this, plus its place among all leaves
@@ -147,16 +150,29 @@ def _build(nodes: DataFrame, level: int, within_source: bool) -> tuple[list[Data
     return runs, reduce(DataFrame.unionByName, [*last, nodes])
 
 
-def _climb(spark: SparkSession, start: DataFrame, runs: DataFrame) -> DataFrame:
-    """One row for every step from ``start`` up through ``runs``, written to the shared folder."""
-    path, name = scratch_path(spark, "hash-tree-climb"), "spark.sql.cteRecursionRowLimit"
+@contextmanager
+def _every_row_climbs(spark: SparkSession) -> Iterator[None]:
+    """Lift the limit on the rows of a recursive query, which would stop large tables."""
+    name = "spark.sql.cteRecursionRowLimit"
     limit = spark.conf.get(name, None)
-    spark.conf.set(name, "-1")  # every row of the table climbs
+    spark.conf.set(name, "-1")
     try:
-        spark.sql(CLIMB_SQL, start=start, runs=runs).write.parquet(path)
+        yield
     finally:
         spark.conf.unset(name) if limit is None else spark.conf.set(name, limit)
-    return spark.read.parquet(path)
+
+
+def _climb(spark: SparkSession, start: DataFrame, runs: DataFrame) -> DataFrame:
+    """Where each leaf of ``start`` ends when it climbs through ``runs``, with all siblings met so far."""
+    steps = F.array_sort(F.collect_list(F.struct("level", "siblings")))
+    siblings = F.aggregate(steps, F.lit(b""), lambda a, s: F.concat(a, s["siblings"]))
+    end = F.max_by(F.struct("level", "run", "place", "folded"), "level").alias("end")
+    return (
+        spark.sql(CLIMB_SQL, start=start, runs=runs)
+        .groupBy("leaf")
+        .agg(end, siblings.alias("siblings"), F.max("subroot").alias("subroot"))
+        .select("leaf", "end.*", "siblings", "subroot")
+    )
 
 
 def verify_documents(docs: DataFrame, presented: Column | None = None) -> DataFrame:
@@ -210,30 +226,21 @@ def verify_documents(docs: DataFrame, presented: Column | None = None) -> DataFr
         F.lit(b"").alias("siblings"),
         F.when(F.col("n") == 1, F.col("digest")).alias("subroot"),
     )
-    steps = []
-    if lower or upper:
-        table = scratch_path(spark, "hash-tree-runs")
-        reduce(DataFrame.unionByName, lower + upper).write.parquet(table)
-        runs = spark.read.parquet(table)
-        wide = F.broadcast(runs.where(F.col("leaves") > total * WIDE_SHARE))
-        narrow = runs.where(F.col("leaves") <= total * WIDE_SHARE)
-        if not narrow.isEmpty():
-            steps.append(_climb(spark, start, narrow))
-            arrived = steps[0].join(wide.select("run"), "run", "left_semi")
-            start = arrived.select(*start.columns).withColumn("siblings", F.lit(b""))  # told by the narrow step
-        start = _climb(spark, start, wide)
-    steps.append(start)
-    path = F.sort_array(F.collect_list(F.struct("level", "siblings")))
-    joined = F.aggregate(F.transform(path, lambda s: s["siblings"]), F.lit(b""), lambda a, s: F.concat(a, s))
-    proofs = (
-        reduce(DataFrame.unionByName, steps)
-        .groupBy("leaf")
-        .agg(
-            F.sha2(_hex(joined), 256).alias("proof_sha256"),
-            _hex(F.max_by("folded", "level")).alias("folded_root"),
-            _hex(F.max("subroot")).alias("subroot"),
-        )
-    )
+    with _every_row_climbs(spark):
+        if lower or upper:
+            table = scratch_path(spark, "hash-tree-runs")
+            reduce(DataFrame.unionByName, lower + upper).write.parquet(table)
+            runs, least = spark.read.parquet(table), total / WIDE_RUNS
+            if least > FAN_OUT:
+                start = _climb(spark, start, runs.where(F.col("leaves") <= least)).checkpoint()
+                runs = runs.where(F.col("leaves") > least)
+            start = _climb(spark, start, F.broadcast(runs))
+        proofs = start.select(
+            "leaf",
+            _hex(F.col("folded")).alias("folded_root"),
+            _hex(F.col("subroot")).alias("subroot"),
+            F.sha2(_hex(F.col("siblings")), 256).alias("proof_sha256"),
+        ).checkpoint()
     known = F.lit(root[0] if root else None)
     return leaves.join(proofs, "leaf").select(
         "doc_id",

@@ -62,9 +62,9 @@ def documents():
     return rows + [(100, "s1", "en", 0, "again"), (101, "s1", "en", 1, "text 1\nof 1")]
 
 
-@pytest.mark.parametrize("wide", [1 / 20_000, 1 / 6])
+@pytest.mark.parametrize("wide", [100_000, 6])
 def test_manifest_matches_a_plain_tree(spark, monkeypatch, wide):
-    monkeypatch.setattr(merkle_manifest, "WIDE_SHARE", wide)
+    monkeypatch.setattr(merkle_manifest, "WIDE_RUNS", wide)
     rows = documents()
     docs = spark.createDataFrame([(*r, "extra") for r in rows], SCHEMA)
     found = merkle_manifest.verify_documents(docs, presented=F.replace("text", F.lit("\n"), F.lit("")))
