@@ -39,9 +39,8 @@ WITH RECURSIVE climb(leaf, level, run, place, folded, siblings, subroot) AS (
     SELECT leaf, level, run, place, folded, siblings, subroot FROM {start}
     UNION ALL
     SELECT c.leaf, c.level + 1, r.above, r.above_place,
-           unhex(sha2(lower(hex(aggregate(
-               transform(r.digests, (d, i) -> if(i = c.place, c.folded, d)), X'', (a, d) -> concat(a, d)))), 256)),
-           aggregate(filter(r.digests, (d, i) -> i <> c.place), X'', (a, d) -> concat(a, d)),
+           unhex(sha2(lower(hex(overlay(r.digests PLACING c.folded FROM 32 * c.place + 1 FOR 32))), 256)),
+           concat(substring(r.digests, 1, 32 * c.place), substring(r.digests, 32 * c.place + 33)),
            r.subroot
     FROM climb c JOIN {runs} r ON c.run = r.run)
 SELECT * FROM climb
@@ -112,7 +111,7 @@ def _link(level: int, above: str, above_place: str) -> list[Column]:
     run = F.lit(level * _LEVEL) + F.col("first") + F.floor(F.col("i") / FAN_OUT)
     return [
         F.when(F.col("n") > 1, run).otherwise(F.col(above)),
-        F.when(F.col("n") > 1, F.col("i") % FAN_OUT).otherwise(F.col(above_place)),
+        F.when(F.col("n") > 1, F.col("i") % FAN_OUT).otherwise(F.col(above_place)).cast("int"),
     ]
 
 
@@ -127,12 +126,13 @@ def _build(nodes: DataFrame, level: int, within_source: bool) -> tuple[list[Data
     while largest > 1:
         level, largest = level + 1, -(-largest // FAN_OUT)
         last.append(nodes.where("n = 1"))
-        children = F.sort_array(F.collect_list(F.struct("i", "digest")))
+        in_order = F.sort_array(F.collect_list(F.struct("i", "digest")))
+        children = F.aggregate(in_order, F.lit(b""), lambda a, c: F.concat(a, c["digest"]))
         built = (
             nodes.where("n > 1")
             .groupBy("first", F.floor(F.col("i") / FAN_OUT).alias("i"), F.ceil(F.col("n") / FAN_OUT).alias("n"), "up", "up_place")
-            .agg(F.transform(children, lambda c: c["digest"]).alias("digests"), F.sum("leaves").alias("leaves"))
-            .withColumn("digest", _digest(F.array_join(F.transform("digests", _hex), "")))
+            .agg(children.alias("digests"), F.sum("leaves").alias("leaves"))
+            .withColumn("digest", _digest(_hex(F.col("digests"))))
             .checkpoint()
         )
         above, above_place = _link(level + 1, "up", "up_place")
