@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from loadcurve.functions.hashing import uniform
 from loadcurve.functions.ranking import rank_rows
 from loadcurve.operators.features import FEATURES
-from loadcurve.operators.segment import Z_FEATURES
+from loadcurve.operators.segment import Z_FEATURES, TooFewMeters
 
 MIN_PER_CLASS = 4
 DEFAULT_TEST_SIZE = 0.3
@@ -40,10 +40,6 @@ def class_counts(labelled: DataFrame) -> dict[int, int]:
     return counts
 
 
-class TooFewMeters(ValueError):
-    """A residence type has too few meters to fit a classifier."""
-
-
 def balance_classes(
     labelled: DataFrame, seed: int = DEFAULT_SEED, min_per_class: int = MIN_PER_CLASS
 ) -> DataFrame:

@@ -230,7 +230,7 @@ def overview_tables(overview: DataFrame, work_sample: int = WORK_SAMPLE_SIZE) ->
         "fleet_weekly_profile": weekly,
         "meter_weekly_profile": per_meter,
         "load_heatmap": heatmap,
-        "range": (fleet["lo"], fleet["hi"]),
+        "range": (fleet["lo"], fleet["hi"]) if fleet else (None, None),
     }
 
 

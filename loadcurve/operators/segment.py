@@ -61,6 +61,10 @@ def apply_scaling(df: DataFrame, stats: DataFrame, cols=FEATURES, keep=("meter_i
     return df.select(*keep, *zs)
 
 
+class TooFewMeters(ValueError):
+    """The data hold too few meters for what was asked."""
+
+
 def standardize(features: DataFrame, fit_on: DataFrame | None = None, keep=("meter_id",)) -> DataFrame:
     """Standardise the nine features, fitted on ``fit_on`` (default: the input)."""
     return apply_scaling(features, scaling(fit_on if fit_on is not None else features), keep=keep)
@@ -113,7 +117,7 @@ def kmeans_many(points: DataFrame, ks, starts: int = DEFAULT_STARTS, seed: int =
     Every (k, start) fit is submitted at once from a pool of driver threads,
     so the many short MLlib jobs overlap instead of queueing. ``clusters``
     has meter_id, cluster (0 .. k-1, numbered by each cluster's smallest
-    meter_id) and the z columns. Raises ValueError when a k exceeds the
+    meter_id) and the z columns. Raises TooFewMeters when a k exceeds the
     number of meters or no start yields k non-empty clusters.
     """
     ks = list(ks)
@@ -122,7 +126,7 @@ def kmeans_many(points: DataFrame, ks, starts: int = DEFAULT_STARTS, seed: int =
     n = points.count()
     for k in ks:
         if k < 1 or k > n:
-            raise ValueError(f"k={k} needs at least {k} meters, found {n}")
+            raise TooFewMeters(f"k={k} needs at least {k} meters, found {n}")
     vectors = sized_for_fit(_vectors(points), n).cache()
     try:
         jobs = [(k, seed + i) for k in ks for i in range(starts)]
@@ -155,39 +159,34 @@ def cluster_inertia(clusters: DataFrame) -> float:
     return float(total or 0.0)
 
 
-def _block_distances(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-    cols = ["meter_id", "cluster", "other", "dist_sum", "n"]
+def _sums_to_clusters(points: pd.DataFrame, peers: pd.DataFrame, dist: np.ndarray) -> pd.DataFrame:
+    """Per point (rows of ``dist``), the distance sum and count of the peers of each cluster."""
+    found = [
+        points[["meter_id", "cluster"]].assign(other=int(c), dist_sum=dist[:, peers["cluster"] == c].sum(1), n=int(m))
+        for c, m in peers["cluster"].value_counts().items()
+    ]
+    return pd.concat(found, ignore_index=True)
+
+
+def _block_distances(key: tuple, left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
     if left.empty or right.empty:
-        return pd.DataFrame(columns=cols)
-    a = np.stack(left["vec"].to_numpy())
-    b = np.stack(right["peer_vec"].to_numpy())
+        return pd.DataFrame(columns=["meter_id", "cluster", "other", "dist_sum", "n"])
+    a, b = np.stack(left["vec"].to_numpy()), np.stack(right["vec"].to_numpy())
     dist = np.sqrt(((a[:, None, :] - b[None, :, :]) ** 2).sum(axis=2))
-    same = left["meter_id"].to_numpy()[:, None] == right["peer_id"].to_numpy()[None, :]
-    dist[same] = 0.0
-    out = []
-    right_cluster = right["peer_cluster"].to_numpy()
-    for c in np.unique(right_cluster):
-        mask = right_cluster == c
-        out.append(
-            pd.DataFrame(
-                {
-                    "meter_id": left["meter_id"].to_numpy(),
-                    "cluster": left["cluster"].to_numpy(),
-                    "other": int(c),
-                    "dist_sum": dist[:, mask].sum(1),
-                    "n": int(mask.sum()),
-                }
-            )
-        )
-    return pd.concat(out, ignore_index=True)
+    dist[left["meter_id"].to_numpy()[:, None] == right["meter_id"].to_numpy()] = 0.0
+    found = _sums_to_clusters(left, right, dist)
+    if key[0] == key[1]:
+        return found
+    return pd.concat([found, _sums_to_clusters(right, left, dist.T)], ignore_index=True)
 
 
 def silhouette_scores(clusters: DataFrame, block: int = SILHOUETTE_BLOCK) -> DataFrame:
     """Per-meter silhouette with plain Euclidean distances, computed exactly.
 
-    Meters are hashed into blocks; each pair of blocks is one task that
-    computes a dense distance matrix with NumPy and emits, per meter, only
-    sums and counts by cluster. No pair of meters becomes a row.
+    Meters are hashed into blocks; each unordered pair of blocks is one task
+    that computes a dense distance matrix with NumPy once and emits, for the
+    meters of both blocks, only sums and counts by cluster. No pair of meters
+    becomes a row.
     """
     ship_library(clusters.sparkSession)
     n = clusters.count()
@@ -198,20 +197,13 @@ def silhouette_scores(clusters: DataFrame, block: int = SILHOUETTE_BLOCK) -> Dat
         F.array(*[F.col(z).cast("double") for z in Z_FEATURES]).alias("vec"),
         F.pmod(F.xxhash64("meter_id"), F.lit(n_blocks)).alias("_blk"),
     )
-    others = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
-    left = pts.select("*", others.alias("_peer")).select(
-        "meter_id", "cluster", "vec", F.col("_blk").alias("_i"), F.col("_peer").alias("_j")
-    )
-    right = pts.select("*", others.alias("_peer")).select(
-        F.col("meter_id").alias("peer_id"),
-        F.col("cluster").alias("peer_cluster"),
-        F.col("vec").alias("peer_vec"),
-        F.col("_peer").alias("_i"),
-        F.col("_blk").alias("_j"),
-    )
+    own, last = F.col("_blk"), F.lit(n_blocks - 1).cast("long")
+    left = pts.withColumn("_i", own).withColumn("_j", F.explode(F.sequence(own, last)))
+    right = pts.withColumn("_j", own).withColumn("_i", F.explode(F.sequence(F.lit(0).cast("long"), own)))
     sums = (
-        left.groupBy("_i", "_j")
-        .cogroup(right.groupBy("_i", "_j"))
+        left.drop("_blk")
+        .groupBy("_i", "_j")
+        .cogroup(right.drop("_blk").groupBy("_i", "_j"))
         .applyInPandas(
             _block_distances,
             "meter_id string, cluster int, other int, dist_sum double, n long",

@@ -135,15 +135,25 @@ def held_out(predictions: DataFrame) -> DataFrame:
     return predictions.filter(F.col("in_test")).select("model", "meter_id", "label", "prediction")
 
 
-def build_classification(rd: DataFrame, out_dir: str, test_size: float = cl.DEFAULT_TEST_SIZE, seed: int = cl.DEFAULT_SEED) -> dict[str, int]:
-    """Fit both models and write predictions, scores, importances and the models."""
+def build_classification(
+    rd: DataFrame,
+    out_dir: str,
+    test_size: float = cl.DEFAULT_TEST_SIZE,
+    seed: int = cl.DEFAULT_SEED,
+    models_dir: str | None = None,
+) -> dict[str, int]:
+    """Fit both models and write predictions, scores and importances.
+
+    The models and their scaling go to ``models_dir``, by default a folder of ``out_dir``.
+    """
+    models_dir = models_dir or f"{out_dir}/models"
     spark = rd.sparkSession
     prep = prepare_from(rd, test_size, seed)
     models = fit_models(prep, seed)
-    write_table(prep.scaling, f"{out_dir}/models/scaling")
+    write_table(prep.scaling, f"{models_dir}/scaling")
     write_table(prep.split, f"{out_dir}/stratified_split")
     for name, model in models.items():
-        model.write().save(f"{out_dir}/models/{name}")
+        model.write().save(f"{models_dir}/{name}")
     predictions = write_table(scored_meters(spark, prep, models), f"{out_dir}/predict_residence")
     test = write_table(held_out(predictions), f"{out_dir}/classify_residences")
     confusion = write_table(cl.confusion_matrix(test), f"{out_dir}/confusion_matrix")
@@ -167,10 +177,15 @@ def _job_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def classify_residences(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The classification job; returns held-out predictions of both models."""
+    """The classification job; returns held-out predictions of both models.
+
+    Without an output folder its tables are scratch, but the models are kept
+    beside the log of stored models, since later runs score with them.
+    """
+    models_dir = f"{out_dir}/models" if out_dir else f"{_model_log(spark, None).root}/fitted/{new_attempt()}"
     out_dir = out_dir or output_folder(spark, "classify")
-    build_classification(readings(spark, data_dir), out_dir)
-    remember_models(spark, f"{out_dir}/models")
+    build_classification(readings(spark, data_dir), out_dir, models_dir=models_dir)
+    remember_models(spark, models_dir)
     return spark.read.parquet(f"{out_dir}/classify_residences")
 
 

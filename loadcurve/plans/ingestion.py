@@ -28,6 +28,8 @@ QUARANTINE_SCHEMA = (
 LOADED_SCHEMA = (
     "batch_id long, delivered_at timestamp, rows_read long, rows_kept long, rows_rejected long"
 )
+#: The stored log also names the run that loaded each file.
+LOG_SCHEMA = LOADED_SCHEMA + ", run_id string"
 BATCH_SET_SCHEMA = "batch_id long"
 # Merge the current table's increments into one snapshot after this many.
 SNAPSHOT_EVERY = 8
@@ -47,15 +49,20 @@ def stored_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_new_batches(
-    spark: SparkSession, data_dir: str, root: str, cutoff: dt.datetime | None = None
+    spark: SparkSession, data_dir: str, root: str, cutoff: dt.datetime | None = None, run_id: str | None = None
 ) -> DataFrame:
     """Load files delivered at or before ``cutoff`` that the store lacks.
 
-    Returns one row per file loaded by this run (none when nothing is new).
-    Rows, quarantine and the per-file log are written under one version and
+    Returns one row per file loaded by this run (none when nothing is new),
+    also those of an earlier attempt at the same ``run_id`` that was stopped
+    after its commit. Rows, quarantine and the per-file log are written under one version and
     become visible together with its commit marker.
     """
-    store = readings_store(spark, root)
+    store, run_id = readings_store(spark, root), run_id or new_attempt()
+
+    def loaded_by_this_run() -> DataFrame:
+        return store.read("loaded", LOG_SCHEMA).where(F.col("run_id") == run_id).drop("run_id")
+
     batches = read_table(spark, data_dir, "feed_batches")
     if cutoff is not None:
         batches = batches.filter(F.col("delivered_at") <= F.lit(cutoff))
@@ -63,7 +70,7 @@ def load_new_batches(
     new = batches.join(loaded, "batch_id", "left_anti").select("batch_id", "delivered_at")
     new = new.checkpoint()
     if new.limit(1).count() == 0:
-        return spark.createDataFrame([], LOADED_SCHEMA)
+        return loaded_by_this_run()
     raw = raw_feed(spark, data_dir).join(new.select("batch_id"), "batch_id", "left_semi")
     version, attempt = store.next_version(), new_attempt()
     store.write("readings", version, attempt, ingest_readings(raw).select(*READING_COLUMNS))
@@ -80,10 +87,11 @@ def load_new_batches(
         (F.coalesce(F.col("rows_read"), F.lit(0)) - F.coalesce(F.col("rows_kept"), F.lit(0)))
         .cast("long")
         .alias("rows_rejected"),
+        F.lit(run_id).alias("run_id"),
     )
     store.write("loaded", version, attempt, log)
     store.commit(version, attempt)
-    return store.read_version("loaded", version, LOADED_SCHEMA)
+    return loaded_by_this_run()
 
 
 def ingest_new_batches(spark: SparkSession, data_dir: str, root: str | None = None, cutoff: dt.datetime | None = None) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadcurve.operators.features import meter_features
+from loadcurve.operators.segment import TooFewMeters
 from loadcurve.plans import classification, exploration, forecasting, ingestion, segmentation, synthesis
 from loadcurve.plans.inputs import raw_feed
 from loadcurve.plans.storage import new_attempt, output_folder, path_exists, write_table
@@ -98,7 +99,7 @@ def refresh(
 
     def run_stage(stage: str, out: str) -> int:
         if stage == "ingest":
-            return write_table(ingestion.load_new_batches(spark, data_dir, root, cutoff), out).count()
+            return write_table(ingestion.load_new_batches(spark, data_dir, root, cutoff, run_id), out).count()
         if stage == "upsert":
             current = ingestion.merge_into_current(spark, stored(), root)
             return write_table(current, out).count()
@@ -109,7 +110,9 @@ def refresh(
         if stage == "segments":
             return segmentation.build_segments(stored(), out)["segment_residences"]
         if stage == "classify":
-            return classification.build_classification(stored(), out)["classify_residences"]
+            written = classification.build_classification(stored(), out)["classify_residences"]
+            classification.remember_models(spark, f"{out}/models")
+            return written
         if stage == "forecast":
             return forecasting.build_forecasts(stored(), out)["forecast_meters"]
         if stage == "requests":
@@ -134,7 +137,7 @@ def refresh(
         out = f"{root}/tables/{run_id}/{stage}/{attempt}"
         try:
             written, status = run_stage(stage, out), "done"
-        except ValueError:
+        except TooFewMeters:
             LOG.exception("refresh %s: the data rule out stage %s", run_id, stage)
             written, status = 0, "failed"
         except Exception:

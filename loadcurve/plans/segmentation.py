@@ -148,7 +148,7 @@ def build_segments(rd: DataFrame, out_dir: str, k: int | None = None) -> dict[st
     if k is None:
         chosen = sg.best_k(sweep).collect()
         if not chosen:
-            raise ValueError("too few eligible meters to choose a number of clusters")
+            raise sg.TooFewMeters("too few eligible meters to choose a number of clusters")
         k = int(chosen[0]["chosen_k"])
     clusters = fitted[k][0] if k in fitted else sg.kmeans(points, k)[0]
     typed = sg.typed_meters(clusters, sg.label_clusters(clusters, feats))

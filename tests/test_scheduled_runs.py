@@ -95,3 +95,45 @@ def test_workers_can_import_the_shipped_zip():
     code = "import loadcurve.operators.forecast as f; print(f.__file__)"
     run = subprocess.run([sys.executable, "-c", code], env={**os.environ, "PYTHONPATH": library_zip()}, cwd="/", capture_output=True, text=True)
     assert "loadcurve.zip" in run.stdout, run.stderr
+
+
+def test_stop_between_commit_and_marker_loses_no_row(spark, scratch_dir, monkeypatch):
+    data_dir = os.path.join(data_root(), "sf0.001")
+    monkeypatch.setattr(refresh, "STAGES", ("ingest",))
+
+    def stop(*_):
+        raise RuntimeError("a node was lost")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(refresh, "write_table", stop)  # the store has committed by then
+        assert refresh.refresh(spark, data_dir, scratch_dir).first().status == "failed"
+    loaded = ingestion.stored_readings(spark, scratch_dir).count()
+    ended = refresh.refresh(spark, data_dir, scratch_dir).first()
+    files = spark.read.parquet(os.path.join(data_dir, "feed_batches.parquet")).count()
+    table = spark.read.parquet(refresh.stage_tables(spark, scratch_dir, "run-1", "ingest"))
+    assert (ended.status, ended.rows_written, table.count()) == ("done", files, files)
+    assert ingestion.stored_readings(spark, scratch_dir).count() == loaded > 0
+
+
+def test_only_too_few_meters_are_a_final_failure(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(refresh, "STAGES", ("ingest", "features"))
+    data_dir = os.path.join(data_root(), "sf0.001")
+
+    def fail(error):
+        def build(*_):
+            raise error
+
+        return build
+
+    for error, kept in ((ValueError("bad setting"), False), (sg.TooFewMeters("one meter"), True)):
+        monkeypatch.setattr(refresh, "meter_features", fail(error))
+        refresh.refresh(spark, data_dir, scratch_dir, run_id="run-1")
+        assert (refresh._finished(spark, scratch_dir, "run-1", 2, "features") is not None) == kept
+
+
+def test_exploring_an_empty_feed_gives_the_fleet_row(spark, scratch_dir):
+    feed = spark.read.parquet(os.path.join(data_root(), "sf0.001", "meter_readings.parquet")).limit(0)
+    feed.write.parquet(f"{scratch_dir}/meter_readings.parquet")
+    found = exploration.explore_fleet(spark, scratch_dir, f"{scratch_dir}/out").collect()
+    assert found == exploration.fleet_kpis(spark, scratch_dir).collect() and len(found) == 1
+    assert spark.read.parquet(f"{scratch_dir}/out/load_heatmap").count() == 24
