@@ -7,21 +7,26 @@ same. Half hours without power are missing and are not estimated.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 STEP_SECONDS = 1800
 STEPS_PER_DAY = 86400 // STEP_SECONDS
 
 
+def half_hour(instant: str) -> Column:
+    """Start of the half hour that holds ``instant``."""
+    seconds = F.unix_seconds(instant)
+    return F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(STEP_SECONDS)))
+
+
 def step_power(current: DataFrame) -> DataFrame:
     """meter_id, step (its start) and step_w, the mean power of each half hour.
 
     ``current`` holds one reading per meter and instant.
     """
-    step = F.timestamp_seconds(F.unix_seconds("ts") - F.pmod(F.unix_seconds("ts"), F.lit(STEP_SECONDS)))
     known = current.where(F.col("power_w").isNotNull())
-    return known.groupBy("meter_id", step.alias("step")).agg(F.avg("power_w").alias("step_w"))
+    return known.groupBy("meter_id", half_hour("ts").alias("step")).agg(F.avg("power_w").alias("step_w"))
 
 
 def monthly_energy(steps: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ KPI_PARTIAL_SCHEMA = "n_readings long, sum_w double, n_power long"
 METER_SET_SCHEMA = "meter_id string"
 
 
-def _version() -> F.Column:
+def version_order() -> F.Column:
     """Ordering of competing rows: later receipt, then larger batch, then
     non-null power, then larger power."""
     return F.struct(
@@ -33,7 +33,7 @@ def _version() -> F.Column:
 def current_readings(readings: DataFrame) -> DataFrame:
     """One row per (meter, instant): the winning version and the reading count."""
     agg = readings.groupBy("meter_id", "ts").agg(
-        F.max(_version()).alias("_v"), F.count(F.lit(1)).alias("n_rows")
+        F.max(version_order()).alias("_v"), F.count(F.lit(1)).alias("n_rows")
     )
     return agg.select(
         "meter_id",
@@ -51,7 +51,7 @@ def merge_current(*parts: DataFrame) -> DataFrame:
     for p in parts[1:]:
         rows = rows.unionByName(p)
     agg = rows.groupBy("meter_id", "ts").agg(
-        F.max(_version()).alias("_v"), F.sum("n_rows").alias("n_rows")
+        F.max(version_order()).alias("_v"), F.sum("n_rows").alias("n_rows")
     )
     return agg.select(
         "meter_id",

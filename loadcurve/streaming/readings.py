@@ -20,6 +20,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadcurve.operators import silence
 from loadcurve.operators import upsert as up
 from loadcurve.plans.ingestion import QUARANTINE_SCHEMA, READINGS_SCHEMA
 from loadcurve.plans.storage import IncrementalTable, merge_step, new_attempt
@@ -167,3 +168,59 @@ def stream_kpis(spark: SparkSession, feed_dir: str, root: str, pattern: str = FE
 def kpis(spark: SparkSession, root: str) -> DataFrame:
     store = IncrementalTable(spark, f"{root}/stream_kpis")
     return up.merge_kpis(store.read("kpis", up.KPI_PARTIAL_SCHEMA), store.read("meters", up.METER_SET_SCHEMA))
+
+
+def _silence_store(spark: SparkSession, root: str) -> IncrementalTable:
+    return IncrementalTable(spark, f"{root}/stream_silence")
+
+
+def _alert_store(spark: SparkSession, root: str) -> IncrementalTable:
+    return IncrementalTable(spark, f"{root}/stream_silence_alerts")
+
+
+def _silence_handler(spark: SparkSession, root: str, quiet_hours: int) -> Callable[[DataFrame, int], None]:
+    def merge(spans: DataFrame) -> DataFrame:
+        return silence.merge_spans(spans, quiet_hours)
+
+    merge_batch = _merge_handler(
+        _silence_store(spark, root),
+        lambda rd: {"spans": silence.received_spans(rd, quiet_hours)},
+        {"spans": merge},
+        {"spans": silence.SPAN_SCHEMA},
+    )
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        merge_batch(batch, epoch)
+        alerts, attempt = _alert_store(spark, root), new_attempt()
+        alerts.write("open", epoch, attempt, silence_history(spark, root, quiet_hours).where("resumed_at is null"))
+        alerts.commit(epoch, attempt)
+
+    return handle
+
+
+def stream_silence(
+    spark: SparkSession,
+    feed_dir: str,
+    root: str,
+    pattern: str = FEED_FILES,
+    files_per_trigger: int | None = None,
+    quiet_hours: int = silence.QUIET_HOURS,
+) -> None:
+    """Watch for meters gone quiet; every micro-batch reports the silences that last at its end."""
+    run_to_end(
+        feed_stream(spark, feed_dir, pattern, files_per_trigger),
+        _silence_handler(spark, root, quiet_hours),
+        f"{root}/_checkpoints/silence",
+    )
+
+
+def silence_history(spark: SparkSession, root: str, quiet_hours: int = silence.QUIET_HOURS) -> DataFrame:
+    """All silences so far, ended and lasting ones."""
+    spans = _silence_store(spark, root).read("spans", silence.SPAN_SCHEMA)
+    return silence.silences(silence.merge_spans(spans, quiet_hours).checkpoint(), quiet_hours)
+
+
+def open_alerts(spark: SparkSession, root: str, epoch: int | None = None) -> DataFrame:
+    """The silences that lasted at the end of micro-batch ``epoch``, by default the last one."""
+    alerts = _alert_store(spark, root)
+    return alerts.read_version("open", alerts.next_version() - 1 if epoch is None else epoch, silence.SILENCE_SCHEMA)

@@ -6,7 +6,6 @@ import os
 
 from pyspark.sql import functions as F
 
-from oracle import data_root
 from loadcurve.operators import upsert as up
 from loadcurve.operators.explore import fleet_kpis
 from loadcurve.operators.series import daily_series
@@ -14,7 +13,7 @@ from loadcurve.plans import ingestion
 from loadcurve.plans.inputs import raw_feed, readings
 from loadcurve.sources.readings import READING_COLUMNS, ingest_readings, rejected_readings
 from loadcurve.streaming import readings as st
-from oracle import same_multiset
+from oracle import data_root, same_multiset
 
 
 def _dir(folder="sf0.001"):

@@ -11,11 +11,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from oracle import data_root
 from loadcurve.operators import segment as sg
 from loadcurve.plans import exploration, forecasting, ingestion, refresh, streams
 from loadcurve.session import library_zip
-from oracle import same_multiset
+from oracle import data_root, same_multiset
 
 
 @pytest.fixture(scope="module")
