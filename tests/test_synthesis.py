@@ -93,3 +93,49 @@ def test_types_sharing_a_request_draw_independently(spark):
     for (rtype, _), meters in groups.items():
         assert len(meters) == len(set(meters)) == 10
         assert all(m.startswith(rtype[0]) for m in meters)
+
+
+WEEKS = "meter_id string, fiscal_week int, sum_w double, n_power long, n_readings long"
+
+
+def _weeks(spark):
+    """Weekly sums of four meters; d has readings in week 1 but no power."""
+    rows = [("a", 0, 100.0, 1, 1), ("b", 0, 900.0, 3, 4), ("c", 0, 50.0, 1, 1), ("a", 1, 70.0, 1, 1), ("d", 1, 0.0, 0, 2)]
+    return spark.createDataFrame(rows, WEEKS)
+
+
+def _typed(spark):
+    rows = [("a", "primary"), ("b", "primary"), ("c", "secondary"), ("d", "secondary")]
+    return spark.createDataFrame(rows, "meter_id string, residence_type string")
+
+
+def test_type_profile_weighs_readings_not_meters(spark):
+    profile = sy.type_weekly_profile(_weeks(spark), _typed(spark))
+    assert sorted(map(tuple, profile.collect())) == [
+        ("primary", 0, 250.0, 2), ("primary", 1, 70.0, 1), ("secondary", 0, 50.0, 1), ("secondary", 1, None, 1)
+    ]
+    both = sy.compare_type_profiles(profile.where("residence_type = 'primary' or fiscal_week = 0"))
+    assert sorted(map(tuple, both.collect())) == [(0, 250.0, 50.0), (1, 70.0, None)]
+
+
+def test_base_profile_pools_the_drawn_meters(spark):
+    drawn = [(5, "primary", 1, "b"), (5, "primary", 1, "a"), (5, "primary", 2, "a"), (5, "secondary", 1, "d")]
+    chosen = spark.createDataFrame(drawn, "request_id long, residence_type string, profile_id int, meter_id string")
+    found = sorted(map(tuple, sy.base_profiles(chosen, _weeks(spark)).collect()))
+    assert found == [
+        (5, "primary", 1, 0, ["a", "b"], 250.0),
+        (5, "primary", 1, 1, ["a", "b"], 70.0),
+        (5, "primary", 2, 0, ["a"], 100.0),
+        (5, "primary", 2, 1, ["a"], 70.0),
+        (5, "secondary", 1, 1, ["d"], None),
+    ]
+
+
+def test_only_weeks_known_on_both_sides_are_aligned(spark):
+    synth = spark.createDataFrame(
+        [(t, w, v) for t, w, v in (("primary", 0, 1.0), ("primary", 1, None), ("primary", 2, 3.0), ("secondary", 0, 4.0), ("secondary", 1, 5.0))],
+        "residence_type string, fiscal_week int, synth_w double",
+    )
+    real = sy.type_weekly_profile(_weeks(spark), _typed(spark))
+    found = sy.align_profiles(synth, real).select("residence_type", "fiscal_week", "synth_w", "real_w")
+    assert sorted(map(tuple, found.collect())) == [("primary", 0, 1.0, 250.0), ("secondary", 0, 4.0, 50.0)]
