@@ -156,6 +156,20 @@ class TextCodec:
             yield b"".join([f[0] for f in found]), b"".join([f[1] for f in found])
 
 
+#: The codec of this Python worker, with the digest of its vocabulary. Tasks that
+#: follow each other in a worker share its database and its memory of words.
+_CODEC: dict[bytes, TextCodec] = {}
+
+
+def worker_codec(ranks: bytes) -> TextCodec:
+    """The codec for a vocabulary file, built once per Python worker."""
+    key = hashlib.sha256(ranks).digest()
+    if key not in _CODEC:
+        _CODEC.clear()
+        _CODEC[key] = TextCodec(read_ranks(ranks))
+    return _CODEC[key]
+
+
 def encode_and_decode(docs: DataFrame, ranks_path: str) -> DataFrame:
     """doc_id, n_tokens, ids_sha256 and decoded_sha256 of every row of ``docs``.
 
@@ -167,7 +181,7 @@ def encode_and_decode(docs: DataFrame, ranks_path: str) -> DataFrame:
         model = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def convert(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = TextCodec(read_ranks(model.value))
+        codec = worker_codec(model.value)
         for batch in rows:
             texts = [t or "" for t in batch.column("text").to_pylist()]
             # New words of the whole batch meet the database together.

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadcurve.llm.columns import set_aside
 from loadcurve.llm.components import connected_components
 from loadcurve.llm.words import batches, encode, key_without_id, mix, shingle_sets
 from loadcurve.session import checkpoint_dir, ship_library
@@ -277,7 +278,8 @@ def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
     Rows without a doc_id are told apart by their text, and represent a component
     only where no row has an id.
     """
-    keyed = docs.withColumn("_row", key_without_id("text"))
+    packed, restore = set_aside(docs, ("doc_id", "text"))
+    keyed = packed.withColumn("_row", key_without_id("text"))
     own = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col("_row").alias("row"))
     dropped = near_duplicates(keyed.select(own.alias("doc_id"), "text")).where("not kept").select(
         F.col("doc_id.doc_id").alias("_id"), F.col("doc_id.row").alias("_dropped")
@@ -286,4 +288,4 @@ def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
     left = keyed.join(dropped.distinct(), same, "left_anti")
     # Equal texts without an id are copies of each other, unless they hold no word.
     copies = F.col("doc_id").isNull() & F.coalesce(F.col("text").rlike(r"[^ \t-\r]"), F.lit(False))
-    return left.where(~copies).unionByName(left.where(copies).dropDuplicates(["_row"])).drop("_row")
+    return restore(left.where(~copies).unionByName(left.where(copies).dropDuplicates(["_row"])))

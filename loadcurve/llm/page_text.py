@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import html as entities
 import re
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Container, Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -37,7 +38,7 @@ SELF_CLOSING = {
 
 _LEX = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({HIDDEN_TAGS})\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*(?:>|\Z)"
-    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|([^<]+|<)""",
+    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*(?:"[^"]*(?:"|\Z)|'[^']*(?:'|\Z))|[^>=]+|=)*+)(?:>|\Z)|([^<]+|<)""",
     re.S | re.I,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -63,7 +64,10 @@ class _Open:
 
 @dataclass
 class _Page:
+    """The open elements, the depths at which each tag is open, and the blocks so far."""
+
     stack: list[_Open] = field(default_factory=lambda: [_Open("", frozenset())])
+    depths: dict[str, list[int]] = field(default_factory=lambda: defaultdict(list))
     blocks: list[Block] = field(default_factory=list)
     parts: list[str] = field(default_factory=list)
     links: int = 0
@@ -74,21 +78,30 @@ class _Page:
             self.blocks.append(Block(text, self.stack[-1].context, self.links))
         self.parts, self.links = [], 0
 
-    def close(self, tags: Sequence[str], within: frozenset[str] = frozenset()) -> None:
-        for depth in range(len(self.stack) - 1, 0, -1):
-            if self.stack[depth].tag in tags:
-                del self.stack[depth:]
-                return
-            if self.stack[depth].tag in within:
-                return
+    def open(self, tag: str, context: frozenset[str]) -> None:
+        self.depths[tag].append(len(self.stack))
+        self.stack.append(_Open(tag, context))
+
+    def close(self, tags: Sequence[str], within: Sequence[str] = ()) -> None:
+        """Close the innermost open element of ``tags``, unless one of ``within`` lies deeper."""
+        innermost = lambda names: max((self.depths[t][-1] for t in names if self.depths.get(t)), default=0)
+        depth = innermost(tags)
+        if depth and depth >= innermost(within):
+            for element in self.stack[depth:]:
+                self.depths[element.tag].pop()
+            del self.stack[depth:]
 
 
-_CONTAINERS = frozenset("table ul ol dl select div article section aside nav footer header main form body".split())
+_CONTAINERS = tuple("table ul ol dl select div article section aside nav footer header main form body".split())
 
 
-def leaf_blocks(page: str | None) -> list[Block]:
+def leaf_blocks(page: str | None, names: Container[str] | None = None) -> list[Block]:
     """The leaf blocks of a page in page order; none for null, empty or textless pages.
 
+    With ``names``, only those tags and class names are kept in a block's context,
+    which bounds it on pages with endless nesting. The work grows with the length
+    of the page, however malformed it is; a tag that never ends takes the rest.
+
     Unclosed and wrongly nested tags are read as browsers do in the common
     cases. White space inside a block becomes single spaces and character
     references are decoded.
@@ -114,13 +127,17 @@ def leaf_blocks(page: str | None) -> list[Block]:
             continue
         if tag in SELF_CLOSING:
             state.close(SELF_CLOSING[tag].split(), _CONTAINERS)
-        context = state.stack[-1].context | {f"<{tag}>"} if tag in BLOCK_TAGS else state.stack[-1].context
-        if rest and tag in BLOCK_TAGS:
-            names = " ".join("".join(n) for n in _NAMES.findall(rest))
-            context |= set(_WORD.findall(_CAMEL.sub(" ", names).lower()))
-            if _HIDDEN.search(rest):
-                context |= {"hidden"}
-        state.stack.append(_Open(tag, context))
+        context = state.stack[-1].context
+        if tag in BLOCK_TAGS:
+            own = {f"<{tag}>"}
+            if rest:
+                found = " ".join("".join(n) for n in _NAMES.findall(rest))
+                own.update(_WORD.findall(_CAMEL.sub(" ", found).lower()))
+                if _HIDDEN.search(rest):
+                    own.add("hidden")
+            own = {n for n in own if n not in context and (names is None or n in names)}
+            context = context | own if own else context
+        state.open(tag, context)
     state.end_block()
     return state.blocks
 
@@ -269,7 +286,7 @@ def train_model(seed: int = 5) -> ChainField:
 
 def main_text(page: str | None, model: ChainField) -> str:
     """Main blocks of a page, one per line."""
-    blocks = leaf_blocks(page)
+    blocks = leaf_blocks(page, model.weights)
     return "\n".join(b.text for b, main in zip(blocks, model.decode(features(blocks))) if main)
 
 

@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadcurve.llm.columns import set_aside
 from loadcurve.llm.words import SHINGLE_WORDS, Words, batches, encode, key_without_id, mix
 from loadcurve.session import checkpoint_dir, ship_library
 
@@ -214,8 +215,9 @@ def keep_passing_documents(docs: DataFrame, labels: DataFrame, stratum: str = "l
 
     Rows sharing a doc_id fail together; rows without one are judged one by one.
     """
-    keyed = docs.withColumn("_row", key_without_id(*[c for c in (stratum,) if c in docs.columns], "text"))
+    packed, restore = set_aside(docs, ("doc_id", "text", stratum))
+    keyed = packed.withColumn("_row", key_without_id(*[c for c in (stratum,) if c in docs.columns], "text"))
     failed = apply_quality_rules(keyed, labels, stratum, carried=["_row"]).where("not kept")
     failed = failed.select(F.col("doc_id").alias("_id"), F.col("_row").alias("_failed")).distinct()
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("_row").eqNullSafe(F.col("_failed"))
-    return keyed.join(failed, same, "left_anti").drop("_row")
+    return restore(keyed.join(failed, same, "left_anti"))

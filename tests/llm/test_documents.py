@@ -192,3 +192,31 @@ def test_tables_without_or_with_one_row(make_docs, text):
         assert run(one).count() == 1
         if text is None:
             assert run(empty).count() == 0
+
+
+def test_other_columns_never_clash(spark, prose):
+    names = ["_id", "_row", "_gone", "_dropped", "_failed", "a.b", "count", "tokens", "none"]
+    rows = [(1, prose(1, 60), *range(9)), (2, prose(2, 60) + "\n" + prose(1, 60), *range(9)), (3, None, *range(9)), (4, "x", *range(9))]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", *names])
+    labels = spark.createDataFrame([(1, 1)], "doc_id long, quality int")
+    whole = {1: rows[0][1], 2: rows[1][1], 3: None, 4: "x"}
+    for stage, want in (
+        (lambda d: quality_rules.keep_passing_documents(d, labels), {1: whole[1], 2: whole[2]}),
+        (line_dedup.remove_repeated_lines, whole | {2: prose(2, 60)}),
+        (document_dedup.keep_one_of_each_group, whole),
+    ):
+        found = stage(docs)
+        assert found.columns == docs.columns
+        assert {r[0]: r[1] for r in found.collect()} == want
+        assert {tuple(r)[2:] for r in found.collect()} == {tuple(range(9))}
+
+
+def test_empty_tables_stay_empty(spark, make_docs):
+    empty = make_docs({1: "x"}).where("doc_id < 0")
+    labels = spark.createDataFrame([(1, 1)], "doc_id long, quality int")
+    held = empty.selectExpr("*", "false as held_out")
+    assert language_model.score_texts(held).count() == 0
+    assert quality_rules.apply_quality_rules(empty, labels).count() == 0
+    for stage in (line_dedup.remove_repeated_lines, document_dedup.keep_one_of_each_group):
+        assert stage(empty).count() == 0
+    assert quality_rules.keep_passing_documents(empty, labels).count() == 0

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
+import time
 import zlib
 
 import numpy as np
@@ -98,6 +100,59 @@ def test_page_model_labels_pages_it_has_not_seen():
     assert right / total > 0.97
 
 
+def test_decoding_finds_the_best_of_all_labellings():
+    draw = np.random.default_rng(6)
+    for n in range(1, 9):
+        model = page_text.ChainField({str(i): tuple(draw.normal(0, 1, 2).tolist()) for i in range(12)}, draw.normal(0, 1, (2, 2)))
+        rows = [[str(i) for i in draw.integers(0, 12, 3)] for _ in range(n)]
+
+        def score(labels):
+            own = sum(model.weights[f][label] for row, label in zip(rows, labels) for f in row)
+            return own + sum(model.moves[a, b] for a, b in zip(labels, labels[1:]))
+
+        best = max(itertools.product((0, 1), repeat=n), key=score)
+        assert [int(x) for x in model.decode(rows)] == list(best)
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<a " * 330_000,
+        "<a title='x' b=\"" * 60_000,
+        "<div>" * 80_000 + "</b>" * 150_000,
+        "<p><div>" + "<b>" * 160_000 + "<p></p>" * 70_000,
+        "".join(f"<div class={'abcdefgh'[i % 8] * (i % 500 + 1)}>x" for i in range(4_000)),
+        "<" * 1_000_000,
+    ],
+    ids=["unclosed tags", "unclosed quotes", "stray end tags", "deep inline", "deep classes", "brackets"],
+)
+def test_malformed_pages_take_time_in_proportion_to_their_length(page):
+    started = time.process_time()
+    page_text.leaf_blocks(page, {"<div>", "a"})
+    assert time.process_time() - started < 8  # well over what they take; minutes, if the work were quadratic
+
+
+@needs_tokenizers
+def test_vocabulary_is_read_once_per_worker(monkeypatch):
+    with open(tokenizer_file("byte_bpe_multi_50k.tiktoken"), "rb") as file:
+        ranks = b"\n".join(file.read().splitlines()[:300])
+    first = byte_bpe.worker_codec(ranks)
+    assert byte_bpe.worker_codec(bytes(ranks)) is first
+    assert byte_bpe.worker_codec(ranks + b"\n") is not first
+
+
+def test_no_tokens_pages_or_vectors_from_empty_tables(spark, make_docs):
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    vectors = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
+    assert page_text.extract_main_text(pages).count() == 0
+    assert vector_graph.near_duplicate_vectors(vectors).count() == 0
+    if "TOKENIZER_DIR" in os.environ:
+        empty = make_docs({1: "x"}).where("doc_id < 0")
+        assert packing.pack_documents(empty, tokenizer_file("byte_bpe_50k.json")).count() == 0
+        assert token_counts.count_tokens(empty, tokenizer_file("word_bpe_49k.json")).count() == 0
+        assert byte_bpe.encode_and_decode(empty, tokenizer_file("byte_bpe_multi_50k.tiktoken")).count() == 0
+
+
 def test_main_text_of_odd_pages(spark):
     body = "A first sentence of the article that says something of use to readers. " * 3
     pages = {
