@@ -220,3 +220,18 @@ def test_empty_tables_stay_empty(spark, make_docs):
     for stage in (line_dedup.remove_repeated_lines, document_dedup.keep_one_of_each_group):
         assert stage(empty).count() == 0
     assert quality_rules.keep_passing_documents(empty, labels).count() == 0
+
+
+def test_lines_that_share_a_passage_are_not_compared_in_pairs(make_docs, prose, monkeypatch):
+    compared = []
+    similar = line_dedup._similar
+
+    def count(pairs, *rest):
+        compared.append(pairs.count())
+        return similar(pairs, *rest)
+
+    monkeypatch.setattr(line_dedup, "_similar", count)
+    passage, n = prose(9, 14), 150
+    texts = {i: f"{prose(100 + i, 30)} {passage} {prose(500 + i, 20)}" for i in range(n)} | {999: prose(100, 30) + f" {passage} " + prose(500, 20)}
+    assert [(r.doc_id, r.earlier_doc_id) for r in line_dedup.repeated_lines(make_docs(texts)).collect()] == [(999, 0)]
+    assert sum(compared) <= n  # of some 11,000 pairs
