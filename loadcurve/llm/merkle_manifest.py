@@ -28,21 +28,22 @@ FAN_OUT = 3
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 #: Runs are broadcast if they cover more leaves than an even share of this many runs
 #: would; so a level has fewer of them than this, and all levels about half as many again.
-WIDE_RUNS = 100_000
+WIDE_RUNS = 40_000
 
 _ROW_BITS = 33
 _LEVEL = 1 << 54  # a run's key is its level times this, plus its place among all leaves
 _TOP = 64  # levels of the tree over the sources start here
 
-CLIMB_SQL = """
+# One step up: the node at ``place`` among ``digests`` is ``folded`` into its run.
+_FOLD = "unhex(sha2(lower(hex(overlay(digests PLACING folded FROM 32 * place + 1 FOR 32))), 256))"
+_SIBLINGS = "concat(substring(digests, 1, 32 * place), substring(digests, 32 * place + 33))"
+
+CLIMB_SQL = f"""
 WITH RECURSIVE climb(leaf, level, run, place, folded, siblings, subroot) AS (
-    SELECT leaf, level, run, place, folded, siblings, subroot FROM {start}
+    SELECT leaf, level, run, place, folded, siblings, subroot FROM {{start}}
     UNION ALL
-    SELECT c.leaf, c.level + 1, r.above, r.above_place,
-           unhex(sha2(lower(hex(overlay(r.digests PLACING c.folded FROM 32 * c.place + 1 FOR 32))), 256)),
-           concat(substring(r.digests, 1, 32 * c.place), substring(r.digests, 32 * c.place + 33)),
-           r.subroot
-    FROM climb c JOIN {runs} r ON c.run = r.run)
+    SELECT leaf, level + 1, above, above_place, {_FOLD}, {_SIBLINGS}, run_subroot
+    FROM climb JOIN {{runs}} USING (run))
 SELECT * FROM climb
 """
 
@@ -115,6 +116,39 @@ def _link(level: int, above: str, above_place: str) -> list[Column]:
     ]
 
 
+def _in_order(nodes: Column) -> Column:
+    """The digests of a run in one piece, from structs of place and digest."""
+    return F.aggregate(F.sort_array(nodes), F.lit(b""), lambda a, c: F.concat(a, c["digest"]))
+
+
+def _start(nodes: DataFrame) -> DataFrame:
+    """Every leaf after its first step, which a window over its run gives without a join.
+
+    The only leaf of a source takes no step: it is the subroot.
+    """
+    run = Window.partitionBy("first", F.floor(F.col("i") / FAN_OUT))
+    first_run = nodes.select(
+        "*",
+        _in_order(F.collect_list(F.struct("i", "digest")).over(run)).alias("digests"),
+        (F.col("i") % FAN_OUT).cast("int").alias("place"),
+        F.col("presented").alias("folded"),
+    )
+    stepped = first_run.select(
+        "leaf",
+        (F.col("n") > 1).cast("int").alias("level"),
+        F.when(F.col("n") > 1, F.expr(_FOLD)).otherwise(F.col("folded")).alias("folded"),
+        F.expr(_SIBLINGS).alias("siblings"),
+        F.when(F.col("n") <= FAN_OUT, F.when(F.col("n") > 1, _digest(_hex(F.col("digests")))).otherwise(F.col("digest"))).alias("subroot"),
+        "first",
+        F.floor(F.col("i") / FAN_OUT).alias("i"),
+        F.ceil(F.col("n") / FAN_OUT).alias("n"),
+        "up",
+        "up_place",
+    )
+    above, above_place = _link(2, "up", "up_place")
+    return stepped.select("leaf", "level", above.alias("run"), above_place.alias("place"), "folded", "siblings", "subroot")
+
+
 def _build(nodes: DataFrame, level: int, within_source: bool) -> tuple[list[DataFrame], DataFrame]:
     """Runs of every level above ``nodes``, and the last node of each tree.
 
@@ -126,12 +160,10 @@ def _build(nodes: DataFrame, level: int, within_source: bool) -> tuple[list[Data
     while largest > 1:
         level, largest = level + 1, -(-largest // FAN_OUT)
         last.append(nodes.where("n = 1"))
-        in_order = F.sort_array(F.collect_list(F.struct("i", "digest")))
-        children = F.aggregate(in_order, F.lit(b""), lambda a, c: F.concat(a, c["digest"]))
         built = (
             nodes.where("n > 1")
             .groupBy("first", F.floor(F.col("i") / FAN_OUT).alias("i"), F.ceil(F.col("n") / FAN_OUT).alias("n"), "up", "up_place")
-            .agg(children.alias("digests"), F.sum("leaves").alias("leaves"))
+            .agg(_in_order(F.collect_list(F.struct("i", "digest"))).alias("digests"), F.sum("leaves").alias("leaves"))
             .withColumn("digest", _digest(_hex(F.col("digests"))))
             .checkpoint()
         )
@@ -142,7 +174,7 @@ def _build(nodes: DataFrame, level: int, within_source: bool) -> tuple[list[Data
                 "digests",
                 above.alias("above"),
                 above_place.alias("above_place"),
-                (F.when(F.col("n") == 1, F.col("digest")) if within_source else F.lit(None).cast("binary")).alias("subroot"),
+                (F.when(F.col("n") == 1, F.col("digest")) if within_source else F.lit(None).cast("binary")).alias("run_subroot"),
                 "leaves",
             )
         )
@@ -216,22 +248,13 @@ def verify_documents(docs: DataFrame, presented: Column | None = None) -> DataFr
     upper, root = _build(tops, _TOP, within_source=False)
     root = root.select(_hex(F.col("digest"))).first()
 
-    run, place = _link(1, "up", "up_place")
-    start = nodes.select(
-        "leaf",
-        F.lit(0).alias("level"),
-        run.alias("run"),
-        place.alias("place"),
-        F.col("presented").alias("folded"),
-        F.lit(b"").alias("siblings"),
-        F.when(F.col("n") == 1, F.col("digest")).alias("subroot"),
-    )
+    start, runs = _start(nodes), lower[1:] + upper  # every leaf has taken its first step
     with _every_row_climbs(spark):
-        if lower or upper:
+        if runs:
             table = scratch_path(spark, "hash-tree-runs")
-            reduce(DataFrame.unionByName, lower + upper).write.parquet(table)
+            reduce(DataFrame.unionByName, runs).write.parquet(table)
             runs, least = spark.read.parquet(table), total / WIDE_RUNS
-            if least > FAN_OUT:
+            if least > FAN_OUT**2:  # what the lowest runs here cover
                 start = _climb(spark, start, runs.where(F.col("leaves") <= least)).checkpoint()
                 runs = runs.where(F.col("leaves") > least)
             start = _climb(spark, start, F.broadcast(runs))

@@ -62,7 +62,7 @@ def documents():
     return rows + [(100, "s1", "en", 0, "again"), (101, "s1", "en", 1, "text 1\nof 1")]
 
 
-@pytest.mark.parametrize("wide", [100_000, 6])
+@pytest.mark.parametrize("wide", [40_000, 4])
 def test_manifest_matches_a_plain_tree(spark, monkeypatch, wide):
     monkeypatch.setattr(merkle_manifest, "WIDE_RUNS", wide)
     rows = documents()
