@@ -1,12 +1,20 @@
-"""Near-duplicate vectors by exact comparison within reach.
+"""Near-duplicate vectors by range search on a pruned neighbour graph.
 
 Vectors of one label are spread over cells around centres fitted on a bounded
-sample; each belongs to its nearest centre. A vector is compared with all
-vectors of every cell that can hold a partner. Which cells can follows from the
-planes halfway between centres: a partner in another cell lies beyond such a
-plane, and no farther from the vector than the limit allows. So every link is
-found, also where a large group is split over many cells. Similarities are
-computed in double precision.
+sample. Each vector belongs to its nearest cell and also takes part in the next
+one, so cells overlap. Within a shard of a cell, robust pruning links every
+vector to near neighbours that lie in different directions; the lists that a
+vector gets from its cells are united.
+
+A vector searches every cell that can hold a partner. Which cells can follows
+from the planes halfway between centres: a partner in another cell lies beyond
+such a plane, and no farther from the vector than the limit allows. A search
+starts at the medoid of a shard, walks toward the vector, and then widens until
+it has passed everything in range. Links are confirmed in double precision.
+
+Vectors whose id is divisible by AUDIT_EVERY are also compared with all vectors
+in reach, which measures the recall of the search. Where the audit finds that a
+search lost a link, that task's vectors are all compared exactly instead.
 """
 
 from __future__ import annotations
@@ -18,7 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadcurve.llm.components import connected_components
@@ -30,7 +38,16 @@ CELL_VECTORS = 2_000
 MAX_CELLS = 4_096
 SAMPLE_PER_CELL = 32
 SHARD_VECTORS = 4_000
-_QUERIES = 512
+#: Links that pruning keeps per vector and shard, chosen among the nearest and some far vectors.
+DEGREE = 24
+NEAR_CANDIDATES, FAR_CANDIDATES = 96, 32
+#: A candidate is pruned if a kept neighbour is closer to it by this factor than the vector is.
+SPREAD = 1.2
+#: Vectors that a search keeps in view while it has found nothing in range.
+BEAM = 8
+AUDIT_EVERY = 100
+_QUERIES = 256
+_PAIRS = 200_000
 _CELL = ["label", "dim", "cell"]
 
 
@@ -83,7 +100,10 @@ def fit_centres(sample: np.ndarray, cells: int, rounds: int = 8) -> np.ndarray:
 
 
 def cells_in_reach(units: np.ndarray, centres: np.ndarray, limit: float) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Own cell of every vector, and all cells that can hold a vector with a cosine of at least ``limit``."""
+    """The nearest and next nearest cell of every vector, and all cells that can hold a partner.
+
+    A partner has a cosine of at least ``limit``.
+    """
     reach = math.sqrt(1 - limit**2) if 0 < limit < 1 else float(limit <= 0)
     own, cells = [], []
     for at in range(0, len(units), _QUERIES):
@@ -92,7 +112,7 @@ def cells_in_reach(units: np.ndarray, centres: np.ndarray, limit: float) -> tupl
         apart = np.sqrt(np.maximum(2 - 2 * centres[home] @ centres.T, 0))
         # The distance to the plane between two centres, times the distance of the centres.
         beyond = close[np.arange(len(home)), home][:, None] - close
-        own.append(home)
+        own.append(np.argsort(-close, axis=1, kind="stable")[:, :2])
         cells += [np.flatnonzero(row) for row in beyond <= reach * apart + 1e-6]
     return np.concatenate(own), cells
 
@@ -109,22 +129,99 @@ def _join(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         root = lower
 
 
-def compare(task: pd.DataFrame, limit: float) -> pd.DataFrame:
-    """Links of the asking vectors to the members of a task, and one vector near each of both.
+def pruned_neighbours(units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Both ends of the links of a robust-pruned graph, each link in both directions."""
+    n = len(units)
+    nearest = min(NEAR_CANDIDATES, n - 1)
+    starts, ends = [], []
+    for at in range(0, n if n > 1 else 0, _QUERIES):
+        own = np.arange(at, min(at + _QUERIES, n))
+        close = units[own] @ units.T
+        close[np.arange(len(own)), own] = -np.inf
+        near = np.argpartition(close, n - nearest, axis=1)[:, n - nearest :]
+        # Far vectors, different ones for each row, keep the graph in one piece.
+        far = (own[:, None] * 7919 + np.arange(1, FAR_CANDIDATES + 1) * (n // FAR_CANDIDATES + 1)) % n
+        candidates = np.concatenate([near, far], axis=1)
+        left = np.take_along_axis(close, candidates, axis=1)
+        among = units[candidates]
+        among = among @ among.transpose(0, 2, 1)
+        apart, rows = 1 - left, np.arange(len(own))
+        for _ in range(DEGREE):
+            pick = left.argmax(1)
+            open_rows = left[rows, pick] > -np.inf
+            if not open_rows.any():
+                break
+            starts.append(own[open_rows])
+            ends.append(candidates[rows, pick][open_rows])
+            left[SPREAD**2 * (1 - among[rows, pick]) <= apart] = -np.inf
+            left[rows, pick] = -np.inf
+    if not starts:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    a, b = np.concatenate(starts), np.concatenate(ends)
+    links = np.unique(np.concatenate([a * n + b, b * n + a]))
+    return links // n, links % n
+
+
+def build_graph(shard: pd.DataFrame) -> pd.DataFrame:
+    """node and its neighbours, for the vectors of a shard that have any."""
+    ids = shard["node"].to_numpy()
+    a, b = pruned_neighbours(_matrix(shard["unit"]))
+    nodes, first = np.unique(a, return_index=True)
+    lists = np.split(ids[b], first[1:]) if len(nodes) else []
+    return pd.DataFrame({"node": ids[nodes], "neighbours": pd.Series(lists, dtype=object)})
+
+
+def _adjacency(ids: np.ndarray, neighbours: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+    """Offsets and places of each vector's neighbours, without those that lie in other shards."""
+    lists = [() if x is None else x for x in neighbours]
+    owner = np.repeat(np.arange(len(ids)), [len(x) for x in lists])
+    place = pd.Index(ids).get_indexer(np.concatenate([np.zeros(0, np.int64), *lists]).astype(np.int64))
+    owner, place = owner[place >= 0], place[place >= 0]
+    return np.append(0, np.cumsum(np.bincount(owner, minlength=len(ids)))), place
 
-    Pairs are folded into counts and joined groups block by block.
+
+def range_search(
+    queries: np.ndarray, units: np.ndarray, graph: tuple[np.ndarray, np.ndarray], limit: float
+) -> np.ndarray:
+    """Cosine of each query with every vector its search met, and -inf for the others.
+
+    A search follows the neighbours of the BEAM closest vectors met so far and
+    of all vectors within twice the range, until none of these is left.
     """
-    asks = task["asks"].to_numpy()
-    asking, members = task[asks], task[~asks]
-    if asking.empty or members.empty:
-        return pd.DataFrame({"node": [], "links": [], "near": []}, dtype=np.int64)
-    queries, units = _matrix(asking["unit"]), _matrix(members["unit"])
-    own, ids = asking["node"].to_numpy(), members["node"].to_numpy()
-    copies = members["copies"].to_numpy(np.float64)
-    links, near, root = np.zeros(len(own), np.int64), own.copy(), np.arange(len(ids))
-    for at in range(0, len(own), _QUERIES):
-        block = slice(at, at + _QUERIES)
-        close = (queries[block] @ units.T >= limit) & (own[block, None] != ids)
+    offsets, places = graph
+    middle = units.mean(0)
+    met = np.full((len(queries), len(units)), -np.inf)
+    followed, fresh = np.zeros(met.shape, bool), np.zeros(met.shape, bool)
+    fresh[:, (units @ middle).argmax()] = True
+    beam = min(BEAM, len(units))
+    while fresh.any():
+        q, m = np.nonzero(fresh)
+        for at in range(0, len(q), _PAIRS):
+            a, b = q[at : at + _PAIRS], m[at : at + _PAIRS]
+            met[a, b] = np.einsum("ij,ij->i", queries[a], units[b])
+        bar = np.partition(met, len(units) - beam, axis=1)[:, len(units) - beam]
+        follow = (met >= np.minimum(bar, 2 * limit - 1)[:, None]) & (met > -np.inf) & ~followed
+        followed |= follow
+        fresh[:] = False
+        q, m = np.nonzero(follow)
+        step = max(1, _PAIRS // (4 * DEGREE))
+        for at in range(0, len(q), step):
+            a, b = q[at : at + step], m[at : at + step]
+            many = offsets[b + 1] - offsets[b]
+            skip = np.repeat(offsets[b] - np.cumsum(many) + many, many)
+            fresh[np.repeat(a, many), places[skip + np.arange(len(skip))]] = True
+        fresh &= met == -np.inf
+    return met
+
+
+def _fold(closeness: Iterator[np.ndarray], own: np.ndarray, members: pd.DataFrame, limit: float) -> pd.DataFrame:
+    """node, links and near from blocks of cosines, folded into counts and joined groups block by block."""
+    ids, copies, at_home = members["node"].to_numpy(), members["copies"].to_numpy(np.float64), members["home"].to_numpy()
+    links, near, root, at = np.zeros(len(own), np.int64), own.copy(), np.arange(len(ids)), 0
+    for cosines in closeness:
+        block = slice(at, at + len(cosines))
+        # A vector that takes part in two cells counts in its own one.
+        close = (cosines >= limit) & (own[block, None] != ids) & at_home
         links[block] = close @ copies
         linked = np.flatnonzero(close.any(1))
         to = close[linked].argmax(1)
@@ -132,40 +229,83 @@ def compare(task: pd.DataFrame, limit: float) -> pd.DataFrame:
         # Of the other links, only those between groups not joined yet matter.
         q, other = np.nonzero(close[linked] & (root != root[to][:, None]))
         root = _join(root, root[to[q]], root[other])
-    found = pd.DataFrame(
+        at += len(cosines)
+    return pd.DataFrame(
         {"node": np.append(own, ids), "links": np.append(links, np.zeros_like(ids)), "near": np.append(near, ids[root])}
     )
-    return found[found["node"] != found["near"]]
 
 
-def comparison_tasks(placed: DataFrame) -> DataFrame:
+def find_links(task: pd.DataFrame, limit: float) -> pd.DataFrame:
+    """Links of the asking vectors to the members of a task, and one vector near each of both.
+
+    ``audited`` is how many links an audited vector has by comparison with all
+    members, and ``held`` how many of them the search found.
+    """
+    asks = task["asks"].to_numpy()
+    asking, members = task[asks], task[~asks]
+    if asking.empty or members.empty:
+        return pd.DataFrame({c: [] for c in ("node", "links", "near", "audited", "held")}, dtype=np.int64)
+    queries, units = _matrix(asking["unit"]), _matrix(members["unit"])
+    own, audit = asking["node"].to_numpy(), np.flatnonzero(asking["audit"])
+    blocks = [queries[at : at + _QUERIES] for at in range(0, len(own), _QUERIES)]
+    graph = _adjacency(members["node"].to_numpy(), members["neighbours"])
+    found = _fold((range_search(b, units, graph, limit) for b in blocks), own, members, limit)
+    found["audited"] = found["held"] = 0
+    if len(audit):
+        exact = _fold((queries[a : a + 1] @ units.T for a in audit), own[audit], members, limit)["links"]
+        real, held = exact.to_numpy()[: len(audit)], found["links"].to_numpy()[audit]
+        if (held < real).any():
+            found = _fold((b @ units.T for b in blocks), own, members, limit).assign(audited=0, held=0)
+        found.loc[audit, "audited"], found.loc[audit, "held"] = real, np.minimum(real, held)
+    return found[(found["node"] != found["near"]) | (found["audited"] > 0)]
+
+
+def _parts(name: str) -> Column:
+    return F.ceil(F.count("*") / SHARD_VECTORS).cast("int").alias(name)
+
+
+def _part(count: str) -> Column:
+    return F.pmod(F.xxhash64("node"), F.col(count)).cast("int")
+
+
+def cell_members(placed: DataFrame) -> DataFrame:
+    """The vectors of each cell, cut into shards of about SHARD_VECTORS; ``home`` marks a vector's own cell."""
+    members = placed.select("*", F.posexplode("cells").alias("place", "cell")).withColumn("home", F.col("place") == 0)
+    cuts = members.groupBy(*_CELL).agg(_parts("shards"))
+    return members.join(cuts, _CELL).withColumn("shard", _part("shards"))
+
+
+def search_tasks(placed: DataFrame, graph: DataFrame) -> DataFrame:
     """Each shard of a cell's vectors with each block of the vectors that have the cell in reach.
 
     Both sides are cut into parts of about SHARD_VECTORS, so a task stays small
     however many vectors a cell holds or attracts.
     """
-    parts = lambda name: F.ceil(F.count("*") / SHARD_VECTORS).cast("int").alias(name)
-    asking = placed.withColumn("cell", F.explode("reach"))
-    # Every cell that holds a vector is in that vector's own reach.
-    cuts = placed.groupBy(*_CELL).agg(parts("shards")).join(asking.groupBy(*_CELL).agg(parts("blocks")), _CELL)
-    part = lambda count: F.pmod(F.xxhash64("node"), F.col(count)).cast("int")
+    members, asking = cell_members(placed), placed.withColumn("cell", F.explode("reach"))
     every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-    columns = [*_CELL, "shard", "block", "node", "copies", "unit", "asks"]
-    members = placed.join(cuts, _CELL).withColumn("shard", part("shards")).withColumn("block", every("blocks"))
-    asking = asking.join(cuts, _CELL).withColumn("block", part("blocks")).withColumn("shard", every("shards"))
+    blocks = asking.groupBy(*_CELL).agg(_parts("blocks"))
+    # Every cell that holds a vector is in that vector's own reach, or in that of the vectors at home there.
+    shards = members.groupBy(*_CELL).agg(F.first("shards").alias("shards"))
+    columns = [*_CELL, "shard", "block", "node", "copies", "unit", "audit", "home", "neighbours", "asks"]
+    members = members.join(blocks, _CELL).withColumn("block", every("blocks")).join(graph, "node", "left")
+    asking = asking.join(blocks.join(shards, _CELL), _CELL).withColumn("block", _part("blocks"))
+    asking = asking.withColumn("shard", every("shards")).withColumn("home", F.lit(False))
+    asking = asking.withColumn("neighbours", F.lit(None).cast("array<bigint>"))
     return members.withColumn("asks", F.lit(False)).select(*columns).unionByName(
         asking.withColumn("asks", F.lit(True)).select(*columns)
     )
 
 
 def near_duplicate_vectors(vectors: DataFrame, limit: float = MIN_COSINE) -> DataFrame:
-    """vec_id, n_links, component_id and kept of every row of ``vectors``.
+    """vec_id, n_links, component_id, kept and recall of every row of ``vectors``.
 
     Vectors link when their labels are equal and their cosine is at least
     ``limit``; component_id is the smallest vec_id reachable. Vectors with a null
     label, and vectors that are null, empty, zero or hold a null or non-finite
     component, link with nothing, as do vectors of different lengths. Repeated
-    rows count as different vectors.
+    rows count as different vectors. ``recall`` is one value for the table: the
+    share of the audited vectors' links that the graph search found by itself,
+    null if they have none.
     """
     spark = vectors.sparkSession
     checkpoint_dir(spark)
@@ -174,7 +314,8 @@ def near_duplicate_vectors(vectors: DataFrame, limit: float = MIN_COSINE) -> Dat
     usable = rows.where("unit is not null and label is not null")
     # Equal vectors are one node that carries their number.
     nodes = usable.groupBy("label", "dim", "same").agg(
-        F.min("row").alias("node"), F.count("*").alias("copies"), F.first("unit").alias("unit")
+        F.min("row").alias("node"), F.count("*").alias("copies"), F.first("unit").alias("unit"),
+        F.coalesce(F.max(F.pmod("vec_id", F.lit(AUDIT_EVERY)) == 0), F.lit(False)).alias("audit"),
     ).checkpoint()
 
     total = nodes.count()
@@ -191,24 +332,36 @@ def near_duplicate_vectors(vectors: DataFrame, limit: float = MIN_COSINE) -> Dat
 
     def assign(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
-            part["cell"], part["reach"] = 0, [[0]] * len(part)
+            part["cells"], part["reach"] = [[0]] * len(part), [[0]] * len(part)
             for key, own in part.groupby(["label", "dim"]):
                 known = shared.value.get(key)
                 if known is not None and len(known) > 1:
-                    home, cells = cells_in_reach(_matrix(own["unit"]), known, limit)
-                    part.loc[own.index, "cell"] = home
-                    part.loc[own.index, "reach"] = pd.Series(cells, own.index)
+                    home, reach = cells_in_reach(_matrix(own["unit"]), known, limit)
+                    part.loc[own.index, "cells"] = pd.Series(list(home), own.index)
+                    part.loc[own.index, "reach"] = pd.Series(reach, own.index)
             yield part
 
     label_type = rows.schema["label"].dataType.simpleString()
-    columns = f"label {label_type}, dim int, node long, copies long, unit binary, cell int, reach array<int>"
-    placed = nodes.select("label", "dim", "node", "copies", "unit").mapInPandas(assign, columns).checkpoint()
+    key = f"label {label_type}, dim int, node long, copies long, unit binary, audit boolean"
+    placed = (
+        nodes.select("label", "dim", "node", "copies", "unit", "audit")
+        .mapInPandas(assign, f"{key}, cells array<int>, reach array<int>")
+        .checkpoint()
+    )
+    graph = (
+        cell_members(placed).select(*_CELL, "shard", "node", "unit")
+        .groupBy(*_CELL, "shard")
+        .applyInPandas(build_graph, "node long, neighbours array<long>")
+        .groupBy("node")
+        .agg(F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"))
+    )
     found = (
-        comparison_tasks(placed)
+        search_tasks(placed, graph)
         .groupBy(*_CELL, "shard", "block")
-        .applyInPandas(lambda task: compare(task, limit), "node long, links long, near long")
+        .applyInPandas(lambda task: find_links(task, limit), "node long, links long, near long, audited long, held long")
         .checkpoint()
     )
+    recall = found.agg((F.sum("held") / F.nullif(F.sum("audited"), F.lit(0))).alias("recall")).first()["recall"]
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
     groups = connected_components(found.select("node", "near"))
     answer = (
@@ -222,4 +375,6 @@ def near_duplicate_vectors(vectors: DataFrame, limit: float = MIN_COSINE) -> Dat
         "vec_id",
         F.coalesce(F.col("links") + F.col("copies") - 1, F.lit(0)).cast("long").alias("n_links"),
         F.when(F.col("group").isNull(), F.col("vec_id")).otherwise(F.col("lowest")).alias("component_id"),
-    ).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+    ).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id"))).withColumn(
+        "recall", F.lit(recall).cast("double")
+    )

@@ -9,6 +9,7 @@ import time
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from loadcurve.llm import byte_bpe, packing, page_text, token_counts, vector_graph
@@ -208,8 +209,39 @@ def test_a_large_group_keeps_all_links_over_many_cells(spark, monkeypatch):
 def test_no_comparison_task_outgrows_its_bound(spark, monkeypatch):
     monkeypatch.setattr(vector_graph, "SHARD_VECTORS", 200)
     one_cell = spark.range(2_000).selectExpr(
-        "1 as label", "16 as dim", "id as node", "1L as copies", "binary('') as unit", "0 as cell", "array(0) as reach"
+        "1 as label", "16 as dim", "id as node", "1L as copies", "binary('') as unit", "false as audit", "array(0) as cells", "array(0) as reach"
     )
-    tasks = vector_graph.comparison_tasks(one_cell).groupBy("cell", "shard", "block").count().collect()
+    graph = spark.createDataFrame([], "node long, neighbours array<long>")
+    tasks = vector_graph.search_tasks(one_cell, graph).groupBy("cell", "shard", "block").count().collect()
     assert len(tasks) == 100
     assert max(t["count"] for t in tasks) < 1.5 * (200 + 200)
+
+
+def test_range_search_on_the_pruned_graph_finds_what_comparison_finds():
+    draw = np.random.default_rng(3)
+    groups = np.repeat(draw.normal(size=(150, 32)), 10, axis=0)
+    crowd = np.repeat(draw.normal(size=(1, 32)), 700, axis=0)
+    values = np.concatenate([groups, crowd, draw.normal(size=(800, 32))])
+    values += draw.normal(size=values.shape) * 0.08
+    units = values / np.linalg.norm(values, axis=1)[:, None]
+    a, b = vector_graph.pruned_neighbours(units)
+    assert len(a) < 3 * vector_graph.DEGREE * len(units)
+    graph = np.append(0, np.cumsum(np.bincount(a, minlength=len(units)))), b
+    met = np.concatenate([vector_graph.range_search(units[at : at + 256], units, graph, 0.98) for at in range(0, len(units), 256)])
+    real = units @ units.T >= 0.98
+    assert (met >= 0.98).sum() >= 0.99 * real.sum()
+    assert not ((met >= 0.98) & ~real).any()
+    # Vectors outside the crowd meet only part of the table.
+    assert np.isfinite(met[:1_000]).mean() < 0.6
+
+
+def test_a_search_that_loses_links_is_replaced_by_comparison(spark, monkeypatch):
+    draw = np.random.default_rng(5)
+    values = draw.normal(size=16) + draw.normal(size=(300, 16)) * 0.02
+    task = pd.DataFrame({"node": np.arange(300), "copies": 1, "unit": [(v / np.linalg.norm(v)).tobytes() for v in values]})
+    task = task.assign(audit=task["node"] % 100 == 0, home=True, neighbours=None)
+    both = pd.concat([task.assign(asks=True), task.assign(asks=False)], ignore_index=True)
+    # Without any neighbours a search ends at the medoid.
+    found = vector_graph.find_links(both, 0.98)
+    assert found["links"].sum() == 300 * 299
+    assert found["held"].sum() < 0.1 * found["audited"].sum()
