@@ -9,8 +9,8 @@ vector gets from its cells are united.
 A vector searches every cell that can hold a partner. Which cells can follows
 from the planes halfway between centres: a partner in another cell lies beyond
 such a plane, and no farther from the vector than the limit allows. A search
-starts at the medoid of a shard, walks toward the vector, and then widens until
-it has passed everything in range. Links are confirmed in double precision.
+starts at the closest medoid of a shard, walks toward the vector, and then widens
+until it has passed everything in range. Links are confirmed in double precision.
 
 Vectors whose id is divisible by AUDIT_EVERY are also compared with all vectors
 in reach, which measures the recall of the search. Where the audit finds that a
@@ -180,48 +180,75 @@ def _adjacency(ids: np.ndarray, neighbours: pd.Series) -> tuple[np.ndarray, np.n
     return np.append(0, np.cumsum(np.bincount(owner, minlength=len(ids)))), place
 
 
+def medoids(units: np.ndarray) -> np.ndarray:
+    """Places of vectors in the middle of the groups that a table of vectors falls into."""
+    centres = fit_centres(units, math.ceil(math.sqrt(len(units))), rounds=2)
+    return np.unique((units @ centres.T).argmax(0))
+
+
+def _new_pairs(keys: np.ndarray, seen: np.ndarray, mark: np.ndarray) -> np.ndarray:
+    """The distinct ``keys`` not seen before, in their order; they count as seen from now on."""
+    keys = keys[~seen[keys]]
+    order = np.arange(len(keys), dtype=mark.dtype)
+    mark[keys] = order
+    keys = keys[mark[keys] == order]
+    seen[keys] = True
+    return keys
+
+
 def range_search(
-    queries: np.ndarray, units: np.ndarray, graph: tuple[np.ndarray, np.ndarray], limit: float
-) -> np.ndarray:
-    """Cosine of each query with every vector its search met, and -inf for the others.
+    queries: np.ndarray, units: np.ndarray, graph: tuple[np.ndarray, np.ndarray], entries: np.ndarray, limit: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a query and a vector with a cosine of at least ``limit`` that the searches met.
 
-    A search follows the neighbours of the BEAM closest vectors met so far and
-    of all vectors within twice the range, until none of these is left.
+    A search starts at the entry closest to its query. It follows the neighbours
+    of the BEAM closest vectors met so far and of all vectors within twice the
+    range, until none of these is left. Links are confirmed in double precision.
     """
     offsets, places = graph
-    middle = units.mean(0)
-    met = np.full((len(queries), len(units)), -np.inf)
-    followed, fresh = np.zeros(met.shape, bool), np.zeros(met.shape, bool)
-    fresh[:, (units @ middle).argmax()] = True
-    beam = min(BEAM, len(units))
-    while fresh.any():
-        q, m = np.nonzero(fresh)
-        for at in range(0, len(q), _PAIRS):
-            a, b = q[at : at + _PAIRS], m[at : at + _PAIRS]
-            met[a, b] = np.einsum("ij,ij->i", queries[a], units[b])
-        bar = np.partition(met, len(units) - beam, axis=1)[:, len(units) - beam]
-        follow = (met >= np.minimum(bar, 2 * limit - 1)[:, None]) & (met > -np.inf) & ~followed
-        followed |= follow
-        fresh[:] = False
-        q, m = np.nonzero(follow)
-        step = max(1, _PAIRS // (4 * DEGREE))
+    n = len(units)
+    rough, asked = units.astype(np.float32), queries.astype(np.float32)
+    seen, mark = np.zeros(len(queries) * n, bool), np.empty(len(queries) * n, np.int32)
+    best = np.full((len(queries), BEAM), -np.inf, np.float32)
+    keys = _new_pairs(np.arange(len(queries)) * n + entries[(asked @ rough[entries].T).argmax(1)], seen, mark)
+    found = []
+    while len(keys):
+        q, m = np.divmod(keys, n)
+        close = np.empty(len(keys), np.float32)
+        for at in range(0, len(keys), _PAIRS):
+            part = slice(at, at + _PAIRS)
+            close[part] = np.einsum("ij,ij->i", asked[q[part]], rough[m[part]])
+        # Pairs come ordered by query, so each query's new cosines fill one row.
+        many = np.bincount(q, minlength=len(queries))
+        table = np.full((len(queries), BEAM + many.max()), -np.inf, np.float32)
+        table[:, :BEAM] = best
+        table[q, BEAM + np.arange(len(q)) - (np.cumsum(many) - many)[q]] = close
+        best = np.partition(table, table.shape[1] - BEAM, axis=1)[:, table.shape[1] - BEAM :]
+        found.append(keys[close >= limit - 1e-5])
+        follow = close >= np.minimum(best.min(1), 2 * limit - 1)[q]
+        q, m, step, fresh = q[follow], m[follow], max(1, _PAIRS // DEGREE), []
         for at in range(0, len(q), step):
             a, b = q[at : at + step], m[at : at + step]
             many = offsets[b + 1] - offsets[b]
             skip = np.repeat(offsets[b] - np.cumsum(many) + many, many)
-            fresh[np.repeat(a, many), places[skip + np.arange(len(skip))]] = True
-        fresh &= met == -np.inf
-    return met
-
-
-def _fold(closeness: Iterator[np.ndarray], own: np.ndarray, members: pd.DataFrame, limit: float) -> pd.DataFrame:
-    """node, links and near from blocks of cosines, folded into counts and joined groups block by block."""
+            fresh.append(_new_pairs(np.repeat(a * n, many) + places[skip + np.arange(len(skip))], seen, mark))
+        keys = np.concatenate(fresh) if fresh else keys[:0]
+    q, m = np.divmod(np.concatenate(found), n)
+    real = np.zeros(len(q), bool)
+    for at in range(0, len(q), _PAIRS):
+        part = slice(at, at + _PAIRS)
+        real[part] = np.einsum("ij,ij->i", queries[q[part]], units[m[part]]) >= limit
+    return q[real], m[real]
+
+
+def _fold(blocks: Iterator[np.ndarray], own: np.ndarray, members: pd.DataFrame) -> pd.DataFrame:
+    """node, links and near from a table of who is close to whom, folded into counts and groups block by block."""
     ids, copies, at_home = members["node"].to_numpy(), members["copies"].to_numpy(np.float64), members["home"].to_numpy()
     links, near, root, at = np.zeros(len(own), np.int64), own.copy(), np.arange(len(ids)), 0
-    for cosines in closeness:
-        block = slice(at, at + len(cosines))
+    for close in blocks:
+        block = slice(at, at + len(close))
         # A vector that takes part in two cells counts in its own one.
-        close = (cosines >= limit) & (own[block, None] != ids) & at_home
+        close = close & at_home & (own[block, None] != ids)
         links[block] = close @ copies
         linked = np.flatnonzero(close.any(1))
         to = close[linked].argmax(1)
@@ -229,7 +256,7 @@ def _fold(closeness: Iterator[np.ndarray], own: np.ndarray, members: pd.DataFram
         # Of the other links, only those between groups not joined yet matter.
         q, other = np.nonzero(close[linked] & (root != root[to][:, None]))
         root = _join(root, root[to[q]], root[other])
-        at += len(cosines)
+        at += len(close)
     return pd.DataFrame(
         {"node": np.append(own, ids), "links": np.append(links, np.zeros_like(ids)), "near": np.append(near, ids[root])}
     )
@@ -249,13 +276,20 @@ def find_links(task: pd.DataFrame, limit: float) -> pd.DataFrame:
     own, audit = asking["node"].to_numpy(), np.flatnonzero(asking["audit"])
     blocks = [queries[at : at + _QUERIES] for at in range(0, len(own), _QUERIES)]
     graph = _adjacency(members["node"].to_numpy(), members["neighbours"])
-    found = _fold((range_search(b, units, graph, limit) for b in blocks), own, members, limit)
+    entries = medoids(units)
+
+    def searched(block: np.ndarray) -> np.ndarray:
+        close = np.zeros((len(block), len(units)), bool)
+        close[range_search(block, units, graph, entries, limit)] = True
+        return close
+
+    found = _fold(map(searched, blocks), own, members)
     found["audited"] = found["held"] = 0
     if len(audit):
-        exact = _fold((queries[a : a + 1] @ units.T for a in audit), own[audit], members, limit)["links"]
+        exact = _fold((queries[a : a + 1] @ units.T >= limit for a in audit), own[audit], members)["links"]
         real, held = exact.to_numpy()[: len(audit)], found["links"].to_numpy()[audit]
         if (held < real).any():
-            found = _fold((b @ units.T for b in blocks), own, members, limit).assign(audited=0, held=0)
+            found = _fold((b @ units.T >= limit for b in blocks), own, members).assign(audited=0, held=0)
         found.loc[audit, "audited"], found.loc[audit, "held"] = real, np.minimum(real, held)
     return found[(found["node"] != found["near"]) | (found["audited"] > 0)]
 

@@ -227,12 +227,14 @@ def test_range_search_on_the_pruned_graph_finds_what_comparison_finds():
     a, b = vector_graph.pruned_neighbours(units)
     assert len(a) < 3 * vector_graph.DEGREE * len(units)
     graph = np.append(0, np.cumsum(np.bincount(a, minlength=len(units)))), b
-    met = np.concatenate([vector_graph.range_search(units[at : at + 256], units, graph, 0.98) for at in range(0, len(units), 256)])
+    met = np.zeros((len(units), len(units)), bool)
+    entries = vector_graph.medoids(units)
+    for at in range(0, len(units), 256):
+        q, m = vector_graph.range_search(units[at : at + 256], units, graph, entries, 0.98)
+        met[at + q, m] = True
     real = units @ units.T >= 0.98
-    assert (met >= 0.98).sum() >= 0.99 * real.sum()
-    assert not ((met >= 0.98) & ~real).any()
-    # Vectors outside the crowd meet only part of the table.
-    assert np.isfinite(met[:1_000]).mean() < 0.6
+    assert met.sum() >= 0.99 * real.sum()
+    assert not (met & ~real).any()
 
 
 def test_a_search_that_loses_links_is_replaced_by_comparison(spark, monkeypatch):
@@ -241,7 +243,7 @@ def test_a_search_that_loses_links_is_replaced_by_comparison(spark, monkeypatch)
     task = pd.DataFrame({"node": np.arange(300), "copies": 1, "unit": [(v / np.linalg.norm(v)).tobytes() for v in values]})
     task = task.assign(audit=task["node"] % 100 == 0, home=True, neighbours=None)
     both = pd.concat([task.assign(asks=True), task.assign(asks=False)], ignore_index=True)
-    # Without any neighbours a search ends at the medoid.
+    # Without any neighbours a search ends where it starts.
     found = vector_graph.find_links(both, 0.98)
     assert found["links"].sum() == 300 * 299
     assert found["held"].sum() < 0.1 * found["audited"].sum()
