@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadcurve.operators import anomalies, load_curves, series, statements
+from loadcurve.operators import anomalies, load_curves, series, similar, statements
 from loadcurve.operators.energy import step_power
 from loadcurve.operators.upsert import current_readings
 from loadcurve.plans.energy import STEP_CTES
@@ -70,6 +70,18 @@ stated AS (SELECT meter_id, energy_month AS month, stated_on::DATE AS stated_on,
                   count(*) AS n_steps FROM steps GROUP BY ALL)
 SELECT *, kwh - lag(kwh) OVER (PARTITION BY meter_id, month ORDER BY stated_on) AS change_kwh FROM stated"""
 
+SIMILAR_METERS_SQL = f"""WITH {STEP_CTES},
+hours AS (SELECT meter_id, hour(ts) + CASE WHEN isodow(ts) > 5 THEN 24 ELSE 0 END AS slot, avg(power_w) AS w
+          FROM current_readings WHERE power_w IS NOT NULL GROUP BY ALL),
+days AS (SELECT meter_id, list(w ORDER BY slot) AS day, avg(w) AS mean_w FROM hours
+         GROUP BY meter_id HAVING count(*) = {similar.SLOTS} AND avg(w) > 0),
+shapes AS (SELECT meter_id, list_transform(day, lambda w: w / mean_w) AS shape FROM days),
+pairs AS (SELECT a.meter_id, b.meter_id AS neighbour_id, list_distance(a.shape, b.shape) AS distance
+          FROM shapes a JOIN shapes b ON a.meter_id <> b.meter_id)
+SELECT meter_id, CAST(row_number() OVER (PARTITION BY meter_id ORDER BY distance, neighbour_id) AS INTEGER) AS rank,
+       neighbour_id, distance
+FROM pairs QUALIFY rank <= {similar.NEIGHBOURS}"""
+
 
 def _current(spark: SparkSession, data_dir: str) -> DataFrame:
     checkpoint_dir(spark)
@@ -102,6 +114,11 @@ def usage_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.usage_changes(series.daily_series(readings(spark, data_dir)))
 
 
+def similar_meters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five other meters with the most similar typical day, for every meter."""
+    return similar.similar_meters(_current(spark, data_dir))
+
+
 def energy_statements(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each meter's monthly energy as it stood at the start of every later month."""
     stated = statements.energy_statements(readings(spark, data_dir))
