@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
 import uuid
 import zipfile
 
@@ -53,6 +54,7 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 _SHIPPED: set = set()
+_SHIPPING = threading.Lock()
 
 
 def library_zip() -> str:
@@ -73,9 +75,10 @@ def ship_library(spark: SparkSession) -> None:
 
     Grouped functions of the library run in Python workers, which import this
     package. Its zip file is served to every executor, as ``--py-files`` would.
-    Done once per context.
+    Done once per context, also when several threads ask at the same time.
     """
     sc = spark.sparkContext
-    if sc.applicationId not in _SHIPPED:
-        sc.addPyFile(library_zip())
-        _SHIPPED.add(sc.applicationId)
+    with _SHIPPING:
+        if sc.applicationId not in _SHIPPED:
+            sc.addPyFile(library_zip())
+            _SHIPPED.add(sc.applicationId)

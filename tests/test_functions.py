@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
+from concurrent.futures import ThreadPoolExecutor
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from loadcurve.functions import rank_rows, uniform
 from loadcurve.functions.timeparts import calendar_columns
+from loadcurve.session import ship_library
 
 
 def test_rank_rows_matches_brute_force(spark):
@@ -63,3 +67,18 @@ def test_top_n_hash_draws_pick_every_meter_equally_often(spark):
     counts = [r["count"] for r in top.filter("r <= 5").groupBy("meter_id").count().collect()]
     # Expected 100 picks per meter; a binomial spread of about 8.7.
     assert len(counts) == 20 and all(65 <= c <= 135 for c in counts)
+
+
+def test_library_is_shipped_once_when_threads_ask_together():
+    class Context:
+        applicationId = "shipped-by-threads"
+        files = []
+
+        def addPyFile(self, path):
+            self.files.append(path)
+            time.sleep(0.05)
+
+    session = SimpleNamespace(sparkContext=Context())
+    with ThreadPoolExecutor(6) as pool:
+        list(pool.map(lambda _: ship_library(session), range(6)))
+    assert len(Context.files) == 1
