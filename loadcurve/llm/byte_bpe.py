@@ -1,10 +1,9 @@
 """Byte-level BPE encoding and decoding by recursive SQL inside Spark tasks.
 
-Each task opens an in-memory DuckDB database that holds the vocabulary and its
-merges. Words that the worker has not met yet become rows of (word, position,
-token). A recursive query joins neighbouring rows with the merges and contracts
-each word's leftmost pair of smallest rank, until no pair of the word merges.
-Ordered aggregation turns tokens back into bytes.
+Each Python worker opens an in-memory DuckDB database that holds the merges of
+the vocabulary. Words that the worker has not met yet become rows with their
+tokens and the ranks at which neighbours merge. A recursive query contracts each
+word's leftmost pair of smallest rank, until no pair of the word merges.
 """
 
 from __future__ import annotations
@@ -12,8 +11,11 @@ from __future__ import annotations
 import base64
 import hashlib
 from collections.abc import Iterator, Sequence
+from itertools import accumulate, chain
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from loadcurve.llm.memo import Memo, byte_level_pieces
@@ -22,38 +24,31 @@ from loadcurve.session import ship_library
 #: How the published vocabulary splits a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DATABASE_MEMORY = "300MB"
+#: Pieces that a worker remembers, some 300 bytes each.
+KNOWN_PIECES = 800_000
+TEXTS_AT_ONCE = 1000
 WORDS_AT_ONCE = 20_000
 STATE_ROWS = 4_000_000
 
-# Every row knows its right neighbour, so a step needs joins and grouped minima
-# only. A word whose pairs no longer merge leaves the working table.
+# ``ranks`` holds, for each token, the rank at which it merges with the next one.
+# A merge changes two of them only, so a step looks up two pairs per word. Each
+# list of tokens starts and ends with -1, which merges with nothing.
 CONTRACT_SQL = """
-WITH RECURSIVE state(step, word, pos, id, next_id, next_pos) AS (
-    SELECT 0, word, pos, id, lead(id) OVER w, lead(pos) OVER w
-    FROM symbols WINDOW w AS (PARTITION BY word ORDER BY pos)
+WITH RECURSIVE state(step, word, ids, ranks, best) AS (
+    SELECT 0, word, ids, ranks, list_min(ranks) FROM symbols
     UNION ALL
-    SELECT s.step + 1, s.word, s.pos,
-        CASE s.pos WHEN c.pos THEN c.merged ELSE s.id END,
-        CASE WHEN s.pos = c.pos THEN c.next_id WHEN s.next_pos = c.pos THEN c.merged ELSE s.next_id END,
-        CASE s.pos WHEN c.pos THEN c.next_pos ELSE s.next_pos END
-    FROM state s JOIN (
-        SELECT best.word, best.merged, best.pos, best.gone, n.next_id, n.next_pos
+    SELECT step + 1, word, ids, ranks, list_min(ranks) FROM (
+        SELECT s.step, s.word,
+            s.ids[:s.pos - 1] || [s.best] || s.ids[s.pos + 2:] AS ids,
+            s.ranks[:s.pos - 2] || [l.merged, r.merged] || s.ranks[s.pos + 2:] AS ranks
         FROM (
-            SELECT p.word, min(m.merged) AS merged,
-                arg_min(p.pos, m.merged * 4294967296 + p.pos) AS pos,
-                arg_min(p.next_pos, m.merged * 4294967296 + p.pos) AS gone
-            FROM state p JOIN merges m ON m.first = p.id AND m.second = p.next_id
-            WHERE p.step < $steps GROUP BY p.word
-        ) best JOIN state n ON n.word = best.word AND n.pos = best.gone
-    ) c ON c.word = s.word
-    WHERE s.pos <> c.gone
+            SELECT *, list_position(ranks, best) AS pos FROM state WHERE best IS NOT NULL AND step < $steps
+        ) s
+        LEFT JOIN merges l ON l.pair = s.ids[s.pos - 1]::BIGINT * 4294967296 + s.best
+        LEFT JOIN merges r ON r.pair = s.best::BIGINT * 4294967296 + s.ids[s.pos + 2]
+    )
 )
-SELECT word, pos, id, step FROM state QUALIFY step = max(step) OVER (PARTITION BY word)
-"""
-
-DECODE_SQL = """
-SELECT t.word, string_agg(hex(v.bytes), '' ORDER BY t.pos) AS data
-FROM tokens t JOIN vocabulary v ON v.id = t.id GROUP BY t.word
+SELECT word, ids, ranks, best IS NULL AS done FROM state WHERE best IS NULL OR step = $steps
 """
 
 
@@ -69,63 +64,57 @@ class BytePairCodec:
         import duckdb
 
         self.ranks = ranks
+        self.tokens = {rank: token for token, rank in ranks.items()}
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": DATABASE_MEMORY})
-        ids = pa.array(ranks.values(), pa.int64())
-        self._table("vocabulary", id=ids, bytes=pa.array(ranks.keys(), pa.binary()))
         pairs = [
-            (ranks[token[:i]], ranks[token[i:]], rank)
+            (ranks[token[:i]] << 32 | ranks[token[i:]], rank)
             for token, rank in ranks.items()
             for i in range(1, len(token))
             if token[:i] in ranks and token[i:] in ranks
         ]
-        first, second, merged = (pa.array(x, pa.int64()) for x in (zip(*pairs) if pairs else ([], [], [])))
-        self._table("merges", first=first, second=second, merged=merged)
-
-    def _table(self, name: str, **columns: pa.Array) -> None:
-        rows = pa.table(columns)
-        self.db.register("incoming", rows)
-        self.db.execute(f"CREATE OR REPLACE TEMP TABLE {name} AS SELECT * FROM incoming")
-        self.db.unregister("incoming")
-
-    def _contract(self, words: Sequence[bytes]) -> None:
-        """Fill ``tokens`` with (word, pos, id) of every word."""
-        word, pos, ids = [], [], []
-        for number, data in enumerate(words):
-            # A word that is a token itself is that token, as the format defines.
-            parts = [self.ranks[data]] if data in self.ranks else [self.ranks[data[i : i + 1]] for i in range(len(data))]
-            word += [number] * len(parts)
-            pos += range(len(parts))
-            ids += parts
-        as_long = lambda x: pa.array(x, pa.int64())
-        self._table("symbols", word=as_long(word), pos=as_long(pos), id=as_long(ids))
-        self.db.execute("CREATE OR REPLACE TEMP TABLE tokens AS SELECT word, pos, id FROM symbols LIMIT 0")
-        while left := self.db.execute("SELECT count(*) FROM symbols").fetchall()[0][0]:
-            # All steps of a recursion are kept, so a very long word takes several.
-            steps = max(8, STATE_ROWS // left)
-            self.db.execute(f"CREATE OR REPLACE TEMP TABLE found AS {CONTRACT_SQL}", {"steps": steps})
-            self.db.execute("INSERT INTO tokens SELECT word, pos, id FROM found WHERE step < $s", {"s": steps})
-            self.db.execute(
-                "CREATE OR REPLACE TEMP TABLE symbols AS SELECT word, pos, id FROM found WHERE step >= $s", {"s": steps}
-            )
+        pair, merged = zip(*pairs) if pairs else ((), ())
+        self.db.register("incoming", pa.table({"pair": pa.array(pair, pa.int64()), "merged": pa.array(merged, pa.int32())}))
+        self.db.execute("CREATE TEMP TABLE merges AS SELECT * FROM incoming")
+        # The tokens of single bytes, and the ranks of two bytes in a row.
+        single = [bytes([i]) for i in range(256)]
+        self.of_byte = np.array([ranks.get(x, -1) for x in single], np.int32)
+        self.of_two = np.array([[ranks.get(x + y, -1) for y in single] for x in single], np.int32)
+
+    def _symbols(self, words: Sequence[bytes], numbers: Sequence[int]) -> pa.Table:
+        """One row per word: its number, the tokens of its bytes and the ranks of neighbours."""
+        data = np.frombuffer(b"".join([b"\0" + w + b"\0" for w in words]), np.uint8)
+        ends = np.cumsum([len(w) + 2 for w in words], dtype=np.int64)
+        starts = np.r_[0, ends[:-1]]
+        ids, ranks = self.of_byte[data], np.full(len(data), -1, np.int32)
+        ids[starts] = ids[ends - 1] = -1
+        ranks[:-1] = self.of_two[data[:-1], data[1:]]
+        ranks[starts] = ranks[ends - 1] = ranks[ends - 2] = -1
+        offsets = pa.array(np.r_[0, ends], pa.int32())
+        lists = [pa.ListArray.from_arrays(offsets, x) for x in (pa.array(ids), pa.array(ranks, mask=ranks < 0))]
+        return pa.table([pa.array(numbers, pa.int64()), *lists], ["word", "ids", "ranks"])
 
     def encode(self, words: Sequence[bytes]) -> list[list[int]]:
         """Token ids of each word."""
-        self._contract(words)
-        rows = self.db.execute("SELECT word, list(id ORDER BY pos) FROM tokens GROUP BY word").fetchall()
-        found = dict(rows)
-        return [found.get(i, []) for i in range(len(words))]
+        # A word that is a token itself is that token, as the format defines.
+        found = [[self.ranks[w]] if w in self.ranks else [] for w in words]
+        numbers = [i for i, ids in enumerate(found) if not ids and words[i]]
+        symbols = self._symbols([words[i] for i in numbers], numbers) if numbers else ()
+        while len(symbols):
+            # All steps of a recursion are kept, so a very long word takes several.
+            steps = max(8, STATE_ROWS // len(symbols["ids"].combine_chunks().flatten()))
+            self.db.register("symbols", symbols)
+            rows = self.db.sql(CONTRACT_SQL, params={"steps": steps}).to_arrow_table()
+            done = rows.filter(rows["done"])
+            ids = done["ids"].combine_chunks()
+            flat, ends = ids.flatten().to_numpy().tolist(), np.cumsum(ids.value_lengths().to_numpy()).tolist()
+            for word, start, end in zip(done["word"].to_pylist(), [0, *ends], ends):
+                found[word] = flat[start + 1 : end - 1]
+            symbols = rows.filter(pc.invert(rows["done"])).select(["word", "ids", "ranks"])
+        return found
 
     def decode(self, ids: Sequence[Sequence[int]]) -> list[bytes]:
         """Bytes of each token sequence."""
-        as_long = lambda x: pa.array(x, pa.int64())
-        self._table(
-            "tokens",
-            word=as_long([i for i, x in enumerate(ids) for _ in x]),
-            pos=as_long([p for x in ids for p in range(len(x))]),
-            id=as_long([t for x in ids for t in x]),
-        )
-        found = {word: bytes.fromhex(data) for word, data in self.db.execute(DECODE_SQL).fetchall()}
-        return [found.get(i, b"") for i in range(len(ids))]
+        return [b"".join([self.tokens[i] for i in own]) for own in ids]
 
 
 class TextCodec:
@@ -135,25 +124,32 @@ class TextCodec:
         import regex
 
         self.codec, self.split = BytePairCodec(ranks), regex.compile(pattern)
-        self.words, self.memo = Memo(self._encode_words), Memo(self._encode_pieces)
+        self.memo = Memo(self._encode_pieces, KNOWN_PIECES)
 
     def _encode_words(self, words: list[str]) -> Iterator[tuple[bytes, bytes]]:
         for at in range(0, len(words), WORDS_AT_ONCE):
             ids = self.codec.encode([w.encode("utf-8", "surrogatepass") for w in words[at : at + WORDS_AT_ONCE]])
-            for own, data in zip(ids, self.codec.decode(ids), strict=True):
-                yield b"".join([i.to_bytes(4, "little") for i in own]), data
+            flat = np.fromiter(chain.from_iterable(ids), "<u4").tobytes()
+            ends = [4 * n for n in accumulate(map(len, ids))]
+            for start, end, data in zip([0, *ends], ends, self.codec.decode(ids)):
+                yield flat[start:end], data
 
     def _encode_pieces(self, pieces: list[str]) -> Iterator[tuple[bytes, bytes]]:
         parts = [self.split.findall(p) for p in pieces]
-        self.words.learn(w for part in parts for w in part)
+        words = list({w for part in parts for w in part})
+        found = dict(zip(words, self._encode_words(words), strict=True))
         for part in parts:
-            yield tuple(map(b"".join, zip(*self.words.get(part))))
+            yield found[part[0]] if len(part) == 1 else tuple(map(b"".join, zip(*[found[w] for w in part])))
 
     def convert(self, texts: list[str]) -> Iterator[tuple[bytes, bytes]]:
         """(ids as little-endian 32-bit integers, bytes decoded from them) of each text."""
-        for text in texts:
-            found = self.memo.get(byte_level_pieces(text))
-            yield b"".join([f[0] for f in found]), b"".join([f[1] for f in found])
+        for at in range(0, len(texts), TEXTS_AT_ONCE):
+            parts = [byte_level_pieces(t) for t in texts[at : at + TEXTS_AT_ONCE]]
+            # New words of many texts meet the database together.
+            self.memo.learn(p for part in parts for p in part)
+            for part in parts:
+                found = self.memo.get(part)
+                yield b"".join([f[0] for f in found]), b"".join([f[1] for f in found])
 
 
 #: The codec of this Python worker, with the digest of its vocabulary. Tasks that
@@ -184,8 +180,6 @@ def encode_and_decode(docs: DataFrame, ranks_path: str) -> DataFrame:
         codec = worker_codec(model.value)
         for batch in rows:
             texts = [t or "" for t in batch.column("text").to_pylist()]
-            # New words of the whole batch meet the database together.
-            codec.memo.learn(p for t in texts for p in byte_level_pieces(t))
             out = [
                 (len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(data).hexdigest())
                 for ids, data in codec.convert(texts)

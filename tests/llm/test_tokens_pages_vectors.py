@@ -247,3 +247,16 @@ def test_a_search_that_loses_links_is_replaced_by_comparison(spark, monkeypatch)
     found = vector_graph.find_links(both, 0.98)
     assert found["links"].sum() == 300 * 299
     assert found["held"].sum() < 0.1 * found["audited"].sum()
+
+
+def test_merges_of_a_word_keep_their_order(monkeypatch):
+    # A made-up vocabulary in which a later merge takes a token from its better neighbour.
+    tokens = [bytes([i]) for i in range(256)] + [b"ab", b"abc", b"cd", b"bc", b"abab"]
+    codec = byte_bpe.BytePairCodec({t: i for i, t in enumerate(tokens)})
+    words = [b"abcd", b"", b"bcd", b"cd" * 9, b"ab" * 5, b"x"]
+    want = [[b"abc", b"d"], [], [b"b", b"cd"], [b"cd"] * 9, [b"abab", b"abab", b"ab"], [b"x"]]
+    for rows in (byte_bpe.STATE_ROWS, 1):
+        monkeypatch.setattr(byte_bpe, "STATE_ROWS", rows)
+        found = codec.encode(words)
+        assert [[tokens[i] for i in ids] for ids in found] == want
+        assert codec.decode(found) == words
