@@ -139,9 +139,14 @@ class _Places:
         return F.pmod(F.col(at), self.lines).cast("int")
 
 
-def repeated_lines(docs: DataFrame, limit: float = MIN_SIMILARITY) -> DataFrame:
+def repeated_lines(docs: DataFrame, limit: float = MIN_SIMILARITY, every_pair: bool = False) -> DataFrame:
     """doc_id, line, earlier_doc_id, earlier_line of every line with a similar earlier line.
 
+    One similar line is enough to show that a line repeats. With ``every_pair``,
+    a line has one row for each similar earlier line instead. Lines with equal
+    sets then stand for each other: the later ones name the first one only, and
+    the first one is paired with all different lines that are similar.
+
     Lines are ordered by doc_id and line number; both lines may belong to one
     document. Lines without words never repeat, and documents with a null id or
     text have no rows. Rows with the same doc_id count as one document: equal
@@ -183,7 +188,7 @@ def repeated_lines(docs: DataFrame, limit: float = MIN_SIMILARITY) -> DataFrame:
     # one first. This settles nearly all copies in large groups.
     open_lines = shared.withColumn("earliest", F.lit(None).cast(places.type))
     tried = settled = equal.limit(0)
-    for _ in range(ROUNDS):
+    for _ in range(0 if every_pair else ROUNDS):
         fresh = F.col("earliest").isNull() | (F.col("at") > F.col("earliest"))
         heads = open_lines.where(fresh).groupBy("token").agg(F.min("at").alias("earliest"))
         open_lines = open_lines.drop("earliest").join(heads, "token").checkpoint()
@@ -194,12 +199,15 @@ def repeated_lines(docs: DataFrame, limit: float = MIN_SIMILARITY) -> DataFrame:
         open_lines = open_lines.join(done.select("at").distinct(), "at", "left_anti")
     still = shared.join(settled.select("at").distinct(), "at", "left_anti")
     rest = candidates(still, shared, F.col("earlier") < F.col("at")).join(tried, ["at", "earlier"], "left_anti").checkpoint()
-    # The earlier line that shares most comes first; a line that it settles meets no other.
     sets = _sets_of(texts, rest, places).checkpoint()
-    closest = _similar(rest.groupBy("at").agg(F.max_by("earlier", F.struct("met", "earlier")).alias("earlier")), sets, limit).checkpoint()
-    more = closest.unionByName(_similar(rest.join(closest.select("at"), "at", "left_anti"), sets, limit))
-    # A line equal to a first line that itself repeats an earlier one still matches that first line.
-    found = equal.unionByName(settled).unionByName(more).groupBy("at").agg(F.min("earlier").alias("earlier"))
+    if every_pair:
+        found = equal.unionByName(_similar(rest, sets, limit)).distinct()
+    else:
+        # The earlier line that shares most comes first; a line that it settles meets no other.
+        closest = _similar(rest.groupBy("at").agg(F.max_by("earlier", F.struct("met", "earlier")).alias("earlier")), sets, limit).checkpoint()
+        more = closest.unionByName(_similar(rest.join(closest.select("at"), "at", "left_anti"), sets, limit))
+        # A line equal to a first line that itself repeats an earlier one still matches that first line.
+        found = equal.unionByName(settled).unionByName(more).groupBy("at").agg(F.min("earlier").alias("earlier"))
     return found.select(
         places.doc("at").alias("doc_id"),
         places.line("at").alias("line"),
@@ -209,9 +217,12 @@ def repeated_lines(docs: DataFrame, limit: float = MIN_SIMILARITY) -> DataFrame:
 
 
 def repeated_lines_by_document(docs: DataFrame, limit: float = MIN_SIMILARITY) -> DataFrame:
-    """doc_id, n_lines, n_repeated and repeated (line, earlier_doc_id, earlier_line) of every row."""
+    """doc_id, n_lines, n_repeated and repeated (line, earlier_doc_id, earlier_line) of every row.
+
+    ``repeated`` holds every pair of similar lines, as ``repeated_lines`` gives them.
+    """
     found = (
-        repeated_lines(docs, limit)
+        repeated_lines(docs, limit, every_pair=True)
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list(F.struct("line", "earlier_doc_id", "earlier_line"))).alias("repeated"))
     )
@@ -221,7 +232,7 @@ def repeated_lines_by_document(docs: DataFrame, limit: float = MIN_SIMILARITY) -
         docs.select("doc_id", n_lines.cast("long").alias("n_lines"))
         .join(found, "doc_id", "left")
         .withColumn("repeated", F.coalesce("repeated", none))
-        .select("doc_id", "n_lines", F.size("repeated").cast("long").alias("n_repeated"), "repeated")
+        .select("doc_id", "n_lines", F.size(F.array_distinct("repeated.line")).cast("long").alias("n_repeated"), "repeated")
     )
 
 

@@ -79,6 +79,22 @@ def test_repeated_lines_match_brute_force(make_docs, prose):
     assert 904 not in left
 
 
+def test_every_pair_of_similar_lines_is_found(make_docs, prose):
+    base = prose(1, 80)
+    texts = {i: edited(base, *range(3, 3 + 9 * (i % 4), 9), 70 + i % 5) for i in range(12)}
+    texts |= {20: f"{texts[3]}\n{prose(2, 30)}\n{texts[7]}", 21: edited(prose(2, 30), 0), **ODD}
+    lines = [(i, n, shingles(x, False)) for i in sorted(texts) for n, x in enumerate((texts[i] or "").split("\n"))]
+    want, firsts = set(), []
+    for i, n, own in lines:
+        same = [(j, m) for j, m, s in firsts if s == own]
+        want |= {(i, n, j, m) for j, m in same or [(j, m) for j, m, s in firsts if similar(own, s)]}
+        firsts += [] if same or not own else [(i, n, own)]
+    found = line_dedup.repeated_lines_by_document(make_docs(texts)).collect()
+    pairs = [(r.doc_id, p.line, p.earlier_doc_id, p.earlier_line) for r in found for p in r.repeated]
+    assert len(pairs) == len(want) > 20 and set(pairs) == want
+    assert {r.doc_id: r.n_repeated for r in found} == {i: len({n for j, n, *_ in want if i == j}) for i in texts}
+
+
 def test_shards_are_contiguous_and_balanced(make_docs, prose):
     rows = [(i, prose(i, i % 50)) for i in range(400)] + [(None, None), (7, "again"), (7, "again"), (401, "é")]
     found = sharding.balanced_shards(make_docs(rows), 4).collect()
