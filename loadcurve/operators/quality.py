@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadcurve.functions.partitions import dealt_out
 from loadcurve.sources.readings import REJECT_BAD_TIME, parsed_feed
 from loadcurve.sources.tables import RAW_READINGS_SCHEMA
 
@@ -50,10 +51,11 @@ def validate_feed_batches(batches: DataFrame, raw: DataFrame) -> DataFrame:
 
     Identical raw rows are first collapsed to (row, copies); every per-file
     count is then a sum over those groups, so exact repeats come from the same
-    aggregate as the other counts, and no file's rows meet in one task.
+    aggregate as the other counts, and no file's rows meet in one task. Few rows
+    have copies, so they are dealt out first instead of filling the scanning tasks.
     """
     raw_cols = [f.name for f in RAW_READINGS_SCHEMA.fields]
-    copies = raw.groupBy(*raw_cols).agg(F.count(F.lit(1)).alias("_c"))
+    copies = dealt_out(raw, *raw_cols).groupBy(*raw_cols).agg(F.count(F.lit(1)).alias("_c"))
     parsed = parsed_feed(copies)
     c = F.col("_c")
     kept = F.col("reason").isNull()

@@ -74,3 +74,8 @@ def same_multiset(a, b) -> bool:
     cols = a.columns
     b = b.select(*cols)
     return a.exceptAll(b).limit(1).count() == 0 and b.exceptAll(a).limit(1).count() == 0
+
+
+def before_first_shuffle(df) -> str:
+    """The part of the physical plan that runs in the tasks that scan the input."""
+    return df._jdf.queryExecution().executedPlan().toString().rsplit("Exchange", 1)[1]

@@ -6,6 +6,7 @@ import datetime as dt
 
 from loadcurve.operators.quality import reading_duplicates, validate_feed_batches
 from loadcurve.sources.readings import ingest_readings
+from oracle import before_first_shuffle
 
 RAW = "id string, horodate string, valeur string, received_at timestamp, batch_id long"
 BATCHES = "batch_id long, file_name string, source string, delivered_at timestamp, declared_rows long"
@@ -53,3 +54,9 @@ def test_autumn_hour_is_two_instants(spark):
     assert len(dups) == 1
     only = dups[0]
     assert (only.ts, only.n_rows, only.n_values, only.kind) == (dt.datetime(2024, 10, 27, 1, 30), 3, 2, "conflict")
+
+
+def test_scanning_tasks_of_the_file_checks_do_not_hold_their_rows(spark):
+    raw = spark.createDataFrame([("1", "2024-03-05T12:30:00Z", "500", dt.datetime(2024, 3, 6), 10)], RAW)
+    batches = spark.createDataFrame([(10, "a.csv", "hes-nord", dt.datetime(2024, 3, 6), 1)], BATCHES)
+    assert "Aggregate" not in before_first_shuffle(validate_feed_batches(batches, raw))
