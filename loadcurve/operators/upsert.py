@@ -2,8 +2,9 @@
 
 Every summary here is an associative, commutative merge of partial rows
 (a maximum of a version struct, sums of counts), so merging increments in
-any order or grouping gives the same table as one pass over all readings,
-and each merge runs as a partial hash aggregate that no hot meter can skew.
+any order or grouping gives the same table as one pass over all readings.
+Current readings are dealt out by meter and instant, so no hot meter lands
+in one task; the other merges are partial hash aggregates.
 """
 
 from __future__ import annotations
@@ -30,9 +31,18 @@ def version_order() -> F.Column:
     )
 
 
+def _by_instant(rows: DataFrame) -> DataFrame:
+    """Rows dealt out by meter and instant before they are grouped by both.
+
+    Hardly any instant has two rows, so grouping in the scanning tasks first
+    would merge nothing and hold all rows of a task in memory.
+    """
+    return rows.repartition("meter_id", "ts")
+
+
 def current_readings(readings: DataFrame) -> DataFrame:
     """One row per (meter, instant): the winning version and the reading count."""
-    agg = readings.groupBy("meter_id", "ts").agg(
+    agg = _by_instant(readings.select("meter_id", "ts", "power_w", "received_at", "batch_id")).groupBy("meter_id", "ts").agg(
         F.max(version_order()).alias("_v"), F.count(F.lit(1)).alias("n_rows")
     )
     return agg.select(
@@ -50,7 +60,7 @@ def merge_current(*parts: DataFrame) -> DataFrame:
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
-    agg = rows.groupBy("meter_id", "ts").agg(
+    agg = _by_instant(rows).groupBy("meter_id", "ts").agg(
         F.max(version_order()).alias("_v"), F.sum("n_rows").alias("n_rows")
     )
     return agg.select(

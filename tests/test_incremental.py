@@ -13,7 +13,7 @@ from loadcurve.plans import ingestion
 from loadcurve.plans.inputs import raw_feed, readings
 from loadcurve.sources.readings import READING_COLUMNS, ingest_readings, rejected_readings
 from loadcurve.streaming import readings as st
-from oracle import data_root, same_multiset
+from oracle import before_first_shuffle, data_root, same_multiset
 
 
 def _dir(folder="sf0.001"):
@@ -120,3 +120,10 @@ def test_first_load_matches_reference_sql(spark, scratch_dir):
     data_dir = _dir("odd")
     loaded = ingestion.load_new_batches(spark, data_dir, scratch_dir)
     assert_same(loaded, exploration_sql.INGEST_NEW_BATCHES_SQL, data_dir, ["batch_id"])
+
+
+def test_current_readings_are_not_grouped_before_they_are_dealt_out(spark):
+    new = readings(spark, _dir())
+    stored = new.withColumn("n_rows", F.lit(1).cast("long"))
+    for current in (up.current_readings(new), up.merge_current(stored)):
+        assert "Aggregate" not in before_first_shuffle(current)
