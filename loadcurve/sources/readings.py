@@ -58,12 +58,14 @@ def parsed_feed(raw: DataFrame) -> DataFrame:
 
     ``reason`` is null for rows ingestion keeps. Both ingestion and its
     quarantine are filters of this one projection, so every raw row lands in
-    exactly one of them.
+    exactly one of them. The instant is exploded from an array of one, because a
+    plain column would be parsed again by the filter on ``reason`` and by every
+    calendar field that is taken from it.
     """
     ts = parse_instant(F.col("horodate"))
     return (
         raw.withColumn("meter_id", F.col("id"))
-        .withColumn("ts", ts)
+        .withColumn("ts", F.explode(F.array(ts)))
         .withColumn("power_w", parse_power(F.col("valeur")))
         .withColumn(
             "reason",

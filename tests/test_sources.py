@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadcurve.operators import explore
-from loadcurve.sources import ingest_readings, read_feed_csv
+from loadcurve.sources import RAW_READINGS_SCHEMA, ingest_readings, read_feed_csv
+from loadcurve.sources.readings import ISO_INSTANT_PATTERN
 
 # Made-up feed rows for the test: a padded header, a UTC month crossing, a
 # shared week bucket, a leap day, the repeated autumn hour, both kinds of
@@ -73,3 +74,9 @@ def test_deep_preview_pages_agree_with_top_k(spark, monkeypatch):
     deep = [tuple(r) for r in ex.preview_rows(raw, 3000, 7).orderBy("position").collect()]
     assert [r[0] for r in deep] == list(range(3001, 3008))
     assert sorted(r[1:] for r in deep) == sorted(r[1:] for r in shallow)
+
+
+def test_an_instant_is_parsed_once(spark):
+    raw = spark.createDataFrame([("1", "2024-03-05T12:30:00Z", "500", None, 10)], RAW_READINGS_SCHEMA)
+    plan = explore.load_heatmap(ingest_readings(raw))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(ISO_INSTANT_PATTERN) == 1
