@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadcurve.functions.partitions import dealt_out
 from loadcurve.operators.energy import STEP_SECONDS, half_hour
 
 WEEK_SECONDS = 7 * 86400
@@ -36,7 +37,8 @@ def reading_outages(current: DataFrame) -> DataFrame:
     """
     power = F.col("power_w").isNotNull()
     steps = (
-        current.groupBy("meter_id", half_hour("ts").alias("step"))
+        dealt_out(current.withColumn("step", half_hour("ts")), "meter_id", "step")
+        .groupBy("meter_id", "step")
         .agg(F.count_if(power).alias("n_power"), F.count("*").alias("n_rows"))
         .checkpoint()
     )
@@ -45,7 +47,7 @@ def reading_outages(current: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("meter_id").orderBy("step")
     empty = F.when((F.col("n_power") == 0) & (F.col("step") <= F.lit(last)), F.col("n_rows"))
     runs = (
-        steps.withColumn("since", F.last(powered, ignorenulls=True).over(so_far))
+        dealt_out(steps, "meter_id").withColumn("since", F.last(powered, ignorenulls=True).over(so_far))
         .where("since is not null")
         .groupBy("meter_id", "since")
         .agg(F.coalesce(F.sum(empty), F.lit(0)).alias("n_empty"))

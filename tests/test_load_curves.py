@@ -155,3 +155,12 @@ def test_silences_are_reported_while_they_last(spark, scratch_dir):
     assert sorted((r.meter_id, hour(r.last_received_at), hour(r.resumed_at)) for r in history) == [
         ("a", 0, 120), ("b", 0, 50), ("b", 50, 100)
     ]
+
+
+@pytest.mark.parametrize("windows", [load_curves.reading_outages])
+def test_windows_over_meters_use_every_shuffle_partition(spark, windows):
+    spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
+    rows = [(str(m), at(s), 1.0) for m in range(200) for s in (0, 9)]
+    current = spark.createDataFrame(rows, CURRENT)
+    curves = windows(step_power(current) if windows is load_curves.complete_load_curves else current)
+    assert curves.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
