@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadcurve.functions.partitions import dealt_out
+
 STEP_SECONDS = 1800
 STEPS_PER_DAY = 86400 // STEP_SECONDS
 
@@ -25,8 +27,8 @@ def step_power(current: DataFrame) -> DataFrame:
 
     ``current`` holds one reading per meter and instant.
     """
-    known = current.where(F.col("power_w").isNotNull())
-    return known.groupBy("meter_id", half_hour("ts").alias("step")).agg(F.avg("power_w").alias("step_w"))
+    known = current.where(F.col("power_w").isNotNull()).select("meter_id", half_hour("ts").alias("step"), "power_w")
+    return dealt_out(known, "meter_id", "step").groupBy("meter_id", "step").agg(F.avg("power_w").alias("step_w"))
 
 
 def monthly_energy(steps: DataFrame) -> DataFrame:

@@ -67,7 +67,7 @@ def complete_load_curves(steps: DataFrame) -> DataFrame:
     after that has it, up to four weeks away. Estimates never feed estimates.
     """
     order = Window.partitionBy("meter_id").orderBy("step")
-    ahead = steps.withColumn("next_step", F.lead("step").over(order)).withColumn("next_w", F.lead("step_w").over(order))
+    ahead = dealt_out(steps, "meter_id").withColumn("next_step", F.lead("step").over(order)).withColumn("next_w", F.lead("step_w").over(order))
     missing = F.coalesce(_steps_between(F.col("step"), F.col("next_step")) - 1, F.lit(0))
     fill = F.when(missing <= FILL_STEPS, missing).otherwise(0)
     rows = ahead.withColumn("gap", missing).select(

@@ -157,7 +157,7 @@ def test_silences_are_reported_while_they_last(spark, scratch_dir):
     ]
 
 
-@pytest.mark.parametrize("windows", [load_curves.reading_outages])
+@pytest.mark.parametrize("windows", [load_curves.complete_load_curves, load_curves.reading_outages])
 def test_windows_over_meters_use_every_shuffle_partition(spark, windows):
     spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
     rows = [(str(m), at(s), 1.0) for m in range(200) for s in (0, 9)]
