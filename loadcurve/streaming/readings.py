@@ -94,14 +94,18 @@ def _merge_handler(
 ):
     """A micro-batch handler writing ``build``'s partials as increment ``epoch``.
 
-    ``build`` gets typed readings, or the raw batch when ``raw_input``.
+    ``build`` gets typed readings, or the batch as it comes when ``raw_input``.
+    Only a batch that several tables are built from is kept in memory; for a
+    single one that would cost as much as reading the files does.
     """
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        batch = batch.persist()
+        if len(merge) > 1:
+            batch.persist()
         parts = build(batch if raw_input else ingest_readings(batch))
         merge_step(store, epoch, parts, merge, schemas, SNAPSHOT_EVERY)
-        batch.unpersist()
+        if len(merge) > 1:
+            batch.unpersist()
 
     return handle
 
@@ -133,8 +137,11 @@ def stream_daily(spark: SparkSession, feed_dir: str, root: str, pattern: str = F
             F.sum("sum_w").alias("sum_w"), F.sum("n_power").alias("n_power"), F.sum("n_readings").alias("n_readings")
         )},
         {"daily": up.DAILY_PARTIAL_SCHEMA},
+        raw_input=True,
     )
-    run_to_end(feed_stream(spark, feed_dir, pattern, files_per_trigger), handler, f"{root}/_checkpoints/daily")
+    # Parsed within the stream, so that it reads only the columns that days need.
+    parsed = ingest_readings(feed_stream(spark, feed_dir, pattern, files_per_trigger)).select("meter_id", "ts", "power_w")
+    run_to_end(parsed, handler, f"{root}/_checkpoints/daily")
 
 
 def daily(spark: SparkSession, root: str) -> DataFrame:

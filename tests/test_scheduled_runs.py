@@ -43,6 +43,14 @@ def test_streams_equal_batch_on_a_folder_feed(spark, folder_feed, stream, batch)
     assert same_multiset(want, found)
 
 
+def test_daily_stream_reads_its_files_without_keeping_them(spark, folder_feed, scratch_dir, monkeypatch):
+    def stop(*_):
+        raise AssertionError("a batch that is used once was kept in memory")
+
+    monkeypatch.setattr(type(spark.range(1)), "persist", stop)
+    assert streams.stream_daily_series(spark, folder_feed, scratch_dir).count() > 0
+
+
 def test_next_refresh_loads_new_files_and_retries_failures(spark, scratch_dir, monkeypatch):
     data_dir = os.path.join(data_root(), "sf0.001")
     monkeypatch.setattr(refresh, "STAGES", ("ingest", "upsert", "features"))
