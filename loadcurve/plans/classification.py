@@ -38,13 +38,16 @@ def prepare(
 
 
 def prepare_from(
-    rd: DataFrame, test_size: float = cl.DEFAULT_TEST_SIZE, seed: int = cl.DEFAULT_SEED
+    rd: DataFrame,
+    test_size: float = cl.DEFAULT_TEST_SIZE,
+    seed: int = cl.DEFAULT_SEED,
+    feats: DataFrame | None = None,
 ) -> Prepared:
     """Two-cluster labels, balanced classes, the split and the balanced-set scaling.
 
     Balancing always uses seed 42; ``seed`` moves only the split.
     """
-    feats, points = points_of(rd)
+    feats, points = points_of(rd, feats)
     return prepare_typed(feats, typed_meters(feats, points, 2).checkpoint(), test_size, seed)
 
 
@@ -141,6 +144,7 @@ def build_classification(
     test_size: float = cl.DEFAULT_TEST_SIZE,
     seed: int = cl.DEFAULT_SEED,
     models_dir: str | None = None,
+    feats: DataFrame | None = None,
 ) -> dict[str, int]:
     """Fit both models and write predictions, scores and importances.
 
@@ -148,7 +152,7 @@ def build_classification(
     """
     models_dir = models_dir or f"{out_dir}/models"
     spark = rd.sparkSession
-    prep = prepare_from(rd, test_size, seed)
+    prep = prepare_from(rd, test_size, seed, feats)
     models = fit_models(prep, seed)
     write_table(prep.scaling, f"{models_dir}/scaling")
     write_table(prep.split, f"{out_dir}/stratified_split")

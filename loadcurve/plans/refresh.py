@@ -97,6 +97,11 @@ def refresh(
     def stored():
         return ingestion.stored_readings(spark, root).drop("v")
 
+    def features() -> DataFrame | None:
+        """The feature table this run has stored, which spares later stages a pass over all readings."""
+        done = _finished(spark, root, run_id, STAGES.index("features") + 1, "features")
+        return spark.read.parquet(done["tables"]) if done is not None and done["status"] == "done" else None
+
     def run_stage(stage: str, out: str) -> int:
         if stage == "ingest":
             return write_table(ingestion.load_new_batches(spark, data_dir, root, cutoff, run_id), out).count()
@@ -108,9 +113,9 @@ def refresh(
         if stage == "features":
             return write_table(meter_features(stored()), out).count()
         if stage == "segments":
-            return segmentation.build_segments(stored(), out)["segment_residences"]
+            return segmentation.build_segments(stored(), out, feats=features())["segment_residences"]
         if stage == "classify":
-            written = classification.build_classification(stored(), out)["classify_residences"]
+            written = classification.build_classification(stored(), out, feats=features())["classify_residences"]
             classification.remember_models(spark, f"{out}/models")
             return written
         if stage == "forecast":
@@ -119,9 +124,8 @@ def refresh(
             answers = forecasting.requests_answered(stored(), read_table(spark, data_dir, "forecast_requests"))
             return write_table(answers, out).count()
         if stage == "profiles":
-            return synthesis.build_profiles(stored(), read_table(spark, data_dir, "generation_requests"), out)[
-                "synthesize_profiles"
-            ]
+            requests = read_table(spark, data_dir, "generation_requests")
+            return synthesis.build_profiles(stored(), requests, out, features())["synthesize_profiles"]
         raise ValueError(stage)
 
     rows = []

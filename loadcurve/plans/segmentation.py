@@ -19,10 +19,13 @@ from loadcurve.session import checkpoint_dir
 SWEEP_SCHEMA = "k int, inertia double, silhouette double"
 
 
-def points_of(rd: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Eligible meters' features and their standardised points, checkpointed."""
+def points_of(rd: DataFrame, feats: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Eligible meters' features and their standardised points, checkpointed.
+
+    ``feats`` are the features of readings ``rd`` where a job has stored them already.
+    """
     checkpoint_dir(rd.sparkSession)
-    feats = build_features(rd).checkpoint()
+    feats = (build_features(rd) if feats is None else feats).checkpoint()
     points = sg.standardize(feats).checkpoint()
     return feats, points
 
@@ -137,10 +140,10 @@ def top_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_loadings_table(spark, loadings)
 
 
-def build_segments(rd: DataFrame, out_dir: str, k: int | None = None) -> dict[str, int]:
+def build_segments(rd: DataFrame, out_dir: str, k: int | None = None, feats: DataFrame | None = None) -> dict[str, int]:
     """Sweep k, cluster, label, project; write every table under ``out_dir``."""
     spark = rd.sparkSession
-    feats, points = points_of(rd)
+    feats, points = points_of(rd, feats)
     n = points.count()
     usable = [kk for kk in sg.SWEEP_KS if kk < n] if n >= 3 else []
     rows, fitted = sg.sweep_with_clusters(points, usable, sg.DEFAULT_STARTS, sg.DEFAULT_SEED) if usable else ([], {})

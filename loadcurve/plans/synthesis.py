@@ -18,9 +18,9 @@ SPIKE_RANGE = (0.0, 20.0)
 N_BASE_RANGE = (5, 20)
 
 
-def typed_and_weeks_of(rd: DataFrame) -> tuple[DataFrame, DataFrame]:
+def typed_and_weeks_of(rd: DataFrame, feats: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Two-cluster residence types and per-(meter, week) sums, checkpointed."""
-    feats, points = points_of(rd)
+    feats, points = points_of(rd, feats)
     typed = typed_meters(feats, points, 2).checkpoint()
     weeks = sy.meter_weeks(rd).checkpoint()
     return typed, weeks
@@ -139,9 +139,9 @@ def checked_requests(requests: DataFrame, typed: DataFrame) -> DataFrame:
     return cleaned.withColumn("status", status).drop("_known_type", "_pool")
 
 
-def build_profiles(rd: DataFrame, requests: DataFrame, out_dir: str) -> dict[str, int]:
+def build_profiles(rd: DataFrame, requests: DataFrame, out_dir: str, feats: DataFrame | None = None) -> dict[str, int]:
     """Validate requests, draw and score their profiles; write profiles and scores."""
-    typed, weeks = typed_and_weeks_of(rd)
+    typed, weeks = typed_and_weeks_of(rd, feats)
     checked = write_table(checked_requests(requests, typed), f"{out_dir}/generation_checks")
     ok = checked.filter(F.col("status") == "ok")
     specs = ok.select(

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadcurve.operators import segment as sg
-from loadcurve.plans import exploration, forecasting, ingestion, refresh, streams
+from loadcurve.plans import exploration, forecasting, ingestion, refresh, segmentation, streams
 from loadcurve.session import library_zip
 from oracle import data_root, same_multiset
 
@@ -70,6 +70,20 @@ def test_next_refresh_loads_new_files_and_retries_failures(spark, scratch_dir, m
     assert sorted(os.listdir(f"{scratch_dir}/runs")) == ["run-1", "run-2"]
 
 
+def test_later_stages_take_the_stored_features(spark, scratch_dir, monkeypatch):
+    def stop(*_):
+        raise AssertionError("the features were calculated again")
+
+    def build(rd, out, feats):
+        return {"segment_residences": segmentation.points_of(rd, feats)[1].count()}
+
+    monkeypatch.setattr(refresh, "STAGES", ("ingest", "features", "segments"))
+    monkeypatch.setattr(segmentation, "build_features", stop)
+    monkeypatch.setattr(segmentation, "build_segments", build)
+    _, features, segments = refresh.refresh(spark, os.path.join(data_root(), "sf0.001"), scratch_dir).collect()
+    assert segments.status == "done" and segments.rows_written == features.rows_written > 0
+
+
 def test_failed_ingest_stops_the_stages_after_it(spark, scratch_dir, monkeypatch):
     monkeypatch.setattr(refresh, "STAGES", ("ingest", "upsert"))
     rows = refresh.refresh(spark, f"{scratch_dir}/nothing", scratch_dir).collect()
