@@ -61,6 +61,9 @@ def error_scores(
 # Rows per partition of the one-row-per-meter tables that iterative model
 # fits scan once per iteration.
 FIT_ROWS_PER_PARTITION = 100_000
+# The same for classifiers: a perceptron calculates so much for every meter
+# that one task would hold up each iteration on a large fleet.
+CLASSIFIER_ROWS_PER_PARTITION = 5_000
 
 
 def sized_for_fit(df: DataFrame, n_rows: int, rows_per_partition: int = FIT_ROWS_PER_PARTITION) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.ml.classification import LogisticRegressionModel, MultilayerPercept
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadcurve.functions.scores import sized_for_fit
+from loadcurve.functions.scores import CLASSIFIER_ROWS_PER_PARTITION, sized_for_fit
 from loadcurve.operators import classify as cl
 from loadcurve.operators.features import meter_features
 from loadcurve.operators.segment import apply_scaling, scaling
@@ -68,7 +68,7 @@ def fit_models(prep: Prepared, seed: int = cl.DEFAULT_SEED) -> dict:
     """The logistic regression and the perceptron, fitted on training meters."""
     train = prep.points.filter(~F.col("is_test"))
     n_train = train.count()
-    train = sized_for_fit(train, n_train).cache()
+    train = sized_for_fit(train, n_train, CLASSIFIER_ROWS_PER_PARTITION).cache()
     models = {"logistic": cl.train_logistic(train, n_train=n_train), "mlp": cl.train_mlp(train, seed)}
     train.unpersist()
     return models
@@ -89,7 +89,7 @@ def stratified_split(spark: SparkSession, data_dir: str, test_size: float = cl.D
 def _training_meters(prep: Prepared) -> tuple[DataFrame, int]:
     train = prep.points.filter(~F.col("is_test"))
     n_train = train.count()
-    return sized_for_fit(train, n_train), n_train
+    return sized_for_fit(train, n_train, CLASSIFIER_ROWS_PER_PARTITION), n_train
 
 
 def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:

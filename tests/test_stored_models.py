@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from oracle import data_root
 from loadcurve.plans import classification as plans
@@ -20,3 +21,9 @@ def test_scores_equal_those_of_the_fit(spark, scratch_dir, monkeypatch):
     for row in scored:
         assert row.p_secondary == pytest.approx(fitted[row.model, row.meter_id].p_secondary, abs=1e-9)
         assert row.prediction == fitted[row.model, row.meter_id].prediction
+
+
+def test_classifiers_of_a_large_fleet_are_fitted_by_several_tasks(spark):
+    points = spark.range(12_000).select(F.lit(False).alias("is_test")).coalesce(1)
+    train, n = plans._training_meters(plans.Prepared(None, None, None, None, points))
+    assert (train.rdd.getNumPartitions(), n) == (3, 12_000)
