@@ -11,11 +11,11 @@ of copies never multiply into all pairs.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadcurve.llm.columns import set_aside
-from loadcurve.session import checkpoint_dir, scratch_path
+from loadcurve.session import checkpoint_dir, frees_shuffles, scratch_path
 
 MIN_SIMILARITY = 0.75
 SHINGLE_WORDS = 5
@@ -139,6 +139,7 @@ class _Places:
         return F.pmod(F.col(at), self.lines).cast("int")
 
 
+@frees_shuffles
 def repeated_lines(docs: DataFrame, limit: float = MIN_SIMILARITY, every_pair: bool = False) -> DataFrame:
     """doc_id, line, earlier_doc_id, earlier_line of every line with a similar earlier line.
 
@@ -158,14 +159,13 @@ def repeated_lines(docs: DataFrame, limit: float = MIN_SIMILARITY, every_pair: b
     places = _Places(texts)
     ranks = _rarity(_lines(texts))
     ordered = _lines(texts).withColumn("tokens", _by_rarity(F.col("tokens"), ranks))
-    prefix = F.size("tokens") - F.ceil(F.lit(limit) * F.size("tokens") - 1e-9) + SHARED_TOKENS
+    prefix = lambda n: F.least(n, n - F.ceil(F.lit(limit) * n - 1e-9) + SHARED_TOKENS).cast("int")
     path = scratch_path(spark, "lines")
     ordered.select(
         places.of("doc_id", "line").alias("at"),
         F.xxhash64("tokens").alias("key"),
         F.size("tokens").alias("n"),
-        F.least(F.size("tokens"), prefix).cast("int").alias("p"),
-        F.slice("tokens", 1, prefix.cast("int")).alias("prefix"),
+        F.slice("tokens", 1, prefix(F.size("tokens"))).alias("prefix"),
     ).write.parquet(path)
     lines = spark.read.parquet(path)
 
@@ -173,10 +173,14 @@ def repeated_lines(docs: DataFrame, limit: float = MIN_SIMILARITY, every_pair: b
     firsts = lines.groupBy("key").agg(F.min("at").alias("earlier"))
     equal = lines.select("at", "key").join(firsts, "key").where("at > earlier").select("at", "earlier").checkpoint()
     later = _small(equal.select("at"))
-    tokens = lines.where("n > 2").join(later, "at", "left_anti").select("at", "n", "p", F.posexplode("prefix").alias("pos", "token"))
+    tokens = lines.where("n > 2").join(later, "at", "left_anti").select("at", "n", F.posexplode("prefix").alias("pos", "token"))
     # Most tokens occur in one line only and go before anything else is done with them.
-    met = tokens.groupBy("token").count().where(F.col("count") > 1).select("token")
-    shared = tokens.join(met, "token").checkpoint()
+    # All tokens are shuffled for that, so a row is three numbers.
+    packed = tokens.select("token", "at", (F.col("n") * F.lit(2**31) + F.col("pos")).alias("n_pos"))
+    met = packed.withColumn("met", F.count("*").over(Window.partitionBy("token"))).where("met > 1")
+    n = F.shiftright("n_pos", 31).cast("int")
+    pos = F.col("n_pos").bitwiseAND(F.lit(2**31 - 1)).cast("int")
+    shared = met.select("token", "at", n.alias("n"), prefix(n).alias("p"), pos.alias("pos")).checkpoint()
 
     def candidates(later: DataFrame, earlier: DataFrame, rule: Column) -> DataFrame:
         other = earlier.select("token", F.col("at").alias("earlier"), *[F.col(c).alias(f"_{c}") for c in ("n", "p", "pos")])

@@ -13,8 +13,10 @@ import tempfile
 import threading
 import uuid
 import zipfile
+from collections.abc import Callable
+from functools import wraps
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 UTC = "UTC"
 
@@ -53,6 +55,30 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/loadcurve-{name}-{uuid.uuid4().hex}"
 
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def frees_shuffles(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let Spark delete shuffle files after each query that ``job(rows, ...)`` runs.
+
+    For jobs that store every step and read it again: nobody needs the files of
+    a finished step, yet Spark keeps them until its driver collects garbage.
+    The session's own setting holds again afterwards.
+    """
+
+    @wraps(job)
+    def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
+        conf = rows.sparkSession.conf
+        before = conf.get(_SHUFFLE_CLEANUP, "false")
+        conf.set(_SHUFFLE_CLEANUP, "true")
+        try:
+            return job(rows, *args, **kwargs)
+        finally:
+            conf.set(_SHUFFLE_CLEANUP, before)
+
+    return run
+
+
 _SHIPPED: set = set()
 _SHIPPING = threading.Lock()
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -251,3 +252,18 @@ def test_lines_that_share_a_passage_are_not_compared_in_pairs(make_docs, prose,
     texts = {i: f"{prose(100 + i, 30)} {passage} {prose(500 + i, 20)}" for i in range(n)} | {999: prose(100, 30) + f" {passage} " + prose(500, 20)}
     assert [(r.doc_id, r.earlier_doc_id) for r in line_dedup.repeated_lines(make_docs(texts)).collect()] == [(999, 0)]
     assert sum(compared) <= n  # of some 11,000 pairs
+
+
+def test_line_dedup_keeps_no_shuffle_files_of_finished_steps(spark, make_docs, prose):
+    def shuffled() -> set[str]:
+        disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        return {f for f in disk.getAllFiles().mkString("\n").split("\n") if "shuffle_" in f}
+
+    docs = make_docs({i: f"{prose(i % 20, 30)}\n{prose(i, 40)}" for i in range(60)})
+    before = shuffled()
+    line_dedup.repeated_lines(docs, every_pair=True)
+    for _ in range(50):  # Spark deletes them in the background
+        if not (left := shuffled() - before):
+            break
+        time.sleep(0.1)
+    assert not left
